@@ -273,3 +273,10 @@ REPLAY_INSPECTION_SLICE_SQL = "WITH" + _VERDICTS.replace(
     "    AND B1 IS NOT NULL\n"
     "    AND __time BETWEEN TIMESTAMPTZ '2026-03-08 00:00:00+00' AND TIMESTAMPTZ '2026-03-08 23:59:59+00'\n"
     "    AND starts_with(MachineType, 'KT')\n", 1) + "\nSELECT * FROM verdicts"
+
+# CTE chains for queries built on the inspection's stages: they end in
+# ``kept_packets``, ``wires``, ``profile``/``routed`` and ``scored``.
+KEPT_PACKETS_CTE = _KEPT_PACKETS
+WIRES_CTE = _WIRES
+PROFILE_CTE = _PROFILE
+SCORED_CTE = _SCORED

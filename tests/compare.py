@@ -79,9 +79,10 @@ def spark_rows(df, digits: int = 6) -> tuple[list[str], Counter]:
 
 def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6):
     cols, got = spark_rows(spark_df, digits)
-    want_df = con.execute(sql).fetchdf()
-    assert list(want_df.columns) == cols, f"columns {cols} vs oracle {list(want_df.columns)}"
-    want = rows_of(want_df, cols, digits)
+    cur = con.execute(sql)
+    want_cols = [d[0] for d in cur.description]
+    assert want_cols == cols, f"columns {cols} vs oracle {want_cols}"
+    want = Counter(tuple(_canon(v, digits) for v in rec) for rec in cur.fetchall())
     if got != want:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
