@@ -16,7 +16,8 @@ from bondlens.operators.pieces import FULL, LINKED, PIECE_KEY, PROFILE_COLUMNS
 from bondlens.operators.templates import bounded_broadcast
 
 # Within comparable rows the declared count is constant per piece, so these
-# columns delimit exactly one piece.
+# columns delimit exactly one piece; they are also the keys the rows are
+# partitioned by.
 PIECE_WINDOW = [PIECE_KEY, "check_port"]
 # Rows of a piece in wire-number order; ties broken by time and coordinates.
 WIRE_ORDER = ["line_no", "dt", "pad_x", "pad_y", "lead_x", "lead_y"]
@@ -85,8 +86,10 @@ def neighbour_distances(comparable: DataFrame, order: list[str] | None = None) -
     )
 
 
-def _join_templates(wires: DataFrame, templates: DataFrame, columns: list[str]) -> DataFrame:
-    small = bounded_broadcast(templates.select("std_mc_id", "std_line_no", *columns))
+def _join_templates(wires: DataFrame, templates: DataFrame, columns: list[str],
+                    checked: bool = False) -> DataFrame:
+    picked = templates.select("std_mc_id", "std_line_no", *columns)
+    small = picked if checked else bounded_broadcast(picked)
     cond = (F.col("sub_mc_id") == F.col("std_mc_id")) & (F.col("line_no") == F.col("std_line_no"))
     return wires.join(small, cond, "left").drop("std_mc_id", "std_line_no")
 
@@ -96,7 +99,8 @@ def _fails(lead: Column, pad: Column) -> Column:
     return F.when(lead | pad, 1).otherwise(0).cast("int")
 
 
-def score_wires(spaced: DataFrame, templates: DataFrame, two_sided: bool = True) -> DataFrame:
+def score_wires(spaced: DataFrame, templates: DataFrame, two_sided: bool = True,
+                checked: bool = False) -> DataFrame:
     """Compare neighbour spacing with the template's.
 
     Offsets are signed: measured minus template spacing. A wire fails when an
@@ -104,7 +108,8 @@ def score_wires(spaced: DataFrame, templates: DataFrame, two_sided: bool = True)
     its threshold.
     """
     joined = _join_templates(spaced, templates,
-                             ["std_lead_diff", "std_pad_diff", "lead_threshold", "pad_threshold"])
+                             ["std_lead_diff", "std_pad_diff", "lead_threshold", "pad_threshold"],
+                             checked)
     lead_off = F.col("lead_len") - F.col("std_lead_diff")
     pad_off = F.col("pad_len") - F.col("std_pad_diff")
     joined = joined.withColumn("lead_offset", lead_off).withColumn("pad_offset", pad_off)
@@ -164,10 +169,11 @@ def diagonal_distances(ordered: DataFrame) -> DataFrame:
     return neighbour_distances(ordered, order=["side", "side_rank", "line_no"])
 
 
-def score_absolute(normalised: DataFrame, templates: DataFrame) -> DataFrame:
+def score_absolute(normalised: DataFrame, templates: DataFrame, checked: bool = False) -> DataFrame:
     """Distance of each normalised lead and pad from the template's point."""
     joined = _join_templates(normalised, templates, [
-        "std_lead_x", "std_lead_y", "std_pad_x", "std_pad_y", "lead_threshold", "pad_threshold"])
+        "std_lead_x", "std_lead_y", "std_pad_x", "std_pad_y", "lead_threshold", "pad_threshold"],
+        checked)
     joined = joined.withColumn(
         "lead_offset", distance(F.col("std_lead_x"), F.col("std_lead_y"), F.col("lead_x"), F.col("lead_y"))
     ).withColumn(

@@ -109,15 +109,19 @@ def branch(c: Column, n: Column, cnt: Column) -> Column:
     )
 
 
-def attach_expected_count(ports: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add ``n``, the template's wire count for the base model, null without one."""
-    small = bounded_broadcast(counts.select("std_mc_id", F.col("std_mod_line_cnt").alias("n")))
+def attach_expected_count(ports: DataFrame, counts: DataFrame, checked: bool = False) -> DataFrame:
+    """Add ``n``, the template's wire count for the base model, null without one.
+
+    ``checked`` means ``counts`` already carries a size-checked broadcast hint.
+    """
+    renamed = counts.select("std_mc_id", F.col("std_mod_line_cnt").alias("n"))
+    small = renamed if checked else bounded_broadcast(renamed)
     return ports.join(small, F.col("sub_mc_id") == F.col("std_mc_id"), "left").drop("std_mc_id")
 
 
-def route_ports(ports: DataFrame, counts: DataFrame) -> DataFrame:
+def route_ports(ports: DataFrame, counts: DataFrame, checked: bool = False) -> DataFrame:
     """Port rows with ``n`` and their inspection branch (mixed pieces included)."""
-    with_n = attach_expected_count(ports, counts)
+    with_n = attach_expected_count(ports, counts, checked)
     return with_n.withColumn("branch", branch(F.col("check_port"), F.col("n"), F.col("cnt")))
 
 
@@ -127,18 +131,28 @@ def route_pieces(routed: DataFrame) -> DataFrame:
         *PIECE, "check_port", "sub_mc_id", "first_draw_time", "cnt", "n", "branch")
 
 
-def comparable_wires(wires: DataFrame, routed: DataFrame) -> DataFrame:
+def comparable_wires(accepted_packets: DataFrame, routed: DataFrame) -> DataFrame:
     """Wire rows of pieces routed 'full' or 'linked', with their piece profile.
 
     Such a piece has exactly ``cnt = check_port`` rows, at most the template's
     count plus two, so every later per-piece window works on a bounded group.
-    The join is on the struct key and the declared count, and the output is
-    partitioned by them for the windows that follow.
+    The join runs on accepted packets, not wires: piece key and declared
+    count are packet columns, a packet is a tenth of the rows of its wires,
+    and only packets of eligible pieces are parsed again after the shuffle.
+    The output stays partitioned by the join keys, ``(piece_key, check_port)``,
+    for the windows that follow.
     """
+    from bondlens.operators.telemetry import packet_piece_key, parse_wires, unpivot_slots
     eligible = routed.where(
         (F.col("n_models") <= 1) & F.col("branch").isin(FULL, LINKED)
-    ).select(piece_key().alias(PIECE_KEY), "check_port", "first_draw_time", "cnt", "branch")
-    return with_piece_key(wires).join(eligible, [PIECE_KEY, "check_port"], "inner")
+    ).select(piece_key().alias(PIECE_KEY), F.col("check_port").alias("_port"),
+             "first_draw_time", "cnt", "branch")
+    keyed = accepted_packets.withColumn(PIECE_KEY, packet_piece_key()).withColumn(
+        "_port", F.col("ECount"))
+    joined = keyed.join(eligible, [PIECE_KEY, "_port"], "inner")
+    carry = (PIECE_KEY, "first_draw_time", "cnt", "branch")
+    slots = unpivot_slots(joined, split_fields=True, carry=carry, port_column="_port")
+    return parse_wires(slots, carry=carry)
 
 
 # Reasons a piece's rows get no verdict.

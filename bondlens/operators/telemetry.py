@@ -62,35 +62,47 @@ def filter_packets(packets: DataFrame) -> DataFrame:
     )
 
 
-def unpivot_slots(packets: DataFrame) -> DataFrame:
+def unpivot_slots(packets: DataFrame, split_fields: bool = False,
+                  carry: tuple[str, ...] = (), port_column: str = "ECount") -> DataFrame:
     """Ten rows per packet, one per slot, with the piece columns renamed.
 
-    The model text loses leading and trailing spaces (U+0020) only.
+    The model text loses leading and trailing spaces (U+0020) only. With
+    ``split_fields`` each row also carries ``_f``, its comma-separated fields,
+    split once inside the generator so that later steps never split again.
+    ``carry`` names further columns copied to every slot row; ``port_column``
+    is the column the declared wire count is read from.
     """
     ids = [
         F.col("SIMID").alias("sim_id"),
         F.btrim(F.col("MachineType"), F.lit(" ")).alias("mc_id"),
         F.col("__time").alias("dt"),
-        F.col("ECount").alias("check_port"),
+        F.col(port_column).alias("check_port"),
         F.col("Sendcount").alias("pieces_index"),
     ]
-    slots = F.array(*[F.struct(F.lit(s).alias("slot"), F.col(s).alias("payload")) for s in SLOT_NAMES])
-    return packets.select(*ids, F.inline(slots))
 
+    def slot(name: str) -> Column:
+        parts = [F.lit(name).alias("slot"), F.col(name).alias("payload")]
+        if split_fields:
+            parts.append(F.split(F.col(name), ",").alias("_f"))
+        return F.struct(*parts)
 
-def parse_wires(slots: DataFrame) -> DataFrame:
+    return packets.select(*ids, *carry, F.inline(F.array(*[slot(s) for s in SLOT_NAMES])))
+
+
+def parse_wires(slots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One typed wire per slot whose first field is a positive wire number.
 
     A slot reads ``line_no,pad_x,pad_y,lead_x,lead_y``, pad first. Missing or
     non-numeric coordinates become null, fields after the fifth are ignored.
     """
-    fields = F.split(F.col("payload"), ",")
+    if "_f" not in slots.columns:
+        slots = slots.withColumn("_f", F.split(F.col("payload"), ","))
 
     def field(i: int) -> Column:
-        return F.get(fields, i)
+        return F.get(F.col("_f"), i)
 
     parsed = slots.select(
-        "sim_id", "mc_id", "dt", "check_port", "pieces_index",
+        "sim_id", "mc_id", "dt", "check_port", "pieces_index", *carry,
         integer_part(field(0)).alias("line_no"),
         decimal_number(field(1)).alias("pad_x"),
         decimal_number(field(2)).alias("pad_y"),
@@ -101,10 +113,32 @@ def parse_wires(slots: DataFrame) -> DataFrame:
         "sim_id", "mc_id", base_model(F.col("mc_id")).alias("sub_mc_id"), "dt", "line_no",
         "pad_x", "pad_y", "lead_x", "lead_y",
         distance(F.col("pad_x"), F.col("pad_y"), F.col("lead_x"), F.col("lead_y")).alias("wire_len"),
-        "check_port", "pieces_index",
+        "check_port", "pieces_index", *carry,
     )
 
 
-def packets_to_wires(packets: DataFrame) -> DataFrame:
+def packet_piece_key() -> Column:
+    """The piece key of a raw packet, equal to the wires' ``piece_key``."""
+    return F.struct(F.col("SIMID").alias("sim_id"),
+                    F.btrim(F.col("MachineType"), F.lit(" ")).alias("mc_id"),
+                    F.col("Sendcount").alias("pieces_index"))
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it comes from few files.
+
+    A large input arrives in many files and splits and is returned unchanged;
+    a small input of one or two files (one row group each) would otherwise
+    be parsed by one or two tasks. The file list is the one the scan already
+    holds, so deciding costs no Spark job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < cores:
+        return df.repartition(cores)
+    return df
+
+
+def packets_to_wires(packets: DataFrame, accepted: bool = False) -> DataFrame:
     """filter_packets, unpivot_slots and parse_wires in one narrow step."""
-    return parse_wires(unpivot_slots(filter_packets(packets)))
+    kept = packets if accepted else filter_packets(packets)
+    return parse_wires(unpivot_slots(spread_input(kept), split_fields=True))

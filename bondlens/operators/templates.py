@@ -17,16 +17,17 @@ DISABLED = 0
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      known_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
     Counting stops after ``max_rows + 1`` rows, so the check is cheap on small
-    tables and bounded on big ones. Larger tables are left to Spark, which
-    chooses a shuffle join.
+    tables and bounded on big ones; ``known_rows`` (an upper bound already
+    measured) skips it. Larger tables are left to Spark, which chooses a
+    shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    rows = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
 
 
 def active_templates(template_wires: DataFrame, model_headers: DataFrame) -> DataFrame:
@@ -55,3 +56,24 @@ def template_wire_counts(templates: DataFrame) -> DataFrame:
 def disabled_models(model_headers: DataFrame) -> DataFrame:
     """Distinct model names whose header has status 0, exactly as stored."""
     return model_headers.where(F.col("status") == DISABLED).select("mc_id").distinct()
+
+
+class TemplateSet:
+    """Active templates and their wire counts, size-checked once.
+
+    One count serves both the check that templates exist and the bound that
+    allows broadcasting them; the per-model counts table is never larger.
+    """
+
+    def __init__(self, template_wires: DataFrame, model_headers: DataFrame,
+                 max_rows: int = BROADCAST_ROW_LIMIT):
+        self.templates = active_templates(template_wires, model_headers)
+        self.rows = self.templates.limit(max_rows + 1).count()
+        self.small = self.rows <= max_rows
+        self.counts = template_wire_counts(self.templates)
+
+    def broadcast_templates(self) -> DataFrame:
+        return F.broadcast(self.templates) if self.small else self.templates
+
+    def broadcast_counts(self) -> DataFrame:
+        return F.broadcast(self.counts) if self.small else self.counts

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlens.operators import geometry, pieces, telemetry, templates, verdicts
-from bondlens.sources.checks import require_rows
+from bondlens.sources.checks import EmptyInputError
 from bondlens.sources.tables import read_table
 
 
@@ -48,18 +48,21 @@ class InspectionStages:
     verdicts: DataFrame
 
 
-def inspection_stages(wires: DataFrame, model_headers: DataFrame, template_wires: DataFrame,
+def inspection_stages(accepted: DataFrame, model_headers: DataFrame, template_wires: DataFrame,
                       check_templates: bool = True) -> InspectionStages:
-    """Build every stage of the inspection over parsed wires."""
-    tpl = templates.active_templates(template_wires, model_headers)
-    if check_templates:
-        require_rows(tpl, "active templates")
-    counts = templates.template_wire_counts(tpl)
-    routed = pieces.route_ports(pieces.port_stats(wires), counts)
+    """Build every stage of the inspection over accepted packets."""
+    tset = templates.TemplateSet(template_wires, model_headers)
+    if check_templates and tset.rows == 0:
+        raise EmptyInputError("no active templates: the run stops before writing anything")
+    tpl, counts = tset.broadcast_templates(), tset.broadcast_counts()
+    # Both passes below read the same spread packets, so the exchange is reused.
+    accepted = telemetry.spread_input(accepted)
+    wires = telemetry.parse_wires(telemetry.unpivot_slots(accepted, split_fields=True))
+    routed = pieces.route_ports(pieces.port_stats(wires), counts, checked=True)
     kept = routed.where(F.col("n_models") <= 1)
-    comparable = geometry.trim_link_wires(pieces.comparable_wires(wires, routed))
+    comparable = geometry.trim_link_wires(pieces.comparable_wires(accepted, routed))
     spaced = geometry.neighbour_distances(comparable)
-    scored = geometry.score_wires(spaced, tpl)
+    scored = geometry.score_wires(spaced, tpl, checked=True)
     all_verdicts = verdicts.union_verdicts(
         verdicts.no_template_verdicts(kept),
         verdicts.missing_wire_verdicts(kept),
@@ -77,8 +80,8 @@ def inspect_pieces(packets: DataFrame, model_headers: DataFrame, template_wires:
     Raises when no active template exists. With ``override``, verdicts of
     models listed as disabled are reported as code 0 'Invalidation'.
     """
-    wires = telemetry.packets_to_wires(packets)
-    out = inspection_stages(wires, model_headers, template_wires).verdicts
+    accepted = telemetry.filter_packets(packets)
+    out = inspection_stages(accepted, model_headers, template_wires).verdicts
     if override:
         out = verdicts.override_disabled(out, templates.disabled_models(model_headers))
     return out
@@ -86,8 +89,8 @@ def inspect_pieces(packets: DataFrame, model_headers: DataFrame, template_wires:
 
 def stages_for(spark: SparkSession, base_dir: str) -> InspectionStages:
     inputs = load_inputs(spark, base_dir)
-    wires = telemetry.packets_to_wires(inputs.packets)
-    return inspection_stages(wires, inputs.model_headers, inputs.template_wires)
+    accepted = telemetry.filter_packets(inputs.packets)
+    return inspection_stages(accepted, inputs.model_headers, inputs.template_wires)
 
 
 # Named queries over a folder of tables ------------------------------------
@@ -143,8 +146,10 @@ def unrouted_pieces_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trim_link_wires_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    st = stages_for(spark, base_dir)
-    linked = pieces.comparable_wires(st.wires, st.routed).where(F.col("branch") == pieces.LINKED)
+    inputs = load_inputs(spark, base_dir)
+    accepted = telemetry.filter_packets(inputs.packets)
+    st = inspection_stages(accepted, inputs.model_headers, inputs.template_wires)
+    linked = pieces.comparable_wires(accepted, st.routed).where(F.col("branch") == pieces.LINKED)
     return geometry.comparable_columns(geometry.trim_link_wires(linked))
 
 
@@ -158,7 +163,8 @@ def score_wires_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_one_sided_query(spark: SparkSession, base_dir: str) -> DataFrame:
     st = stages_for(spark, base_dir)
-    return geometry.score_wires(st.spaced, st.templates, two_sided=False).select(*SCORED_COLUMNS)
+    return geometry.score_wires(st.spaced, st.templates, two_sided=False, checked=True).select(
+        *SCORED_COLUMNS)
 
 
 def no_template_verdicts_query(spark: SparkSession, base_dir: str) -> DataFrame:
