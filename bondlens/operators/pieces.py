@@ -35,15 +35,16 @@ LINKED = "linked"
 EXTRA = "extra"
 
 
-def piece_key() -> Column:
-    return F.struct(*[F.col(c) for c in PIECE])
+def piece_key(scope: tuple[str, ...] = ()) -> Column:
+    """Struct of the piece columns, led by any ``scope`` columns (such as a run time)."""
+    return F.struct(*[F.col(c) for c in (*scope, *PIECE)])
 
 
-def with_piece_key(df: DataFrame) -> DataFrame:
-    return df.withColumn(PIECE_KEY, piece_key())
+def with_piece_key(df: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    return df.withColumn(PIECE_KEY, piece_key(scope))
 
 
-def port_stats(wires: DataFrame) -> DataFrame:
+def port_stats(wires: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """One row per (piece, check_port) with piece-wide statistics.
 
     ``port_first_dt`` and ``port_rows`` describe the rows declaring that
@@ -51,15 +52,16 @@ def port_stats(wires: DataFrame) -> DataFrame:
     number of base models seen under the machine and index. The windows run
     over the aggregated rows, whose number per index is bounded by the
     distinct models and declared counts, not by production volume.
+    ``scope`` columns lead every key, so separate runs over one table never mix.
     """
     # sub_mc_id is a function of mc_id, so grouping by it changes no group
     # and keeps the aggregate a fixed-width hash aggregate.
-    port = wires.groupBy(*PIECE, "check_port", "sub_mc_id").agg(
+    port = wires.groupBy(*scope, *PIECE, "check_port", "sub_mc_id").agg(
         F.min("dt").alias("port_first_dt"),
         F.count(F.lit(1)).alias("port_rows"),
     )
-    w_piece = Window.partitionBy(*PIECE)
-    w_index = Window.partitionBy(*INDEX)
+    w_piece = Window.partitionBy(*scope, *PIECE)
+    w_index = Window.partitionBy(*scope, *INDEX)
     return port.select(
         "*",
         F.min("port_first_dt").over(w_piece).alias("first_draw_time"),
@@ -131,7 +133,8 @@ def route_pieces(routed: DataFrame) -> DataFrame:
         *PIECE, "check_port", "sub_mc_id", "first_draw_time", "cnt", "n", "branch")
 
 
-def comparable_wires(accepted_packets: DataFrame, routed: DataFrame) -> DataFrame:
+def comparable_wires(accepted_packets: DataFrame, routed: DataFrame,
+                     scope: tuple[str, ...] = ()) -> DataFrame:
     """Wire rows of pieces routed 'full' or 'linked', with their piece profile.
 
     Such a piece has exactly ``cnt = check_port`` rows, at most the template's
@@ -145,12 +148,12 @@ def comparable_wires(accepted_packets: DataFrame, routed: DataFrame) -> DataFram
     from bondlens.operators.telemetry import packet_piece_key, parse_wires, unpivot_slots
     eligible = routed.where(
         (F.col("n_models") <= 1) & F.col("branch").isin(FULL, LINKED)
-    ).select(piece_key().alias(PIECE_KEY), F.col("check_port").alias("_port"),
+    ).select(piece_key(scope).alias(PIECE_KEY), F.col("check_port").alias("_port"),
              "first_draw_time", "cnt", "branch")
-    keyed = accepted_packets.withColumn(PIECE_KEY, packet_piece_key()).withColumn(
+    keyed = accepted_packets.withColumn(PIECE_KEY, packet_piece_key(scope)).withColumn(
         "_port", F.col("ECount"))
     joined = keyed.join(eligible, [PIECE_KEY, "_port"], "inner")
-    carry = (PIECE_KEY, "first_draw_time", "cnt", "branch")
+    carry = (*scope, PIECE_KEY, "first_draw_time", "cnt", "branch")
     slots = unpivot_slots(joined, split_fields=True, carry=carry, port_column="_port")
     return parse_wires(slots, carry=carry)
 

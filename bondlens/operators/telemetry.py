@@ -117,9 +117,9 @@ def parse_wires(slots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def packet_piece_key() -> Column:
+def packet_piece_key(scope: tuple[str, ...] = ()) -> Column:
     """The piece key of a raw packet, equal to the wires' ``piece_key``."""
-    return F.struct(F.col("SIMID").alias("sim_id"),
+    return F.struct(*[F.col(c) for c in scope], F.col("SIMID").alias("sim_id"),
                     F.btrim(F.col("MachineType"), F.lit(" ")).alias("mc_id"),
                     F.col("Sendcount").alias("pieces_index"))
 

@@ -26,42 +26,42 @@ INVALIDATED_TEXT = "Invalidation"
 NO_PROGRAM_TEXT = "NO PROGRAM"
 
 
-def no_template_verdicts(routes: DataFrame) -> DataFrame:
+def no_template_verdicts(routes: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """One code 3 verdict per machine and model without an active template."""
     return (routes.where(F.col("branch") == NO_TEMPLATE)
-            .groupBy("sim_id", "mc_id").agg(F.min("port_first_dt").alias("dt"))
-            .select("sim_id", "mc_id", "dt", F.lit(NO_PROGRAM).alias("code"),
+            .groupBy(*scope, "sim_id", "mc_id").agg(F.min("port_first_dt").alias("dt"))
+            .select(*scope, "sim_id", "mc_id", "dt", F.lit(NO_PROGRAM).alias("code"),
                     F.lit(NO_PROGRAM_TEXT).alias("description")))
 
 
-def _count_verdicts(routes: DataFrame, branches: tuple[str, ...]) -> DataFrame:
+def _count_verdicts(routes: DataFrame, branches: tuple[str, ...], scope: tuple[str, ...]) -> DataFrame:
     return (routes.where(F.col("branch").isin(*branches))
-            .groupBy("sim_id", "mc_id", F.col("first_draw_time").alias("dt"))
+            .groupBy(*scope, "sim_id", "mc_id", F.col("first_draw_time").alias("dt"))
             .agg(F.max("check_port").alias("c"), F.max("n").alias("m")))
 
 
-def missing_wire_verdicts(routes: DataFrame) -> DataFrame:
+def missing_wire_verdicts(routes: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Code 2 for pieces declaring fewer wires than the template, or exactly one more.
 
     The required count printed is N, or N + 2 for a piece declaring N + 1.
     """
-    g = _count_verdicts(routes, (MISSING, MISSING_AND_EXTRA))
+    g = _count_verdicts(routes, (MISSING, MISSING_AND_EXTRA), scope)
     required = F.when(F.col("c") < F.col("m"), F.col("m")).otherwise(F.col("m") + 2)
     text = F.format_string("lackWire: [actual/required: %d/%d]", F.col("c"), required)
-    return g.select("sim_id", "mc_id", "dt", F.lit(MISSING_WIRES).alias("code"),
+    return g.select(*scope, "sim_id", "mc_id", "dt", F.lit(MISSING_WIRES).alias("code"),
                     text.alias("description"))
 
 
-def extra_wire_verdicts(routes: DataFrame) -> DataFrame:
+def extra_wire_verdicts(routes: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Code 4 for pieces declaring one more wire than the template, or more than two extra."""
-    g = _count_verdicts(routes, (MISSING_AND_EXTRA, EXTRA))
+    g = _count_verdicts(routes, (MISSING_AND_EXTRA, EXTRA), scope)
     required = F.when(F.col("c") == F.col("m") + 1, F.col("m")).otherwise(F.col("m") + 2)
     text = F.format_string("outOfBond: [actual/required:%d/%d]", F.col("c"), required)
-    return g.select("sim_id", "mc_id", "dt", F.lit(EXTRA_WIRES).alias("code"),
+    return g.select(*scope, "sim_id", "mc_id", "dt", F.lit(EXTRA_WIRES).alias("code"),
                     text.alias("description"))
 
 
-def geometry_verdicts(scored: DataFrame) -> DataFrame:
+def geometry_verdicts(scored: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Pass or fail per piece start, listing failing wires in wire order.
 
     Each failing wire prints as ``ln{line_no}LeOf{lead}PaOf{pad}`` with one
@@ -72,21 +72,23 @@ def geometry_verdicts(scored: DataFrame) -> DataFrame:
                     one_decimal(F.col("lead_offset")), F.lit("PaOf"), one_decimal(F.col("pad_offset")))
     failing = F.when(F.col("code") == MISPLACED,
                      F.struct(F.col("line_no").alias("l"), F.col("dt").alias("t"), text.alias("s")))
-    g = scored.groupBy("sim_id", "mc_id", F.col("first_draw_time").alias("dt")).agg(
+    g = scored.groupBy(*scope, "sim_id", "mc_id", F.col("first_draw_time").alias("dt")).agg(
         F.max("code").alias("code"), F.array_sort(F.collect_list(failing)).alias("_f"))
     description = F.when(F.size("_f") == 0, F.lit(QUALIFIED_TEXT)).otherwise(
         F.array_join(F.transform("_f", lambda x: x["s"]), ";"))
-    return g.select("sim_id", "mc_id", "dt", F.col("code").cast("int"), description.alias("description"))
+    return g.select(*scope, "sim_id", "mc_id", "dt", F.col("code").cast("int"),
+                    description.alias("description"))
 
 
-def union_verdicts(*frames: DataFrame) -> DataFrame:
+def union_verdicts(*frames: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Union-all of verdict frames by column name."""
-    picked = [f.select(*VERDICT_COLUMNS) for f in frames]
+    picked = [f.select(*scope, *VERDICT_COLUMNS) for f in frames]
     return reduce(DataFrame.unionByName, picked)
 
 
-def with_program(verdicts: DataFrame, program: str = PROGRAM_NAME) -> DataFrame:
-    return verdicts.select(*VERDICT_COLUMNS, F.lit(program).alias("program_name"))
+def with_program(verdicts: DataFrame, program: str = PROGRAM_NAME,
+                 scope: tuple[str, ...] = ()) -> DataFrame:
+    return verdicts.select(*scope, *VERDICT_COLUMNS, F.lit(program).alias("program_name"))
 
 
 def split_disabled(verdicts: DataFrame, disabled: DataFrame) -> DataFrame:

@@ -49,28 +49,35 @@ class InspectionStages:
 
 
 def inspection_stages(accepted: DataFrame, model_headers: DataFrame, template_wires: DataFrame,
-                      check_templates: bool = True) -> InspectionStages:
-    """Build every stage of the inspection over accepted packets."""
+                      check_templates: bool = True, scope: tuple[str, ...] = ()) -> InspectionStages:
+    """Build every stage of the inspection over accepted packets.
+
+    ``scope`` names columns of ``accepted`` that lead every piece and verdict
+    key, so that several independent inspections (one per scheduled run, say)
+    run as one plan; the verdicts keep those columns first.
+    """
     tset = templates.TemplateSet(template_wires, model_headers)
     if check_templates and tset.rows == 0:
         raise EmptyInputError("no active templates: the run stops before writing anything")
     tpl, counts = tset.broadcast_templates(), tset.broadcast_counts()
     # Both passes below read the same spread packets, so the exchange is reused.
     accepted = telemetry.spread_input(accepted)
-    wires = telemetry.parse_wires(telemetry.unpivot_slots(accepted, split_fields=True))
-    routed = pieces.route_ports(pieces.port_stats(wires), counts, checked=True)
+    slots = telemetry.unpivot_slots(accepted, split_fields=True, carry=scope)
+    wires = telemetry.parse_wires(slots, carry=scope)
+    routed = pieces.route_ports(pieces.port_stats(wires, scope), counts, checked=True)
     kept = routed.where(F.col("n_models") <= 1)
-    comparable = geometry.trim_link_wires(pieces.comparable_wires(accepted, routed))
+    comparable = geometry.trim_link_wires(pieces.comparable_wires(accepted, routed, scope))
     spaced = geometry.neighbour_distances(comparable)
     scored = geometry.score_wires(spaced, tpl, checked=True)
     all_verdicts = verdicts.union_verdicts(
-        verdicts.no_template_verdicts(kept),
-        verdicts.missing_wire_verdicts(kept),
-        verdicts.extra_wire_verdicts(kept),
-        verdicts.geometry_verdicts(scored),
+        verdicts.no_template_verdicts(kept, scope),
+        verdicts.missing_wire_verdicts(kept, scope),
+        verdicts.extra_wire_verdicts(kept, scope),
+        verdicts.geometry_verdicts(scored, scope),
+        scope=scope,
     )
     return InspectionStages(wires, tpl, counts, routed, comparable, spaced, scored,
-                            verdicts.with_program(all_verdicts))
+                            verdicts.with_program(all_verdicts, scope=scope))
 
 
 def inspect_pieces(packets: DataFrame, model_headers: DataFrame, template_wires: DataFrame,
