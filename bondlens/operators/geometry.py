@@ -164,9 +164,20 @@ def order_by_diagonal(normalised: DataFrame) -> DataFrame:
     return df.withColumn("side_rank", F.rank().over(side_w).cast("int")).drop("_c")
 
 
+# Geometric wire order: side of the diagonal, rank along it, then wire number
+# and the remaining columns as tie-breakers.
+DIAGONAL_ORDER = ["side", "side_rank", "line_no", "dt", "pad_x", "pad_y", "lead_x", "lead_y"]
+
+
 def diagonal_distances(ordered: DataFrame) -> DataFrame:
     """Neighbour distances along (side, side_rank, line_no) instead of wire numbers."""
-    return neighbour_distances(ordered, order=["side", "side_rank", "line_no"])
+    return neighbour_distances(ordered, order=DIAGONAL_ORDER)
+
+
+def geometric_ordinal(ordered: DataFrame) -> DataFrame:
+    """Add ``ordinal``: 1-based position of each wire in the geometric order."""
+    w = _piece_window().orderBy(*[F.col(c).asc_nulls_first() for c in DIAGONAL_ORDER])
+    return ordered.withColumn("ordinal", F.row_number().over(w).cast("int"))
 
 
 def score_absolute(normalised: DataFrame, templates: DataFrame, checked: bool = False) -> DataFrame:
