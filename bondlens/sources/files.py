@@ -6,17 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Timestamp layout of CSV exports: microseconds and the zone offset, so a
+# round trip keeps the instant whatever the session zone.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# The CSV parser hands this marker for an unquoted empty field and the empty
+# string for a quoted one; only the marker is read as null.
+_UNQUOTED_EMPTY = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              encoding: str = "UTF-8") -> DataFrame:
     """Header row, inferred (or given) types, multi-line quoted fields.
 
     ``FAILFAST`` makes a malformed row fail the job instead of turning into
     nulls. An empty quoted field stays empty text while an empty unquoted
-    field is null.
+    field is null; surrounding blanks are kept. Date-like text stays text; only full timestamps in the
+    export layout are read as timestamps.
     """
     reader = (spark.read.option("header", True).option("mode", "FAILFAST")
               .option("multiLine", True).option("escape", '"')
-              .option("encoding", encoding).option("emptyValue", ""))
+              .option("encoding", encoding).option("emptyValue", "")
+              .option("nullValue", _UNQUOTED_EMPTY)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("prefersDate", False))
     if schema is not None:
         reader = reader.schema(schema)
     else:
