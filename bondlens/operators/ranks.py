@@ -20,17 +20,19 @@ def exact_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFr
     """Per group of ``keys``: count of non-null ``value`` and its exact median.
 
     The median is the middle value, or the mean of the two middle values when
-    the count is even. Groups whose values are all null are absent.
+    the count is even. Every group appears; one whose values are all null
+    has count 0 and a null median. Nulls sort first inside a group, so the
+    non-null values of a group in one partition are consecutive.
     """
     checkpoint_root(df.sparkSession)
-    vals = df.where(F.col(value).isNotNull()).select(
-        F.struct(*[F.col(k) for k in keys]).alias("_k"), F.col(value).alias("_v"))
+    vals = df.select(F.struct(*[F.col(k) for k in keys]).alias("_k"), F.col(value).alias("_v"))
     ordered = (vals.repartitionByRange("_k", "_v").sortWithinPartitions("_k", "_v")
                .withColumn("_p", F.spark_partition_id())
                .withColumn("_i", F.monotonically_increasing_id())
                # Materialise once: the ranks below read the same partitions twice.
                .checkpoint())
-    parts = ordered.groupBy("_k", "_p").agg(F.count(F.lit(1)).alias("_c"), F.min("_i").alias("_i0"))
+    parts = ordered.groupBy("_k", "_p").agg(
+        F.count("_v").alias("_c"), F.min(F.when(F.col("_v").isNotNull(), F.col("_i"))).alias("_i0"))
     before = Window.partitionBy("_k").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("_k")
     parts = parts.select(
@@ -38,10 +40,13 @@ def exact_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFr
         F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
         F.sum("_c").over(whole).alias("_n"),
     )
-    ranked = ordered.join(parts, ["_k", "_p"]).withColumn(
+    ranked = ordered.where(F.col("_v").isNotNull()).join(parts, ["_k", "_p"]).withColumn(
         "_r", F.col("_off") + F.col("_i") - F.col("_i0") + 1)
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.ceil((F.col("_n") + 1) / 2)
-    middle = ranked.where((F.col("_r") == lo) | (F.col("_r") == hi))
-    result = middle.groupBy("_k").agg(F.first("_n").alias("_n"), F.avg("_v").alias(out))
-    return result.select(*[F.col("_k")[k].alias(k) for k in keys], F.col("_n").alias(f"{out}_n"), out)
+    middle = ranked.where((F.col("_r") == lo) | (F.col("_r") == hi)).groupBy("_k").agg(
+        F.avg("_v").alias(out))
+    groups = parts.groupBy("_k").agg(F.first("_n").alias("_n"))
+    result = groups.join(middle, "_k", "left")
+    return result.select(*[F.col("_k")[k].alias(k) for k in keys],
+                         F.col("_n").cast("long").alias(f"{out}_n"), out)

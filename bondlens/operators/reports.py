@@ -109,16 +109,22 @@ def distinct_pieces_per_model_day_approx(wires: DataFrame, lg_k: int = SKETCH_LG
 
 
 def template_spacing_drift(scored: DataFrame) -> DataFrame:
-    """Exact medians of signed offsets of qualified pieces per model and wire position."""
+    """Exact medians of signed offsets of qualified pieces per model and wire position.
+
+    Lead and pad offsets are stacked into one column so that a single ranked
+    pass computes both medians and lists every group.
+    """
     verdict = Window.partitionBy("sim_id", "mc_id", "first_draw_time")
     qualified = scored.withColumn("_vc", F.max("code").over(verdict)).where(F.col("_vc") == QUALIFIED)
     keys = ["sub_mc_id", "line_no"]
-    lead = exact_median(qualified, keys, "lead_offset", "lead_median")
-    pad = exact_median(qualified, keys, "pad_offset", "pad_median")
-    groups = qualified.select(*keys).distinct()
-    out = groups.join(lead, keys, "left").join(pad, keys, "left")
-    return out.select(*keys, F.coalesce(F.col("lead_median_n"), F.lit(0)).cast("long").alias("n"),
-                      "lead_median", "pad_median")
+    long = qualified.select(*keys, F.expr("stack(2, 'lead', lead_offset, 'pad', pad_offset) AS (_which, _v)"))
+    med = exact_median(long, keys + ["_which"], "_v", "_m")
+    lead, pad = F.col("_which") == "lead", F.col("_which") == "pad"
+    return med.groupBy(*keys).agg(
+        F.max(F.when(lead, F.col("_m_n"))).alias("n"),
+        F.max(F.when(lead, F.col("_m"))).alias("lead_median"),
+        F.max(F.when(pad, F.col("_m"))).alias("pad_median"),
+    )
 
 
 def line_quality_summary(verdicts: DataFrame, devices: DataFrame) -> DataFrame:
