@@ -233,3 +233,56 @@ def exception_report(verdicts: DataFrame) -> DataFrame:
     html = F.concat(F.lit(EXCEPTION_TABLE_HEADER),
                     F.array_join(F.transform("_parts", lambda r: r["_h"]), ""), F.lit("</table>"))
     return per_day.select("day", F.col("failures").cast("long"), html.alias("html"))
+
+
+# Template state of a base model seen in production.
+TEMPLATE_ACTIVE, TEMPLATE_DISABLED, TEMPLATE_MISSING = "active", "disabled", "missing"
+
+
+def template_coverage(wires: DataFrame, model_headers: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per base model in production: pieces, machines, first and last start, template state.
+
+    ``template`` is 'active' when the model has active template wires,
+    'disabled' when its header is disabled, else 'missing'; ``n`` is the
+    active template's wire count. Pieces and machines are exact two-phase
+    distinct counts.
+    """
+    per_piece = wires.groupBy("sim_id", "mc_id", "pieces_index", "sub_mc_id").agg(
+        F.min("dt").alias("start"))
+    models = per_piece.groupBy("sub_mc_id").agg(
+        F.count(F.lit(1)).alias("pieces"), F.countDistinct("sim_id").alias("machines"),
+        F.min("start").alias("first_start"), F.max("start").alias("last_start"))
+    n = bounded_broadcast(counts.select(F.col("std_mc_id").alias("_t"), F.col("std_mod_line_cnt").alias("n")))
+    heads = bounded_broadcast(model_headers.groupBy(F.col("mc_id").alias("_h")).agg(
+        F.max(F.col("status") == 0).alias("_disabled")))
+    joined = models.join(n, F.col("sub_mc_id") == F.col("_t"), "left").join(
+        heads, F.col("sub_mc_id") == F.col("_h"), "left")
+    state = (F.when(F.col("n").isNotNull(), TEMPLATE_ACTIVE)
+             .when(F.coalesce(F.col("_disabled"), F.lit(False)), TEMPLATE_DISABLED)
+             .otherwise(TEMPLATE_MISSING))
+    return joined.select("sub_mc_id", "pieces", "machines", "first_start", "last_start",
+                         state.alias("template"), "n")
+
+
+def duplicate_packet_report(packets: DataFrame) -> DataFrame:
+    """Per machine and UTC day: packets, exact copies, and packets re-sent later.
+
+    An exact copy repeats every column of an earlier packet; a re-sent packet
+    repeats a packet's machine, model, piece index and slots at another time.
+    Both counts leave out the first occurrence.
+    """
+    from bondlens.schemas import BOND_PACKETS, SLOT_NAMES
+    cols = BOND_PACKETS.fieldNames()
+    day = utc_date(F.col("__time")).alias("day")
+    exact = packets.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).groupBy(
+        "SIMID", day).agg(F.sum("_n").alias("packets"), F.sum(F.col("_n") - 1).alias("exact_copies"))
+    content = ["SIMID", "MachineType", "Sendcount", *SLOT_NAMES]
+    first_day = F.min(utc_date(F.col("__time"))).alias("day")
+    resent = packets.groupBy(*content).agg(
+        first_day, (F.countDistinct("__time") - 1).alias("_r")).groupBy("SIMID", "day").agg(
+        F.sum("_r").alias("resent"))
+    out = exact.join(resent, [exact["SIMID"].eqNullSafe(resent["SIMID"]), exact["day"] == resent["day"]],
+                     "left").select(exact["SIMID"], exact["day"], "packets", "exact_copies",
+                                    F.coalesce(resent["resent"], F.lit(0)).alias("resent"))
+    return out.select("SIMID", "day", F.col("packets").cast("long"), F.col("exact_copies").cast("long"),
+                      F.col("resent").cast("long"))

@@ -80,3 +80,19 @@ def late_packet_report_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def exception_report_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.exception_report(_verdicts(spark, base_dir))
+
+
+def template_coverage_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which production models run with an active, disabled or missing template."""
+    from bondlens.plans.inspection import load_inputs
+    from bondlens.operators import templates
+    inputs = load_inputs(spark, base_dir)
+    counts = templates.template_wire_counts(
+        templates.active_templates(inputs.template_wires, inputs.model_headers))
+    return reports.template_coverage(inspection.parse_wires_query(spark, base_dir),
+                                     inputs.model_headers, counts)
+
+
+def duplicate_packet_report_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact copies and re-sent packets per machine and day."""
+    return reports.duplicate_packet_report(read_table(spark, base_dir, "bond_packets"))

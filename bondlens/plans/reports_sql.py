@@ -105,3 +105,40 @@ SELECT CAST(dt AS DATE) AS day, count(*) AS failures,
        || string_agg(h, '' ORDER BY sim_id NULLS FIRST, mc_id NULLS FIRST, dt, code,
                      description NULLS FIRST) || '</table>' AS html
 FROM esc GROUP BY ALL"""
+
+TEMPLATE_COVERAGE_SQL = "WITH" + WIRES_CTE + """,
+per_piece AS (
+  SELECT sim_id, mc_id, pieces_index, sub_mc_id, min(dt) AS start FROM wires GROUP BY ALL
+),
+models AS (
+  SELECT sub_mc_id, count(*) AS pieces, count(DISTINCT sim_id) AS machines,
+         min(start) AS first_start, max(start) AS last_start
+  FROM per_piece GROUP BY sub_mc_id
+),
+n AS (
+  SELECT mc_id, count(*) AS n FROM template_wires
+  WHERE mc_id IN (SELECT mc_id FROM model_headers WHERE status = 1) GROUP BY mc_id
+)
+SELECT m.*, CASE WHEN n.n IS NOT NULL THEN 'active'
+                 WHEN m.sub_mc_id IN (SELECT mc_id FROM model_headers WHERE status = 0) THEN 'disabled'
+                 ELSE 'missing' END AS template,
+       n.n
+FROM models m LEFT JOIN n ON m.sub_mc_id = n.mc_id"""
+
+DUPLICATE_PACKET_REPORT_SQL = """
+WITH exact AS (
+  SELECT SIMID, CAST(__time AS DATE) AS day, count(*) AS n
+  FROM bond_packets
+  GROUP BY SIMID, MachineType, __time, receive_date, device_type, ECount, Sendcount,
+           B1, B2, B3, B4, B5, B6, B7, B8, B9, B10
+),
+per_day AS (SELECT SIMID, day, sum(n) AS packets, sum(n - 1) AS exact_copies FROM exact GROUP BY ALL),
+resent AS (
+  SELECT SIMID, min(CAST(__time AS DATE)) AS day, count(DISTINCT __time) - 1 AS r
+  FROM bond_packets GROUP BY SIMID, MachineType, Sendcount, B1, B2, B3, B4, B5, B6, B7, B8, B9, B10
+),
+resent_day AS (SELECT SIMID, day, sum(r) AS resent FROM resent GROUP BY ALL)
+SELECT p.SIMID, p.day, CAST(p.packets AS BIGINT) AS packets,
+       CAST(p.exact_copies AS BIGINT) AS exact_copies, CAST(coalesce(r.resent, 0) AS BIGINT) AS resent
+FROM per_day p LEFT JOIN resent_day r
+  ON p.SIMID IS NOT DISTINCT FROM r.SIMID AND p.day = r.day"""

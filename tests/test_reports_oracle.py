@@ -21,6 +21,8 @@ CASES = [
     ("machine_hourly_throughput", R.machine_hourly_throughput_query, S.MACHINE_HOURLY_THROUGHPUT_SQL),
     ("models_per_piece_approx", R.models_per_piece_approx_query, S.MODELS_PER_PIECE_APPROX_SQL),
     ("exception_report", R.exception_report_query, S.EXCEPTION_REPORT_SQL),
+    ("template_coverage", R.template_coverage_query, S.TEMPLATE_COVERAGE_SQL),
+    ("duplicate_packet_report", R.duplicate_packet_report_query, S.DUPLICATE_PACKET_REPORT_SQL),
 ]
 
 
