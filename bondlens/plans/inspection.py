@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlens.operators import geometry, pieces, telemetry, templates, verdicts
+from bondlens.session import checkpoint_root
 from bondlens.sources.checks import EmptyInputError
 from bondlens.sources.tables import read_table
 
@@ -49,12 +50,14 @@ class InspectionStages:
 
 
 def inspection_stages(accepted: DataFrame, model_headers: DataFrame, template_wires: DataFrame,
-                      check_templates: bool = True, scope: tuple[str, ...] = ()) -> InspectionStages:
+                      check_templates: bool = True, scope: tuple[str, ...] = (),
+                      materialize: bool = True) -> InspectionStages:
     """Build every stage of the inspection over accepted packets.
 
     ``scope`` names columns of ``accepted`` that lead every piece and verdict
     key, so that several independent inspections (one per scheduled run, say)
-    run as one plan; the verdicts keep those columns first.
+    run as one plan; the verdicts keep those columns first. With
+    ``materialize`` the routing table is checkpointed (an eager job).
     """
     tset = templates.TemplateSet(template_wires, model_headers)
     if check_templates and tset.rows == 0:
@@ -65,6 +68,12 @@ def inspection_stages(accepted: DataFrame, model_headers: DataFrame, template_wi
     slots = telemetry.unpivot_slots(accepted, split_fields=True, carry=scope)
     wires = telemetry.parse_wires(slots, carry=scope)
     routed = pieces.route_ports(pieces.port_stats(wires, scope), counts, checked=True)
+    if materialize:
+        checkpoint_root(accepted.sparkSession)
+        # The routing table (one row per piece and declared count) feeds four
+        # branches; writing it once to the checkpoint folder keeps the packet
+        # scan, parse and piece aggregate from running once per branch.
+        routed = routed.checkpoint()
     kept = routed.where(F.col("n_models") <= 1)
     comparable = geometry.trim_link_wires(pieces.comparable_wires(accepted, routed, scope))
     spaced = geometry.neighbour_distances(comparable)
