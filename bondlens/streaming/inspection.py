@@ -1,72 +1,170 @@
-"""Continuous inspection: closed pieces inspected per micro-batch.
-
-Each micro-batch explodes the closed sessions back into packets and runs the
-batch inspection with ``session_start`` leading every piece key, so two uses
-of one index in a batch stay apart. Templates are read afresh for every
-batch. Every output is written under the batch id with overwrite, so a batch
-replayed after a failure replaces its own output instead of adding to it.
+"""Continuous inspection: pieces inspected once their sessions close.
+
+Every micro-batch of raw packets is handled by :class:`SessionInspection`:
+
+1. accepted packets land in a table partitioned by event day (the batch id
+   names the files, so a replayed batch rewrites its own files);
+2. open sessions are kept as intervals ``[start, last]`` per machine and piece
+   index in a small versioned state table; the batch's packet times are merged
+   into them (a time joins a session when it lies less than the gap from it),
+   so state holds one row per open session however many packets it has;
+3. once the watermark (latest event time less the delay) passes a session's
+   last time plus the gap, the session is closed: its packets are read back
+   from the landing table by key and time range and inspected with the batch
+   plan, with ``session_start`` leading every piece key;
+4. verdicts, status and messages are written under the batch id with
+   overwrite, so a replayed batch replaces its output.
+
+A packet older than the watermark when it arrives is late and is not landed,
+as in Spark's own stateful operators. A machine whose piece index never
+changes only makes its session's interval longer; its packets stay on disk
+and reach the inspection's two-phase aggregates when the session closes.
+Templates are read afresh for every batch.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bondlens.functions.times import instant, ts_lit, utc_date
 from bondlens.operators import status as st
+from bondlens.operators import telemetry
 from bondlens.plans import inspection
+from bondlens.streaming.pieces import DEFAULT_GAP
 
 SCOPE = ("session_start",)
+SESSION_KEY = ["SIMID", "Sendcount"]
+DEFAULT_DELAY = _dt.timedelta(minutes=15)
+
 
+def merge_intervals(intervals: DataFrame, gap: _dt.timedelta) -> DataFrame:
+    """Merge ``[start, last]`` intervals per key whose distance is below ``gap``.
 
-def inspect_sessions(sessions: DataFrame, model_headers: DataFrame,
-                     template_wires: DataFrame) -> DataFrame:
-    """Verdicts of closed sessions, with ``session_start`` first."""
-    packets = sessions.select("session_start", F.inline("packets"))
+    Intervals sorted by start join the running session while their start is
+    less than ``gap`` after the largest ``last`` seen so far in it.
+    """
+    gap_us = gap // _dt.timedelta(microseconds=1)
+    w = Window.partitionBy(*SESSION_KEY).orderBy("start", "last")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.max(F.unix_micros("last")).over(before)
+    flagged = intervals.withColumn(
+        "_new", F.when(reach.isNull() | (F.unix_micros("start") - reach >= gap_us), 1).otherwise(0))
+    numbered = flagged.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*SESSION_KEY, "_sid").agg(F.min("start").alias("start"),
+                                                       F.max("last").alias("last")).drop("_sid")
+
+
+def inspect_packets(packets: DataFrame, model_headers: DataFrame, template_wires: DataFrame) -> DataFrame:
+    """Verdicts of session-tagged packets, with ``session_start`` first."""
     stages = inspection.inspection_stages(packets, model_headers, template_wires, scope=SCOPE)
     return stages.verdicts
 
 
-class InspectionBatches:
-    """``foreachBatch`` handler writing history, status and messages per batch.
+class SessionInspection:
+    """``foreachBatch`` handler over raw packets; see the module docstring.
 
-    ``load_templates`` returns ``(model_headers, template_wires)`` and is
-    called for every batch. ``status_seed`` is the status table to start from.
+    ``load_templates`` returns ``(model_headers, template_wires)``; ``output``
+    is the folder of landing, state, history, status and messages;
+    ``status_seed`` is the status table to start from.
     """
 
     def __init__(self, load_templates: Callable[[], tuple[DataFrame, DataFrame]], output: str,
-                 status_seed: DataFrame):
+                 status_seed: DataFrame, gap: _dt.timedelta = DEFAULT_GAP,
+                 delay: _dt.timedelta = DEFAULT_DELAY):
         self.load_templates = load_templates
         self.output = output.rstrip("/")
         self.status_seed = status_seed
+        self.gap = gap
+        self.delay = delay
 
-    def current_status(self, spark) -> DataFrame:
-        from bondlens.plans.incremental import latest_version
-        stored = latest_version(spark, f"{self.output}/status")
-        return self.status_seed if stored is None else stored
+    def _path(self, name: str) -> str:
+        return f"{self.output}/{name}"
+
+    def _previous(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
+        """The newest version of a state table written by an earlier batch."""
+        from bondlens.plans.incremental import _exists
+        if not _exists(spark, self._path(name)):
+            return None
+        df = spark.read.parquet(self._path(name)).where(F.col("batch") < batch_id)
+        newest = df.agg(F.max("batch")).first()[0]
+        return None if newest is None else df.where(F.col("batch") == newest).drop("batch")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
+        progress = self._previous(spark, "progress", batch_id)
+        latest = None if progress is None else progress.first()["latest"]
+        watermark = None if latest is None else instant(latest) - self.delay
+        accepted = telemetry.filter_packets(batch)
+        if watermark is not None:
+            accepted = accepted.where(F.col("__time") >= ts_lit(watermark))
+        accepted = accepted.checkpoint()
+        accepted.withColumn("day", utc_date(F.col("__time"))).withColumn("batch", F.lit(batch_id)) \
+            .write.mode("overwrite").partitionBy("day", "batch").option(
+                "partitionOverwriteMode", "dynamic").parquet(self._path("landing"))
+
+        new_latest = accepted.agg(F.max("__time")).first()[0]
+        if new_latest is not None and (latest is None or instant(new_latest) > instant(latest)):
+            latest = new_latest
+        watermark = None if latest is None else instant(latest) - self.delay
+
+        points = accepted.select(*SESSION_KEY, F.col("__time").alias("start"), F.col("__time").alias("last"))
+        open_sessions = self._previous(spark, "sessions", batch_id)
+        intervals = points if open_sessions is None else open_sessions.unionByName(points)
+        sessions = merge_intervals(intervals, self.gap).checkpoint()
+        if watermark is None:
+            closed_cond = F.lit(False)
+        else:
+            closed_cond = (F.unix_micros("last") + self.gap // _dt.timedelta(microseconds=1)
+                           <= F.unix_micros(ts_lit(watermark)))
+        sessions.where(~closed_cond).withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
+            .parquet(f"{self._path('sessions')}/batch={batch_id}")
+        spark.createDataFrame([(batch_id, latest)], "batch long, latest timestamp").drop("batch") \
+            .write.mode("overwrite").parquet(f"{self._path('progress')}/batch={batch_id}")
+
+        closed = sessions.where(closed_cond)
+        if closed.isEmpty():
+            return
+        self._inspect(spark, closed, batch_id)
+
+    def _inspect(self, spark: SparkSession, closed: DataFrame, batch_id: int) -> None:
+        bounds = closed.agg(F.min("start"), F.max("last")).first()
+        landing = spark.read.parquet(self._path("landing")).where(
+            F.col("day").between(F.lit(instant(bounds[0]).date()), F.lit(instant(bounds[1]).date()))
+            & (F.col("batch") <= batch_id))
+        cond = ((landing["SIMID"].eqNullSafe(closed["SIMID"]))
+                & (landing["Sendcount"].eqNullSafe(closed["Sendcount"]))
+                & landing["__time"].between(closed["start"], closed["last"]))
+        packets = landing.join(closed, cond, "inner").select(
+            closed["start"].alias("session_start"), *[landing[c] for c in telemetry_columns()])
         headers, wires = self.load_templates()
-        verdicts = inspect_sessions(batch, headers, wires).checkpoint()
+        verdicts = inspect_packets(packets, headers, wires).checkpoint()
         tag = f"batch_id={batch_id:012d}"
-        verdicts.write.mode("overwrite").parquet(f"{self.output}/verdict_history/{tag}")
+        verdicts.write.mode("overwrite").parquet(f"{self._path('verdict_history')}/{tag}")
         plain = verdicts.drop(*SCOPE)
-        merged = st.upsert_status(self.current_status(spark), plain).checkpoint()
-        merged.write.mode("overwrite").parquet(f"{self.output}/status/version={batch_id:012d}")
+        from bondlens.plans.incremental import latest_version
+        current = latest_version(spark, self._path("status"))
+        current = self.status_seed if current is None else current
+        merged = st.upsert_status(current, plain).checkpoint()
+        merged.write.mode("overwrite").parquet(f"{self._path('status')}/version={batch_id:012d}")
         st.status_messages(merged, plain).select("message").write.mode("overwrite").text(
-            f"{self.output}/status_messages/{tag}")
+            f"{self._path('status_messages')}/{tag}")
         st.verdict_messages(plain).select("message").write.mode("overwrite").text(
-            f"{self.output}/verdict_messages/{tag}")
+            f"{self._path('verdict_messages')}/{tag}")
+
+
+def telemetry_columns() -> list[str]:
+    from bondlens.schemas import BOND_PACKETS
+    return BOND_PACKETS.fieldNames()
 
 
-def start_inspection(sessions: DataFrame, handler: InspectionBatches, checkpoint: str,
+def start_inspection(packets: DataFrame, handler: SessionInspection, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
-    writer = (sessions.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(handler))
+    """Run ``handler`` over a raw packet stream; the checkpoint tracks the files read."""
+    writer = packets.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -14,7 +14,6 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bondlens.schemas import BOND_PACKETS
 from bondlens.streaming.wires import DEFAULT_DELAY
 
 DEFAULT_GAP = _dt.timedelta(minutes=5)
@@ -38,18 +37,3 @@ def stream_pieces(wires: DataFrame, gap: _dt.timedelta = DEFAULT_GAP) -> DataFra
     return g.select("sim_id", "mc_id", "pieces_index", F.col("s.start").alias("session_start"),
                     (F.col("s.end") + F.expr("INTERVAL 1 microsecond")).alias("session_end"),
                     "n_rows", "check_port", "n_lines")
-
-
-def packet_sessions(packets: DataFrame, gap: _dt.timedelta = DEFAULT_GAP,
-                    delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Accepted packets grouped into closed sessions per machine and piece index.
-
-    The key leaves the model out on purpose: a stray packet under another
-    model with the same machine and index lands in the same session, so the
-    inspection can drop the mixed piece as the batch job does.
-    """
-    from bondlens.operators.telemetry import filter_packets
-    accepted = filter_packets(packets).withWatermark("__time", delay)
-    g = accepted.groupBy("SIMID", "Sendcount", _session("__time", gap).alias("s")).agg(
-        F.collect_list(F.struct(*BOND_PACKETS.fieldNames())).alias("packets"))
-    return g.select(F.col("s.start").alias("session_start"), "packets")

@@ -50,3 +50,48 @@ def test_session_gap_is_strict(spark):
     got = sorted((r.session_start, r.n_rows) for r in stream_pieces(wires).collect())
     assert got == [(base, 1), (base + dt.timedelta(seconds=300), 2),
                    (base + dt.timedelta(microseconds=899_999_999), 1)]
+
+
+def _feed_files(spark, sf01, folder, parts):
+    """The packet table cut by event time into ``parts`` files, plus an end-of-feed packet.
+
+    The extra packet (invented, a day after the last real one) only moves the
+    watermark past every real session.
+    """
+    from bondlens.schemas import SLOT_NAMES
+    packets = read_table(spark, sf01, "bond_packets")
+    lo, hi = packets.agg(F.min(F.unix_micros("__time")), F.max(F.unix_micros("__time"))).first()
+    step = (hi - lo) // parts + 1
+    for k in range(parts):
+        part = packets.where((F.unix_micros("__time") >= lo + k * step)
+                             & (F.unix_micros("__time") < lo + (k + 1) * step))
+        part.coalesce(1).write.parquet(f"{folder}/{k}")
+    at = dt.datetime.fromtimestamp(hi / 1e6, dt.timezone.utc) + dt.timedelta(days=1)
+    row = {n: None for n in BOND_PACKETS.fieldNames()}
+    row.update({"SIMID": "end-of-feed", "MachineType": "end-of-feed", "__time": at,
+                "receive_date": at.strftime("%Y-%m-%d"), "device_type": "WB", "ECount": 1,
+                "Sendcount": 0, SLOT_NAMES[0]: "1,0,0,0,0"})
+    spark.createDataFrame([tuple(row.values())], BOND_PACKETS).coalesce(1).write.parquet(f"{folder}/{parts}")
+
+
+def test_sessions_spanning_batches_match_one_batch(spark, sf01, tmp_path):
+    from bondlens.streaming.inspection import SessionInspection, start_inspection
+
+    def run(name, max_files):
+        feed = str(tmp_path / name / "feed")
+        _feed_files(spark, sf01, feed, 4)
+        stream = (spark.readStream.schema(BOND_PACKETS).option("recursiveFileLookup", True)
+                  .option("maxFilesPerTrigger", max_files).parquet(feed))
+        out = str(tmp_path / name / "out")
+        handler = SessionInspection(
+            lambda: (read_table(spark, sf01, "model_headers"), read_table(spark, sf01, "template_wires")),
+            out, read_table(spark, sf01, "machine_status"))
+        start_inspection(stream, handler, str(tmp_path / name / "ck")).awaitTermination()
+        return spark.read.parquet(f"{out}/verdict_history").drop("batch_id")
+
+    many = run("many", 1)
+    one = run("one", 100)
+    cols = one.columns
+    a = sorted(map(tuple, many.select(*cols).collect()), key=str)
+    b = sorted(map(tuple, one.select(*cols).collect()), key=str)
+    assert a == b and len(a) > 0
