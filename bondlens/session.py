@@ -13,12 +13,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with
-# partition coalescing and skew-join splitting.
+# partition coalescing and skew-join splitting. The inspection's per-piece
+# windows reuse the partitioning of the join before them; allowing adaptive
+# execution to split a skewed join partition anyway (and shuffle again for
+# the windows) keeps one hot machine-and-index key from holding up a task.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
 }
 
