@@ -34,13 +34,21 @@ def trim_link_wires(comparable: DataFrame) -> DataFrame:
     numbered 1 or 2 form the head group, the rest the tail group. The group
     with the smaller total length goes (a null total counts as smallest); on a
     tie, or with one group only, every candidate goes. Survivors get their
-    rank as ``line_no``. Rows of other branches pass through unchanged.
+    rank as ``line_no``. Rows of other branches pass through unchanged; the
+    wire number before renumbering is kept as ``_line_no_in`` for ordering.
     """
     piece = _piece_window()
-    up = piece.orderBy(F.col("line_no").asc())
-    down = piece.orderBy(F.col("line_no").desc())
+    full = piece.orderBy(*[F.col(c).asc_nulls_first() for c in WIRE_ORDER])
+    same_number = Window.partitionBy(*PIECE_WINDOW, "line_no")
     linked = F.col("branch") == LINKED
-    cand = (F.rank().over(up) <= 2) | (F.rank().over(down) <= 2)
+    # One sort by the full wire order serves every window here and after:
+    # the rank from the bottom is the smallest row number among equal wire
+    # numbers, the rank from the top the piece's rows less the largest one,
+    # plus one (equal numbers share a rank either way).
+    comparable = comparable.withColumn("_rn", F.row_number().over(full))
+    rank_up = F.min("_rn").over(same_number)
+    rank_down = F.count(F.lit(1)).over(piece) - F.max("_rn").over(same_number) + 1
+    cand = (rank_up <= 2) | (rank_down <= 2)
     marked = comparable.withColumn("_cand", linked & cand).withColumn(
         "_head", F.col("_cand") & F.col("line_no").isin(1, 2)
     ).withColumn("_tail", F.col("_cand") & ~F.col("line_no").isin(1, 2))
@@ -63,11 +71,16 @@ def trim_link_wires(comparable: DataFrame) -> DataFrame:
         | (F.col("_tail") & tail_smaller)
         | (~head_smaller & ~tail_smaller)
     )
-    kept = marked.where(~removed)
-    renumbered = F.when(linked, F.rank().over(piece.orderBy(F.col("line_no").asc()))).otherwise(
+    kept = marked.where(~removed).withColumn("_line_no_in", F.col("line_no"))
+    renumbered = F.when(linked, F.rank().over(piece.orderBy(F.col("_line_no_in").asc()))).otherwise(
         F.col("line_no"))
     return kept.withColumn("line_no", renumbered.cast("int")).drop(
-        "_cand", "_head", "_tail", "_ht", "_tt", "_hh", "_th")
+        "_rn", "_cand", "_head", "_tail", "_ht", "_tt", "_hh", "_th")
+
+
+# Wire order by the number before renumbering; the same order as WIRE_ORDER
+# on trimmed rows, and already the order the partitions are sorted in.
+INPUT_WIRE_ORDER = ["_line_no_in", "dt", "pad_x", "pad_y", "lead_x", "lead_y"]
 
 
 def neighbour_distances(comparable: DataFrame, order: list[str] | None = None) -> DataFrame:

@@ -76,7 +76,7 @@ def inspection_stages(accepted: DataFrame, model_headers: DataFrame, template_wi
         routed = routed.checkpoint()
     kept = routed.where(F.col("n_models") <= 1)
     comparable = geometry.trim_link_wires(pieces.comparable_wires(accepted, routed, scope))
-    spaced = geometry.neighbour_distances(comparable)
+    spaced = geometry.neighbour_distances(comparable, order=geometry.INPUT_WIRE_ORDER)
     scored = geometry.score_wires(spaced, tpl, checked=True)
     all_verdicts = verdicts.union_verdicts(
         verdicts.no_template_verdicts(kept, scope),
