@@ -28,7 +28,7 @@ FROM ({FILTER_BOM_SQL})"""
 BOM_EXTRACT_AS_TEXT_SQL = f"""
 SELECT ID, UPN, STEPS, REPLACE_CPN, SOURCE, NAME, SPEC, UNIT, CAST(QTY AS VARCHAR) AS QTY,
        CAST(WASTE AS VARCHAR) AS WASTE, POSITION, BOM_STATUS, CAST(TOPLIMIT AS VARCHAR) AS TOPLIMIT, ID1,
-       strftime(MDATE, '%Y-%m-%d %H:%M:%S') ||
+       strftime(timezone('UTC', MDATE), '%Y-%m-%d %H:%M:%S') ||
          CASE WHEN epoch_us(MDATE) % 1000000 = 0 THEN ''
               ELSE '.' || rtrim(lpad(CAST(epoch_us(MDATE) % 1000000 AS VARCHAR), 6, '0'), '0') END
          AS MDATE,

@@ -29,7 +29,7 @@ def _sliced(chain: str) -> str:
 LOOKBACK_SLICE_SQL = _sliced(WIRES_CTE) + "\nSELECT * FROM kept_packets"
 
 HIGH_WATER_MARK_SQL = "WITH" + _START + WIRES_CTE + """
-SELECT coalesce(date_trunc('second', max(__time)), (SELECT raw_mark FROM run_marks)) AS mark
+SELECT coalesce(timezone('UTC', date_trunc('second', timezone('UTC', max(__time)))), (SELECT raw_mark FROM run_marks)) AS mark
 FROM kept_packets"""
 
 NEW_WIRE_ARCHIVE_SQL = _sliced(WIRES_CTE) + """
@@ -44,7 +44,7 @@ WHERE (SELECT result_mark FROM run_marks) IS NULL OR dt > (SELECT result_mark FR
 
 INSPECT_INCREMENTAL_RUN_SQL = NEW_VERDICTS_SQL
 
-_DT_TEXT = ("strftime(dt, '%Y-%m-%d %H:%M:%S') || CASE WHEN epoch_us(dt) % 1000000 = 0 THEN '' "
+_DT_TEXT = ("strftime(timezone('UTC', dt), '%Y-%m-%d %H:%M:%S') || CASE WHEN epoch_us(dt) % 1000000 = 0 THEN '' "
             "ELSE '.' || rtrim(lpad(CAST(epoch_us(dt) % 1000000 AS VARCHAR), 6, '0'), '0') END")
 
 PUBLISH_VERDICT_MESSAGES_SQL = NEW_VERDICTS_SQL.replace(

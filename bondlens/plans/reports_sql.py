@@ -3,7 +3,7 @@
 from bondlens.plans.inspection_sql import KEPT_PACKETS_CTE, SCORED_CTE, VERDICTS_CTE, WIRES_CTE
 
 DAILY_VERDICT_COUNTS_SQL = "WITH" + VERDICTS_CTE + """
-SELECT CAST(dt AS DATE) AS day, split_part(mc_id, '#', 1) AS sub_mc_id, code, count(*) AS verdicts
+SELECT CAST(timezone('UTC', dt) AS DATE) AS day, split_part(mc_id, '#', 1) AS sub_mc_id, code, count(*) AS verdicts
 FROM verdicts GROUP BY ALL"""
 
 MACHINE_DEFECT_RATES_SQL = "WITH" + VERDICTS_CTE + """
@@ -34,12 +34,12 @@ SELECT sub_mc_id, line_no, count(*) AS scored, count(*) FILTER (WHERE code = 1)
 FROM scored GROUP BY ALL"""
 
 LATE_PACKET_REPORT_SQL = "WITH" + KEPT_PACKETS_CTE + """
-SELECT SIMID, CAST(__time AS DATE) AS event_day, count(*) AS packets,
-       count(*) FILTER (WHERE TRY_STRPTIME(receive_date, '%Y-%m-%d')::DATE > CAST(__time AS DATE)) AS late
+SELECT SIMID, CAST(timezone('UTC', __time) AS DATE) AS event_day, count(*) AS packets,
+       count(*) FILTER (WHERE TRY_STRPTIME(receive_date, '%Y-%m-%d')::DATE > CAST(timezone('UTC', __time) AS DATE)) AS late
 FROM kept_packets GROUP BY ALL"""
 
 PACKET_VALIDATION_REPORT_SQL = """
-SELECT CAST(__time AS DATE) AS day, SIMID,
+SELECT CAST(timezone('UTC', __time) AS DATE) AS day, SIMID,
   CASE WHEN device_type IS NULL OR device_type <> 'WB' THEN 'not_wb'
        WHEN receive_date IS NULL THEN 'no_receive_date'
        WHEN MachineType IS NULL THEN 'no_model'
@@ -57,7 +57,7 @@ SELECT sub_mc_id, line_no, count(lead_offset) AS n, median(lead_offset) AS lead_
 FROM q WHERE vc = 0 GROUP BY ALL"""
 
 LINE_QUALITY_SUMMARY_SQL = "WITH" + VERDICTS_CTE + """
-SELECT d.workshop, d.line_name, CAST(v.dt AS DATE) AS day,
+SELECT d.workshop, d.line_name, CAST(timezone('UTC', v.dt) AS DATE) AS day,
        count(*) FILTER (WHERE code = 0) AS qualified, count(*) FILTER (WHERE code = 1) AS failed,
        count(*) FILTER (WHERE code = 2) AS missing, count(*) FILTER (WHERE code = 3) AS no_program,
        count(*) FILTER (WHERE code = 4) AS extra
@@ -80,7 +80,7 @@ SELECT sim_id, first_draw_time AS at, prev AS from_model, sub_mc_id AS to_model
 FROM seq WHERE prev IS NOT NULL AND prev <> sub_mc_id"""
 
 MACHINE_HOURLY_THROUGHPUT_SQL = _PIECES + """
-SELECT sim_id, date_trunc('hour', first_draw_time) AS hour, count(*) AS pieces,
+SELECT sim_id, timezone('UTC', date_trunc('hour', timezone('UTC', first_draw_time))) AS hour, count(*) AS pieces,
        count(DISTINCT sub_mc_id) AS models
 FROM pieces GROUP BY ALL"""
 
@@ -94,13 +94,13 @@ esc AS (
   SELECT *, '<tr>' ||
     '<td>' || coalesce(replace(replace(replace(replace(replace(sim_id, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#39;'), '') || '</td>' ||
     '<td>' || coalesce(replace(replace(replace(replace(replace(mc_id, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#39;'), '') || '</td>' ||
-    '<td>' || strftime(dt, '%Y-%m-%d %H:%M:%S') || '</td>' ||
+    '<td>' || strftime(timezone('UTC', dt), '%Y-%m-%d %H:%M:%S') || '</td>' ||
     '<td>' || CAST(code AS VARCHAR) || '</td>' ||
     '<td>' || coalesce(replace(replace(replace(replace(replace(description, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#39;'), '') || '</td>' ||
     '</tr>' AS h
   FROM failed
 )
-SELECT CAST(dt AS DATE) AS day, count(*) AS failures,
+SELECT CAST(timezone('UTC', dt) AS DATE) AS day, count(*) AS failures,
        '<table><tr><th>sim_id</th><th>mc_id</th><th>dt</th><th>code</th><th>description</th></tr>'
        || string_agg(h, '' ORDER BY sim_id NULLS FIRST, mc_id NULLS FIRST, dt, code,
                      description NULLS FIRST) || '</table>' AS html
@@ -127,14 +127,14 @@ FROM models m LEFT JOIN n ON m.sub_mc_id = n.mc_id"""
 
 DUPLICATE_PACKET_REPORT_SQL = """
 WITH exact AS (
-  SELECT SIMID, CAST(__time AS DATE) AS day, count(*) AS n
+  SELECT SIMID, CAST(timezone('UTC', __time) AS DATE) AS day, count(*) AS n
   FROM bond_packets
   GROUP BY SIMID, MachineType, __time, receive_date, device_type, ECount, Sendcount,
            B1, B2, B3, B4, B5, B6, B7, B8, B9, B10
 ),
 per_day AS (SELECT SIMID, day, sum(n) AS packets, sum(n - 1) AS exact_copies FROM exact GROUP BY ALL),
 resent AS (
-  SELECT SIMID, min(CAST(__time AS DATE)) AS day, count(DISTINCT __time) - 1 AS r
+  SELECT SIMID, min(CAST(timezone('UTC', __time) AS DATE)) AS day, count(DISTINCT __time) - 1 AS r
   FROM bond_packets GROUP BY SIMID, MachineType, Sendcount, B1, B2, B3, B4, B5, B6, B7, B8, B9, B10
 ),
 resent_day AS (SELECT SIMID, day, sum(r) AS resent FROM resent GROUP BY ALL)
