@@ -14,8 +14,6 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bondlens.streaming.wires import DEFAULT_DELAY
-
 DEFAULT_GAP = _dt.timedelta(minutes=5)
 
 
