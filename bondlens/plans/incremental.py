@@ -75,13 +75,28 @@ def _recent(spark: SparkSession, path: str, mark) -> DataFrame | None:
     return df.drop("day")
 
 
-def latest_version(spark: SparkSession, base: str) -> DataFrame | None:
-    """The newest version folder of a versioned table, or None."""
-    if not _exists(spark, base):
+def _child_values(spark: SparkSession, base: str, column: str) -> list[str]:
+    """Values of a partition column from the folder names under ``base``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(base)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{column}="
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    return [n[len(prefix):] for n in names if n.startswith(prefix)]
+
+
+def latest_version(spark: SparkSession, base: str, column: str = "version") -> DataFrame | None:
+    """The newest version folder of a versioned table, or None.
+
+    Only the folder names are listed and only the newest folder is read, so
+    the cost does not grow with the number of stored versions.
+    """
+    versions = _child_values(spark, base, column)
+    if not versions:
         return None
-    df = spark.read.parquet(base)
-    newest = df.agg(F.max("version")).first()[0]
-    return None if newest is None else df.where(F.col("version") == newest).drop("version")
+    return spark.read.parquet(f"{base.rstrip('/')}/{column}={max(versions)}")
 
 
 def _version_name(now) -> str:

@@ -88,12 +88,11 @@ class SessionInspection:
 
     def _previous(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
         """The newest version of a state table written by an earlier batch."""
-        from bondlens.plans.incremental import _exists
-        if not _exists(spark, self._path(name)):
+        from bondlens.plans.incremental import _child_values
+        earlier = [int(b) for b in _child_values(spark, self._path(name), "batch") if int(b) < batch_id]
+        if not earlier:
             return None
-        df = spark.read.parquet(self._path(name)).where(F.col("batch") < batch_id)
-        newest = df.agg(F.max("batch")).first()[0]
-        return None if newest is None else df.where(F.col("batch") == newest).drop("batch")
+        return spark.read.parquet(f"{self._path(name)}/batch={max(earlier)}").drop("batch")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
