@@ -142,3 +142,19 @@ def packets_to_wires(packets: DataFrame, accepted: bool = False) -> DataFrame:
     """filter_packets, unpivot_slots and parse_wires in one narrow step."""
     kept = packets if accepted else filter_packets(packets)
     return parse_wires(unpivot_slots(spread_input(kept), split_fields=True))
+
+
+# Output order of wire rows: machine, model, time, then wire number.
+WIRE_OUTPUT_ORDER = ["sim_id", "mc_id", "dt", "line_no"]
+
+
+def order_wires(wires: DataFrame, within_partitions: bool = False,
+                with_piece_index: bool = False) -> DataFrame:
+    """Order wire rows for output, across the table or only inside each partition.
+
+    A global order needs a range shuffle; ordering within partitions is enough
+    when each output file only has to be sorted. Apply it last, just before
+    writing: no step of the inspection depends on row order.
+    """
+    cols = WIRE_OUTPUT_ORDER[:3] + (["pieces_index"] if with_piece_index else []) + ["line_no"]
+    return wires.sortWithinPartitions(*cols) if within_partitions else wires.orderBy(*cols)

@@ -57,3 +57,13 @@ def test_inspection_reads_packets_once_after_materialising_routes(spark, sf001):
     assert len(re.findall(r"FileScan parquet \S*\[SIMID", plan)) == 1
     shuffles = re.findall(r"Exchange (hashpartitioning|rangepartitioning|RoundRobin|SinglePartition)", plan)
     assert len(shuffles) <= 8
+
+
+def test_order_wires_sorts_globally_or_per_partition(spark, sf001):
+    from bondlens.operators.telemetry import order_wires
+    wires = inspection.parse_wires_query(spark, sf001)
+    ordered = [tuple(r) for r in order_wires(wires).select("sim_id", "mc_id", "dt", "line_no").collect()]
+    assert ordered == sorted(ordered, key=lambda r: tuple((x is not None, x) for x in r))
+    local = order_wires(wires.repartition(4), within_partitions=True)
+    assert "Exchange rangepartitioning" not in _plan(local)
+    assert "Exchange rangepartitioning" in _plan(order_wires(wires))
