@@ -15,11 +15,17 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(path)
 
 
-def upsert_rows(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+def upsert_rows(target: DataFrame, updates: DataFrame, keys: list[str],
+                as_strings: bool = False) -> DataFrame:
     """Target rows whose key has no update, plus all updates (insert or replace).
 
-    Keys compare null-safely, so a null key replaces a null key.
+    Keys compare null-safely, so a null key replaces a null key. With
+    ``as_strings`` both sides are converted to text first, for targets that
+    store every value as text.
     """
+    if as_strings:
+        from bondlens.operators.convert import as_text
+        target, updates = as_text(target), as_text(updates)
     cond = None
     renamed = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
     for k in keys:

@@ -107,3 +107,25 @@ def test_backfill_plan_matches_sequential_runs(spark, sf01, tmp_path):
     marks_a = spark.read.parquet(str(tmp_path / "a" / "marks")).orderBy("job_name").collect()
     marks_b = P.latest_version(spark, str(tmp_path / "b" / "marks")).orderBy("job_name").collect()
     assert [tuple(r)[:2] for r in marks_a] == [tuple(r)[:2] for r in marks_b]
+
+
+def test_status_merge_is_idempotent_and_keeps_other_programs(spark, sf01):
+    from bondlens.operators.status import upsert_status
+    verdicts = inspection.inspect_pieces_query(spark, sf01)
+    status = read_table(spark, sf01, "machine_status")
+    once = upsert_status(status, verdicts)
+    twice = upsert_status(once, verdicts)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+    other = upsert_status(status, verdicts, program="WB_AD")
+    assert other.where("program_name = 'wb_comparison'").count() == \
+        status.where("program_name = 'wb_comparison'").select("sim_id").distinct().count()
+
+
+def test_upsert_rows_replaces_by_key_and_can_bind_text(spark):
+    from bondlens.sinks.tables import upsert_rows
+    target = spark.createDataFrame([(1, "a", 1.5), (2, "b", 2.5), (None, "n", 0.0)], "k int, v string, x double")
+    updates = spark.createDataFrame([(2, "B", 9.0), (3, "c", 3.0), (None, "N", 1.0)], "k int, v string, x double")
+    merged = sorted(map(tuple, upsert_rows(target, updates, ["k"]).collect()), key=str)
+    assert merged == sorted([(1, "a", 1.5), (2, "B", 9.0), (3, "c", 3.0), (None, "N", 1.0)], key=str)
+    text = upsert_rows(target, updates, ["k"], as_strings=True)
+    assert dict(text.dtypes) == {"k": "string", "v": "string", "x": "string"}
