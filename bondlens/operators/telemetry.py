@@ -80,13 +80,16 @@ def unpivot_slots(packets: DataFrame, split_fields: bool = False,
         F.col("Sendcount").alias("pieces_index"),
     ]
 
-    def slot(name: str) -> Column:
-        parts = [F.lit(name).alias("slot"), F.col(name).alias("payload")]
+    # One SQL expression for the whole generator: same functions, built with
+    # one call instead of one per slot and field.
+    def slot(name: str) -> str:
+        parts = [f"'{name}' AS slot", f"`{name}` AS payload"]
         if split_fields:
-            parts.append(F.split(F.col(name), ",").alias("_f"))
-        return F.struct(*parts)
+            parts.append(f"split(`{name}`, ',') AS _f")
+        return "struct(" + ", ".join(parts) + ")"
 
-    return packets.select(*ids, *carry, F.inline(F.array(*[slot(s) for s in SLOT_NAMES])))
+    generator = F.expr("inline(array(" + ", ".join(slot(s) for s in SLOT_NAMES) + "))")
+    return packets.select(*ids, *carry, generator)
 
 
 def parse_wires(slots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
