@@ -12,6 +12,7 @@ DEFAULT_NOW = "2026-03-16 00:00:00"
 
 
 def snapshot_equipment_query(spark: SparkSession, base_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """The devices table stamped with the load time."""
     return equipment.stamp_load_time(read_table(spark, base_dir, "devices"), now)
 
 
@@ -25,6 +26,7 @@ def snapshot_tables(tables: dict[str, DataFrame], targets: dict[str, str], now)
 
 
 def normalise_timestamps_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Install dates parsed from twelve layouts, with rejected text flagged."""
     return equipment.normalise_timestamps(read_table(spark, base_dir, "devices"))
 
 

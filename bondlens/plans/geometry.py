@@ -25,17 +25,20 @@ def _comparable(spark: SparkSession, base_dir: str):
 
 
 def normalise_origin_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Comparable wires shifted so each piece's lowest-left pad is the origin."""
     _, comparable = _comparable(spark, base_dir)
     return geometry.normalise_origin(comparable).select(*PROFILE)
 
 
 def order_by_diagonal_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalised wires with their side of the diagonal and rank along it."""
     _, comparable = _comparable(spark, base_dir)
     ordered = geometry.order_by_diagonal(geometry.normalise_origin(comparable))
     return ordered.select(*PROFILE, "slope", "side", "side_rank")
 
 
 def diagonal_distances_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Neighbour distances along the geometric wire order."""
     _, comparable = _comparable(spark, base_dir)
     ordered = geometry.order_by_diagonal(geometry.normalise_origin(comparable))
     return geometry.diagonal_distances(ordered).select(
@@ -43,6 +46,7 @@ def diagonal_distances_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_absolute_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalised wires scored by distance from the template's points."""
     st, comparable = _comparable(spark, base_dir)
     scored = geometry.score_absolute(geometry.normalise_origin(comparable), st.templates, checked=True)
     return scored.select(*PROFILE, "lead_threshold", "pad_threshold", "lead_offset", "pad_offset", "code")
@@ -92,6 +96,7 @@ def inspect_by_geometry(comparable: DataFrame, tpl: DataFrame, checked: bool = F
 
 
 def inspect_by_geometry_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verdicts with wires matched to the template by geometric position."""
     st = inspection.stages_for(spark, base_dir)
     small = templates.bounded_broadcast(st.templates)
     return inspect_by_geometry(st.comparable, small)

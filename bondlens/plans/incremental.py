@@ -316,6 +316,7 @@ def inspection_verdict_schema():
 
 def inspect_backfill_query(spark: SparkSession, base_dir: str, first=BACKFILL_FIRST,
                            last=BACKFILL_LAST, step: _dt.timedelta = BACKFILL_STEP) -> DataFrame:
+    """Scheduled runs replayed over a past period; every appended verdict with its run time."""
     inputs, _, status = _inputs(spark, base_dir)
     root = work_path(spark, "backfill")
     return backfill(spark, inputs.packets, inputs.model_headers, inputs.template_wires, status,
@@ -328,11 +329,13 @@ def _default_marks(spark: SparkSession, base_dir: str):
 
 
 def lookback_slice_query(spark: SparkSession, base_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Accepted packets the next scheduled run reads."""
     raw, _ = _default_marks(spark, base_dir)
     return inc.lookback_slice(read_table(spark, base_dir, "bond_packets"), now, raw)
 
 
 def high_water_mark_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest packet time cut to seconds, or the stored mark."""
     raw, _ = _default_marks(spark, base_dir)
     accepted = telemetry.filter_packets(read_table(spark, base_dir, "bond_packets"))
     return inc.high_water_mark(accepted, fallback=raw)
@@ -346,6 +349,7 @@ def _slice_stages(spark: SparkSession, base_dir: str, now=DEFAULT_NOW):
 
 
 def new_wire_archive_query(spark: SparkSession, base_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Wires of the run newer than the raw mark, with the load time."""
     raw, _ = _default_marks(spark, base_dir)
     sliced = inc.lookback_slice(read_table(spark, base_dir, "bond_packets"), now, raw)
     wires = telemetry.parse_wires(telemetry.unpivot_slots(sliced, split_fields=True))
@@ -353,22 +357,26 @@ def new_wire_archive_query(spark: SparkSession, base_dir: str, now=DEFAULT_NOW)
 
 
 def new_verdicts_query(spark: SparkSession, base_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Verdicts of the run newer than the result mark."""
     stages, _, result = _slice_stages(spark, base_dir, now)
     return inc.new_verdicts(stages.verdicts, result)
 
 
 def status_upsert_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The status table merged with all verdicts."""
     verdicts = inspection.inspect_pieces_query(spark, base_dir)
     return st.upsert_status(read_table(spark, base_dir, "machine_status"), verdicts)
 
 
 def publish_status_messages_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key-value messages for status rows that received a verdict."""
     verdicts = inspection.inspect_pieces_query(spark, base_dir)
     merged = st.upsert_status(read_table(spark, base_dir, "machine_status"), verdicts)
     return st.status_messages(merged, verdicts)
 
 
 def publish_verdict_messages_query(spark: SparkSession, base_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """One JSON message per new verdict of the run."""
     return st.verdict_messages(new_verdicts_query(spark, base_dir, now))
 
 

@@ -117,51 +117,63 @@ SCORED_COLUMNS = geometry.PROFILE_COLUMNS + [
 
 
 def filter_packets_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bonder packets that carry wire data; other devices, incomplete packets and status messages dropped."""
     return telemetry.filter_packets(read_table(spark, base_dir, "bond_packets"))
 
 
 def unpivot_slots_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten slot rows per kept packet with machine, trimmed model, time, declared count and piece index."""
     return telemetry.unpivot_slots(filter_packets_query(spark, base_dir))
 
 
 def parse_wires_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One typed wire row per parsable slot, with base model and wire length."""
     return telemetry.parse_wires(unpivot_slots_query(spark, base_dir))
 
 
 def active_templates_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Template wires of models whose header is active, under the names the inspection uses."""
     inputs = load_inputs(spark, base_dir)
     return templates.active_templates(inputs.template_wires, inputs.model_headers)
 
 
 def template_wire_counts_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wires each active model's template requires."""
     return templates.template_wire_counts(active_templates_query(spark, base_dir))
 
 
 def disabled_models_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model names whose template header is disabled."""
     return templates.disabled_models(read_table(spark, base_dir, "model_headers"))
 
 
 def piece_profile_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every wire with its piece's start time and received row count."""
     return pieces.piece_profile(parse_wires_query(spark, base_dir))
 
 
 def models_per_piece_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact number of base models seen per machine and piece index."""
     return pieces.models_per_piece(parse_wires_query(spark, base_dir))
 
 
 def drop_mixed_pieces_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiled wires without machine-and-index pairs seen under several base models."""
     return pieces.drop_mixed_pieces(parse_wires_query(spark, base_dir))
 
 
 def route_pieces_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inspection branch of every kept piece and declared count."""
     return pieces.route_pieces(stages_for(spark, base_dir).routed)
 
 
 def unrouted_pieces_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pieces that get no verdict, by reason, with their row counts."""
     return pieces.unrouted_pieces(stages_for(spark, base_dir).routed)
 
 
 def trim_link_wires_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wires of linked pieces after removing the two link wires and renumbering."""
     inputs = load_inputs(spark, base_dir)
     accepted = telemetry.filter_packets(inputs.packets)
     st = inspection_stages(accepted, inputs.model_headers, inputs.template_wires)
@@ -170,47 +182,57 @@ def trim_link_wires_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def neighbour_distances_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lead and pad distance of every comparable wire from the previous one."""
     return geometry.comparable_columns(stages_for(spark, base_dir).spaced, ["lead_len", "pad_len"])
 
 
 def score_wires_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Comparable wires scored against the template spacing, two-sided."""
     return stages_for(spark, base_dir).scored.select(*SCORED_COLUMNS)
 
 
 def score_one_sided_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Comparable wires scored against the template spacing; only too-long spacing fails."""
     st = stages_for(spark, base_dir)
     return geometry.score_wires(st.spaced, st.templates, two_sided=False, checked=True).select(
         *SCORED_COLUMNS)
 
 
 def no_template_verdicts_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code 3 verdicts per machine and model without an active template."""
     return verdicts.no_template_verdicts(stages_for(spark, base_dir).routed.where("n_models <= 1"))
 
 
 def missing_wire_verdicts_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code 2 verdicts for pieces declaring too few wires (or exactly one extra)."""
     return verdicts.missing_wire_verdicts(stages_for(spark, base_dir).routed.where("n_models <= 1"))
 
 
 def extra_wire_verdicts_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code 4 verdicts for pieces declaring one extra or more than two extra wires."""
     return verdicts.extra_wire_verdicts(stages_for(spark, base_dir).routed.where("n_models <= 1"))
 
 
 def geometry_verdicts_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pass or fail of complete pieces on wire geometry, listing misplaced wires."""
     return verdicts.geometry_verdicts(stages_for(spark, base_dir).scored)
 
 
 def inspect_pieces_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All verdicts of the inspection over the whole packet table."""
     inputs = load_inputs(spark, base_dir)
     return inspect_pieces(inputs.packets, inputs.model_headers, inputs.template_wires)
 
 
 def split_disabled_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All verdicts, marked when their full model name is listed as disabled."""
     inputs = load_inputs(spark, base_dir)
     out = inspect_pieces(inputs.packets, inputs.model_headers, inputs.template_wires)
     return verdicts.split_disabled(out, templates.disabled_models(inputs.model_headers))
 
 
 def override_disabled_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All verdicts, with listed disabled models reported as invalidated."""
     inputs = load_inputs(spark, base_dir)
     return inspect_pieces(inputs.packets, inputs.model_headers, inputs.template_wires, override=True)
 
@@ -231,6 +253,7 @@ def replay_slice(packets: DataFrame, start, end, model_prefix: str) -> DataFrame
 
 def replay_inspection_slice_query(spark: SparkSession, base_dir: str, start=REPLAY_START,
                                   end=REPLAY_END, model_prefix: str = REPLAY_MODEL_PREFIX) -> DataFrame:
+    """The inspection re-run over a closed time range and one model family."""
     inputs = load_inputs(spark, base_dir)
     sliced = replay_slice(inputs.packets, start, end, model_prefix)
     return inspect_pieces(sliced, inputs.model_headers, inputs.template_wires)

@@ -18,52 +18,64 @@ def _scored(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_verdict_counts_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verdicts per UTC day, base model and code."""
     return reports.daily_verdict_counts(_verdicts(spark, base_dir))
 
 
 def machine_defect_rates_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per machine: geometry judgements, failures and their share, other outcomes."""
     return reports.machine_defect_rates(_verdicts(spark, base_dir))
 
 
 def top_failing_machines_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per base model, the machines with the most geometry failures, ties kept."""
     return reports.top_failing_machines(_verdicts(spark, base_dir))
 
 
 def wire_failure_hotspots_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model and wire position: scored rows, failures and mean deviations."""
     return reports.wire_failure_hotspots(_scored(spark, base_dir))
 
 
 def offset_quantiles_approx_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of absolute deviations per model and wire."""
     return reports.offset_quantiles_approx(_scored(spark, base_dir))
 
 
 def models_per_piece_approx_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch estimate of base models per machine and piece index."""
     return reports.models_per_piece_approx(inspection.parse_wires_query(spark, base_dir))
 
 
 def distinct_pieces_per_model_day_approx_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch estimate of distinct pieces per base model and UTC day."""
     return reports.distinct_pieces_per_model_day_approx(inspection.parse_wires_query(spark, base_dir))
 
 
 def template_spacing_drift_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact median offsets of qualified pieces per model and wire position."""
     return reports.template_spacing_drift(_scored(spark, base_dir))
 
 
 def line_quality_summary_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily outcome counts per workshop and production line."""
     return reports.line_quality_summary(_verdicts(spark, base_dir), read_table(spark, base_dir, "devices"))
 
 
 def model_changeovers_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each machine switched base model between consecutive pieces."""
     pieces = reports.distinct_pieces(inspection.parse_wires_query(spark, base_dir))
     return reports.model_changeovers(pieces)
 
 
 def machine_hourly_throughput_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pieces started and models run per machine and UTC hour."""
     pieces = reports.distinct_pieces(inspection.parse_wires_query(spark, base_dir))
     return reports.machine_hourly_throughput(pieces)
 
 
 def packet_validation_report_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted and rejected packets per day, machine and first broken rule."""
     return reports.packet_validation_report(read_table(spark, base_dir, "bond_packets"))
 
 
@@ -75,10 +87,12 @@ def validate_packets(packets: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 def late_packet_report_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per machine and event day, packets and those received on a later day."""
     return reports.late_packet_report(telemetry.filter_packets(read_table(spark, base_dir, "bond_packets")))
 
 
 def exception_report_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily HTML table of failed verdicts."""
     return reports.exception_report(_verdicts(spark, base_dir))
 
 

@@ -24,19 +24,23 @@ def _payload_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weekly_payload_rows_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed rows of every weekly statistics response."""
     return _payload_rows(spark, base_dir)
 
 
 def weekly_slice_query(spark: SparkSession, base_dir: str, today: _dt.date = DEFAULT_TODAY) -> DataFrame:
+    """Last week's statistics, on the first day of a new week only."""
     return weekly.weekly_slice(_payload_rows(spark, base_dir), today)
 
 
 def append_if_absent_query(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """The week's statistics to append, when the target holds none of that week."""
     target = read_table(spark, base_dir, "fixture_stats")
     return weekly.append_if_absent(target, _payload_rows(spark, base_dir), period)
 
 
 def weekly_stats_latest_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest reported statistics per week and department."""
     return weekly.weekly_stats_latest(_payload_rows(spark, base_dir))
 
 
@@ -49,6 +53,7 @@ def weekly_rows_to_load(payloads: DataFrame, target: DataFrame, today: _dt.date)
 
 def load_weekly_fixture_stats_query(spark: SparkSession, base_dir: str,
                                     today: _dt.date = DEFAULT_TODAY) -> DataFrame:
+    """Rows the weekly load appends from the latest response."""
     payloads = read_table(spark, base_dir, "stat_payloads")
     target = read_table(spark, base_dir, "fixture_stats")
     return weekly_rows_to_load(payloads, target, today)
