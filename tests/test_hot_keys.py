@@ -37,3 +37,13 @@ def test_piece_statistics_combine_map_side(spark, sf01):
     stats = port_stats(inspection.parse_wires_query(spark, sf01))
     plan = stats._jdf.queryExecution().executedPlan().toString()
     assert "partial_min(dt" in plan and "partial_count(1)" in plan
+
+
+def test_verdicts_ignore_row_order_and_partitioning(spark, odd):
+    inputs = inspection.load_inputs(spark, odd)
+    base = inspection.inspect_pieces(inputs.packets, inputs.model_headers, inputs.template_wires)
+    shuffled = inputs.packets.repartition(13).orderBy(F.rand(7))
+    again = inspection.inspect_pieces(shuffled, inputs.model_headers, inputs.template_wires)
+    a = sorted(map(tuple, base.collect()), key=str)
+    b = sorted(map(tuple, again.collect()), key=str)
+    assert a == b and a
