@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondlens.llm import archive, contamination, exact_copies, near_copies, packing, toxicity
+from bondlens.llm import (archive, contamination, credentials, exact_copies, near_copies, packing,
+                          personal_data, toxicity)
 from bondlens.llm.tables import read_text_table
 from bondlens.session import work_path
 
@@ -74,3 +75,28 @@ def contamination_query(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, its group of near copies and how many others it links to."""
     return near_copies.mark_near_copies(read_text_table(spark, base_dir, "documents"))
+
+
+def span_columns(found: DataFrame, base: list[str]) -> DataFrame:
+    """Counts of the ``base`` kinds, a digest of their spans, and all spans as ``kind:start:end``."""
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    own = F.filter("spans", lambda s: s["kind"].isin(base))
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in base]
+    return found.select("doc_id", *counts, F.sha2(written(own), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))
+
+
+def secrets_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds passwords, access keys and other secrets."""
+    found = credentials.find_secrets(read_text_table(spark, base_dir, "documents"))
+    return span_columns(found, ["assign", "access", "hex"])
+
+
+def personal_data_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds addresses, card and phone numbers, and words that reveal them."""
+    found = personal_data.find_personal_data(read_text_table(spark, base_dir, "documents"))
+    return span_columns(found, ["email", "ip", "card", "phone"])
