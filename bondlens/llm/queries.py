@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondlens.llm import (archive, contamination, credentials, exact_copies, near_copies, packing,
-                          personal_data, toxicity)
+from bondlens.llm import (archive, contamination, credentials, exact_copies, main_text, near_copies,
+                          packing, personal_data, repeated_passages, toxicity)
 from bondlens.llm.tables import read_text_table
 from bondlens.session import work_path
 
@@ -100,3 +100,16 @@ def personal_data_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every document holds addresses, card and phone numbers, and words that reveal them."""
     found = personal_data.find_personal_data(read_text_table(spark, base_dir, "documents"))
     return span_columns(found, ["email", "ip", "card", "phone"])
+
+
+def main_text_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article of every web page."""
+    texts = main_text.extract_main_text(read_text_table(spark, base_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document stand in passages that occur elsewhere, and what is left."""
+    kept = repeated_passages.remove_repeated_passages(
+        read_text_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
