@@ -83,10 +83,11 @@ def span_columns(found: DataFrame, base: list[str]) -> DataFrame:
     def written(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    own = F.filter("spans", lambda s: s["kind"].isin(base))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in base]
-    return found.select("doc_id", *counts, F.sha2(written(own), 256).alias("base_sha256"),
+    def of(kinds):
+        return F.filter("spans", lambda s: s["kind"].isin(kinds))
+
+    counts = [F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts, F.sha2(written(of(base)), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))
 
 
