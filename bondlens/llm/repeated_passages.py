@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -33,6 +34,14 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
+@lru_cache
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number modulo 2**64, and of its inverse."""
+    base = 0x9E3779B97F4A7C15
+    return tuple(np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(count - 1, n, np.uint64)]), dtype=np.uint64)
+                 for n in (base, pow(base, -1, 1 << 64)))
+
+
 def stretches(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes, and for each stretch of windows filed under one string its hash, first word and end."""
     own = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
@@ -40,11 +49,18 @@ def stretches(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray,
         none = np.empty(0, np.int64)
         return own, none, none, none
     size = max(1, window // 2)
-    strings = np.zeros(len(own) - size + 1, np.uint64)
-    for n in range(size):
-        strings = mixed(strings + own[n:n + len(strings)] + np.uint64(n + 1))
-    choice = np.lib.stride_tricks.sliding_window_view(strings, window - size + 1).argmin(1)
-    choice += np.arange(len(choice))
+    with np.errstate(over="ignore"):
+        # A string's hash is a difference of running sums, moved back to the start of the text.
+        up, down = powers(1 << len(own).bit_length())
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(own * up[:len(own)], dtype=np.uint64)])
+        strings = mixed((sums[size:] - sums[:-size]) * down[:len(own) - size + 1])
+    # The smallest hash of each window and its place, found in steps of doubled width.
+    best = (strings >> np.uint64(32) << np.uint64(32)) + np.arange(len(strings), dtype=np.uint64)
+    width, reach = 1, window - size + 1
+    while width < reach:
+        step = min(width, reach - width)
+        best, width = np.minimum(best[:-step], best[step:]), width + step
+    choice = (best & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], choice[1:] != choice[:-1]]))
     last = np.concatenate([first[1:], [len(choice)]]) - 1
     return own, strings[choice[first]].view(np.int64), first, last + window
