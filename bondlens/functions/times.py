@@ -50,6 +50,15 @@ def utc_text_with_fraction(ts: Column) -> Column:
     )
 
 
+def from_micros(micros: int | None) -> _dt.datetime | None:
+    """The instant of a ``unix_micros`` value.
+
+    Times are collected as microseconds: Spark hands timestamps to Python without
+    a zone, in the zone of the host, which :func:`instant` would take for UTC.
+    """
+    return None if micros is None else _dt.datetime(1970, 1, 1, tzinfo=UTC) + _dt.timedelta(microseconds=micros)
+
+
 def instant(value: str | _dt.datetime | None) -> _dt.datetime | None:
     """A timezone-aware UTC datetime from text like '2026-03-16 00:00:00' or a datetime."""
     if value is None:

@@ -14,7 +14,7 @@ SNAPSHOT_STAMP_FORMAT = "yyyyMMddHHmmss"
 # ' hour:minute', optional ':second'; '-', '/' or '.' between date parts, the
 # same throughout; one or two digits for every part but the year.
 _DATE_TEXT = (r"^([0-9]{4})([-/.])([0-9]{1,2})"
-              r"(?:\2([0-9]{1,2})(?: ([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?)?)?$")
+              r"(?:\2([0-9]{1,2})(?: ([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?)?)?\z")
 
 
 def stamp_load_time(df: DataFrame, now, column: str = "update_time",

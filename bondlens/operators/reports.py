@@ -95,8 +95,11 @@ SKETCH_LG_K = 16
 
 
 def models_per_piece_approx(wires: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Sketch estimate of distinct base models per machine and piece index."""
-    g = wires.groupBy("sim_id", "pieces_index").agg(F.hll_sketch_agg("sub_mc_id", lg_k).alias("_s"))
+    """Sketch estimate of distinct base models per machine and piece index.
+
+    The sketch leaves out empty text, so each model gets a letter before it.
+    """
+    g = wires.groupBy("sim_id", "pieces_index").agg(F.hll_sketch_agg(F.concat(F.lit("="), "sub_mc_id"), lg_k).alias("_s"))
     return g.select("sim_id", "pieces_index", F.hll_sketch_estimate("_s").alias("n_models_est"))
 
 
@@ -269,7 +272,8 @@ def duplicate_packet_report(packets: DataFrame) -> DataFrame:
 
     An exact copy repeats every column of an earlier packet; a re-sent packet
     repeats a packet's machine, model, piece index and slots at another time.
-    Both counts leave out the first occurrence.
+    Both counts leave out the first occurrence; a re-sent packet counts on the
+    day it was sent again.
     """
     from bondlens.schemas import BOND_PACKETS, SLOT_NAMES
     cols = BOND_PACKETS.fieldNames()
@@ -277,10 +281,11 @@ def duplicate_packet_report(packets: DataFrame) -> DataFrame:
     exact = packets.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).groupBy(
         "SIMID", day).agg(F.sum("_n").alias("packets"), F.sum(F.col("_n") - 1).alias("exact_copies"))
     content = ["SIMID", "MachineType", "Sendcount", *SLOT_NAMES]
-    first_day = F.min(utc_date(F.col("__time"))).alias("day")
-    resent = packets.groupBy(*content).agg(
-        first_day, (F.countDistinct("__time") - 1).alias("_r")).groupBy("SIMID", "day").agg(
-        F.sum("_r").alias("resent"))
+    # Times of a packet by day; the first one of all is the packet itself.
+    times = packets.groupBy(*content, day).agg(F.countDistinct("__time").alias("_t"))
+    first_day = F.min("day").over(Window.partitionBy(*content))
+    resent = times.select("SIMID", "day", (F.col("_t") - (F.col("day") == first_day).cast("int")).alias("_r")) \
+        .groupBy("SIMID", "day").agg(F.sum("_r").alias("resent"))
     out = exact.join(resent, [exact["SIMID"].eqNullSafe(resent["SIMID"]), exact["day"] == resent["day"]],
                      "left").select(exact["SIMID"], exact["day"], "packets", "exact_copies",
                                     F.coalesce(resent["resent"], F.lit(0)).alias("resent"))

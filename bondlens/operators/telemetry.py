@@ -127,24 +127,10 @@ def packet_piece_key(scope: tuple[str, ...] = ()) -> Column:
                     F.col("Sendcount").alias("pieces_index"))
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it comes from few files.
-
-    A large input arrives in many files and splits and is returned unchanged;
-    a small input of one or two files (one row group each) would otherwise
-    be parsed by one or two tasks. The file list is the one the scan already
-    holds, so deciding costs no Spark job.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        return df.repartition(cores)
-    return df
-
-
 def packets_to_wires(packets: DataFrame, accepted: bool = False) -> DataFrame:
     """filter_packets, unpivot_slots and parse_wires in one narrow step."""
     kept = packets if accepted else filter_packets(packets)
-    return parse_wires(unpivot_slots(spread_input(kept), split_fields=True))
+    return parse_wires(unpivot_slots(kept, split_fields=True))
 
 
 # Output order of wire rows: machine, model, time, then wire number.

@@ -17,11 +17,12 @@ STAT_COLUMNS = [f.name for f in WEEKLY_STAT.fields]
 def json_array_to_rows(df: DataFrame, column: str, element_schema, keep: list[str]) -> DataFrame:
     """One row per object of the JSON array in ``column``; other text gives no row.
 
-    Only text that starts with '[' is parsed, since a lone object would
-    otherwise be read as a one-element array; invalid JSON parses to null.
+    Only text from '[' to ']' is parsed, since a lone object would otherwise be
+    read as a one-element array and what follows an array would be ignored;
+    invalid JSON parses to null.
     Members are read by name, missing ones are null, extra ones are ignored.
     """
-    parsed = F.when(F.col(column).rlike(r"^\s*\["),
+    parsed = F.when(F.col(column).rlike(r"(?s)^\s*\[.*\]\s*\z"),
                     F.from_json(F.col(column), ArrayType(element_schema)))
     objects = F.filter(parsed, lambda x: x.isNotNull())
     return df.select(*keep, F.inline(objects))

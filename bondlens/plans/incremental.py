@@ -5,7 +5,8 @@ inspect, then append new wires to the wire archive and new verdicts to the
 verdict history, merge the status table, publish messages, and only then
 store the new marks. Appends are replay-safe: verdicts already in the
 history (by key) and wires already in the archive (as a multiset) are not
-written again, so rerunning after a failed write stores no row twice.
+written again, so rerunning after a failed write stores no row twice. Status,
+messages and the returned verdicts cover all of the run's verdicts each time.
 """
 
 from __future__ import annotations
@@ -16,14 +17,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondlens.functions.times import instant, ts_lit, utc_date
+from bondlens.functions.times import from_micros, instant, ts_lit, utc_date, utc_text
 from bondlens.operators import incremental as inc
 from bondlens.operators import status as st
 from bondlens.operators import telemetry, templates
 from bondlens.plans import inspection
 from bondlens.session import checkpoint_root, work_path
 from bondlens.sinks.messages import write_messages
-from bondlens.sinks.tables import append_table
+from bondlens.sinks.tables import append_table, write_version
 from bondlens.sources.checks import EmptyInputError, require_rows
 from bondlens.sources.tables import read_table
 
@@ -88,19 +89,22 @@ def _child_values(spark: SparkSession, base: str, column: str) -> list[str]:
 
 
 def latest_version(spark: SparkSession, base: str, column: str = "version") -> DataFrame | None:
-    """The newest version folder of a versioned table, or None.
+    """The newest complete version folder of a versioned table, or None.
 
     Only the folder names are listed and only the newest folder is read, so
     the cost does not grow with the number of stored versions.
     """
-    versions = _child_values(spark, base, column)
+    root = base.rstrip("/")
+    versions = [v for v in _child_values(spark, root, column) if _exists(spark, f"{root}/{column}={v}/_SUCCESS")]
     if not versions:
         return None
     return spark.read.parquet(f"{base.rstrip('/')}/{column}={max(versions)}")
 
 
 def _version_name(now) -> str:
-    return instant(now).strftime("%Y%m%dT%H%M%S%f")
+    """A name that sorts by run time, then by when it was made, so that a rerun adds a version."""
+    made = _dt.datetime.now(_dt.timezone.utc)
+    return f"{instant(now):%Y%m%dT%H%M%S%f}-{made:%Y%m%dT%H%M%S%f}"
 
 
 def read_marks(spark: SparkSession, targets: RunTargets, initial: DataFrame | None):
@@ -114,9 +118,8 @@ def read_marks(spark: SparkSession, targets: RunTargets, initial: DataFrame | No
 
 def write_marks(spark: SparkSession, targets: RunTargets, now, raw, result) -> None:
     rows = [(inc.RAW_MARK, instant(raw)), (inc.RESULT_MARK, instant(result))]
-    df = spark.createDataFrame(rows, "job_name string, pre_run_time timestamp").withColumn(
-        "version", F.lit(_version_name(now)))
-    df.write.mode("append").partitionBy("version").parquet(targets.marks)
+    write_version(spark.createDataFrame(rows, "job_name string, pre_run_time timestamp"), targets.marks,
+                  _version_name(now))
 
 
 def run_incremental(spark: SparkSession, packets: DataFrame, model_headers: DataFrame,
@@ -140,23 +143,27 @@ def run_incremental(spark: SparkSession, packets: DataFrame, model_headers: Data
         raise EmptyInputError("no active templates: the run stops before writing anything")
 
     stages = inspection.inspection_stages(sliced, model_headers, template_wires, check_templates=False)
+    # Materialise the run's rows in the shared checkpoint folder: every write below
+    # and a retried task then see the same rows, even after the tables they are
+    # checked against have grown.
     wires = inc.new_wires(stages.wires, raw_mark, now)
-    verdicts = inc.new_verdicts(stages.verdicts, result_mark)
+    verdicts = inc.new_verdicts(stages.verdicts, result_mark).checkpoint()
 
+    # A run that failed half-way may have stored some of them. Only the appends leave
+    # these out: status, messages and marks follow from all of the run's verdicts.
     archived = _recent(spark, targets.wire_archive, raw_mark)
     if archived is not None:
-        wires = wires.exceptAll(archived.select(*wires.columns))
+        stamp = utc_text(ts_lit(now), "yyyy-MM-dd HH:mm:ss")
+        wires = wires.drop("load_time").exceptAll(archived.select(*inc.ARCHIVE_COLUMNS)).withColumn("load_time", stamp)
+    wires = wires.checkpoint()
+    unstored = verdicts
     stored = _recent(spark, targets.verdict_history, result_mark)
     if stored is not None:
-        verdicts = verdicts.join(stored.select(*VERDICT_KEY), VERDICT_KEY, "left_anti")
-    # Materialise what this run appends in the shared checkpoint folder: the
-    # writes below and a retried task then see the same rows, even after the
-    # history they were checked against has grown.
-    wires = wires.checkpoint()
-    verdicts = verdicts.checkpoint()
+        known = stored.select(F.struct(*VERDICT_KEY).alias("_known"))
+        unstored = verdicts.join(known, F.struct(*VERDICT_KEY).eqNullSafe(F.col("_known")), "left_anti").checkpoint()
 
     append_table(wires.withColumn("day", utc_date(F.col("dt"))), targets.wire_archive, partition_by=["day"])
-    append_table(verdicts.withColumn("day", utc_date(F.col("dt"))), targets.verdict_history,
+    append_table(unstored.withColumn("day", utc_date(F.col("dt"))), targets.verdict_history,
                  partition_by=["day"])
     if state is not None:
         current = state.status
@@ -164,15 +171,13 @@ def run_incremental(spark: SparkSession, packets: DataFrame, model_headers: Data
         current = latest_version(spark, targets.status)
         current = initial_status if current is None else current
     merged = st.upsert_status(current, verdicts).checkpoint()
-    merged.withColumn("version", F.lit(_version_name(now))).write.mode("append") \
-        .partitionBy("version").parquet(targets.status)
+    write_version(merged, targets.status, _version_name(now))
     write_messages(st.status_messages(merged, verdicts), "message", targets.status_messages)
     write_messages(st.verdict_messages(verdicts), "message", targets.verdict_messages)
 
-    new_raw = stages.wires.agg(F.max("dt")).first()[0]
-    new_result = stages.verdicts.agg(F.max("dt")).first()[0]
-    raw = raw_mark if new_raw is None else instant(new_raw)
-    result = result_mark if new_result is None else instant(new_result)
+    raw = from_micros(stages.wires.agg(F.unix_micros(F.max("dt"))).first()[0]) or raw_mark
+    # Verdicts up to the mark were left out, so the run's own hold the latest.
+    result = from_micros(verdicts.agg(F.unix_micros(F.max("dt"))).first()[0]) or result_mark
     write_marks(spark, targets, now, raw, result)
     return RunResult(verdicts, wires, raw, result, merged)
 
@@ -257,13 +262,13 @@ def backfill(spark: SparkSession, packets: DataFrame, model_headers: DataFrame,
 
     wires = telemetry.parse_wires(telemetry.unpivot_slots(accepted, split_fields=True))
     per_step = {r[0]: r[1] for r in wires.groupBy(run_no(F.col("dt")).alias("k"))
-                .agg(F.max("dt")).collect()}
+                .agg(F.unix_micros(F.max("dt"))).collect()}
     raw_before, starts, raw = [], [], None
     for k, t in enumerate(times):
         raw_before.append(raw)
         starts.append(inc.slice_start(t, raw, lag, cap))
         if per_step.get(k) is not None:
-            raw = instant(per_step[k])
+            raw = from_micros(per_step[k])
 
     runs = spark.createDataFrame(
         [(k, t, s, rb) for k, (t, s, rb) in enumerate(zip(times, starts, raw_before))],
@@ -279,12 +284,13 @@ def backfill(spark: SparkSession, packets: DataFrame, model_headers: DataFrame,
     stages = inspection.inspection_stages(in_runs.drop("k", "start", "raw_before"), model_headers,
                                           template_wires, scope=("run_time",))
     all_verdicts = stages.verdicts.checkpoint()
-    latest = {instant(r[0]): r[1] for r in all_verdicts.groupBy("run_time").agg(F.max("dt")).collect()}
+    latest = {from_micros(r[0]): r[1] for r in all_verdicts.groupBy(F.unix_micros("run_time"))
+              .agg(F.unix_micros(F.max("dt"))).collect()}
     result_before, result = [], None
     for t in times:
         result_before.append(result)
         if latest.get(t) is not None:
-            result = instant(latest[t])
+            result = from_micros(latest[t])
     marks = spark.createDataFrame(list(zip(times, result_before)),
                                   "run_time timestamp, result_before timestamp")
     appended = all_verdicts.join(templates.bounded_broadcast(marks, known_rows=n_runs), "run_time").where(
@@ -300,8 +306,7 @@ def backfill(spark: SparkSession, packets: DataFrame, model_headers: DataFrame,
                  partition_by=["day"])
     history = appended.drop("run_time")
     merged = st.upsert_status(initial_status, history).checkpoint()
-    merged.withColumn("version", F.lit(_version_name(end))).write.mode("append") \
-        .partitionBy("version").parquet(targets.status)
+    write_version(merged, targets.status, _version_name(end))
     write_messages(st.status_messages(merged, history), "message", targets.status_messages)
     write_messages(st.verdict_messages(history), "message", targets.verdict_messages)
     write_marks(spark, targets, end, raw, result)

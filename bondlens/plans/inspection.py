@@ -63,8 +63,6 @@ def inspection_stages(accepted: DataFrame, model_headers: DataFrame, template_wi
     if check_templates and tset.rows == 0:
         raise EmptyInputError("no active templates: the run stops before writing anything")
     tpl, counts = tset.broadcast_templates(), tset.broadcast_counts()
-    # Both passes below read the same spread packets, so the exchange is reused.
-    accepted = telemetry.spread_input(accepted)
     slots = telemetry.unpivot_slots(accepted, split_fields=True, carry=scope)
     wires = telemetry.parse_wires(slots, carry=scope)
     routed = pieces.route_ports(pieces.port_stats(wires, scope), counts, checked=True)

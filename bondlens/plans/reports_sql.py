@@ -134,10 +134,15 @@ WITH exact AS (
 ),
 per_day AS (SELECT SIMID, day, sum(n) AS packets, sum(n - 1) AS exact_copies FROM exact GROUP BY ALL),
 resent AS (
-  SELECT SIMID, min(CAST(timezone('UTC', __time) AS DATE)) AS day, count(DISTINCT __time) - 1 AS r
-  FROM bond_packets GROUP BY SIMID, MachineType, Sendcount, B1, B2, B3, B4, B5, B6, B7, B8, B9, B10
+  SELECT DISTINCT SIMID, __time, dense_rank() OVER (
+    PARTITION BY SIMID, MachineType, Sendcount, B1, B2, B3, B4, B5, B6, B7, B8, B9, B10 ORDER BY __time) AS nth,
+    MachineType, Sendcount, B1, B2, B3, B4, B5, B6, B7, B8, B9, B10
+  FROM bond_packets
 ),
-resent_day AS (SELECT SIMID, day, sum(r) AS resent FROM resent GROUP BY ALL)
+resent_day AS (
+  SELECT SIMID, CAST(timezone('UTC', __time) AS DATE) AS day, count(*) FILTER (nth > 1) AS resent
+  FROM resent GROUP BY ALL
+)
 SELECT p.SIMID, p.day, CAST(p.packets AS BIGINT) AS packets,
        CAST(p.exact_copies AS BIGINT) AS exact_copies, CAST(coalesce(r.resent, 0) AS BIGINT) AS resent
 FROM per_day p LEFT JOIN resent_day r

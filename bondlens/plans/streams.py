@@ -13,6 +13,7 @@ def stream_wires_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse the packet table as a stream into files, then read what the stream wrote."""
     checkpoint_root(spark)
     root = work_path(spark, "stream-wires")
-    packets = packet_stream(spark, base_dir, file_glob="bond_packets.parquet")
+    # A stream takes a single file only from a pattern; this one fits the table as a file and as a folder.
+    packets = packet_stream(spark, f"{base_dir.rstrip('/')}/bond_packets.parque[t]")
     write_files(stream_wires(packets), f"{root}/wires", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/wires")

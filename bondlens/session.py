@@ -1,8 +1,8 @@
 """Session construction and shared working folders.
 
 Jobs never pick a machine-local folder for intermediate data: they use the
-folder the cluster names in ``spark.checkpoint.dir``. Only when that setting is
-absent (a laptop or a unit test) do they create one of their own.
+folder the cluster names in ``spark.checkpoint.dir``. Only a local session without
+that setting (a laptop or a unit test) creates one of its own.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
-    neither is set, creates a private folder and registers it, so that later
-    calls and ``DataFrame.checkpoint`` use the same place.
+    neither is set, a cluster gets an error; a local session gets a private
+    folder, registered so that later calls and ``DataFrame.checkpoint`` use it.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -56,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="bondlens-ckpt-")
     sc.setCheckpointDir(root)
     return root

@@ -16,7 +16,8 @@ def export_csv(df: DataFrame, path: str, encoding: str = "UTF-8", single_file: b
     ``single_file`` produces one attachment-sized file from one task; leave it
     off for large exports, which Spark then writes in parallel.
     """
-    out = df.coalesce(1) if single_file else df
+    # A shuffle, so that only the write runs in one task and not the work before it.
+    out = df.repartition(1) if single_file else df
     (out.write.mode("errorifexists").option("header", True).option("encoding", encoding)
      .option("escape", '"').option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

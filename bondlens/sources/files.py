@@ -28,7 +28,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
               .option("encoding", encoding).option("emptyValue", "")
               .option("nullValue", _UNQUOTED_EMPTY)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("prefersDate", False))
+              .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("preferDate", False))
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bondlens.functions.times import instant, ts_lit, utc_date
+from bondlens.functions.times import from_micros, ts_lit, utc_date
 from bondlens.operators import status as st
 from bondlens.operators import telemetry
 from bondlens.plans import inspection
@@ -98,20 +98,23 @@ class SessionInspection:
         spark = batch.sparkSession
         checkpoint_root(spark)
         progress = self._previous(spark, "progress", batch_id)
-        latest = None if progress is None else progress.first()["latest"]
-        watermark = None if latest is None else instant(latest) - self.delay
+        latest = None if progress is None else from_micros(progress.select(F.unix_micros("latest")).first()[0])
+        watermark = None if latest is None else latest - self.delay
         accepted = telemetry.filter_packets(batch)
         if watermark is not None:
+            # Pieces of these packets were inspected without them; they are kept for a look by hand.
+            accepted.where(F.col("__time") < ts_lit(watermark)).write.mode("overwrite").parquet(
+                f"{self._path('late')}/batch={batch_id}")
             accepted = accepted.where(F.col("__time") >= ts_lit(watermark))
         accepted = accepted.checkpoint()
         accepted.withColumn("day", utc_date(F.col("__time"))).withColumn("batch", F.lit(batch_id)) \
             .write.mode("overwrite").partitionBy("day", "batch").option(
                 "partitionOverwriteMode", "dynamic").parquet(self._path("landing"))
 
-        new_latest = accepted.agg(F.max("__time")).first()[0]
-        if new_latest is not None and (latest is None or instant(new_latest) > instant(latest)):
+        new_latest = from_micros(accepted.agg(F.unix_micros(F.max("__time"))).first()[0])
+        if new_latest is not None and (latest is None or new_latest > latest):
             latest = new_latest
-        watermark = None if latest is None else instant(latest) - self.delay
+        watermark = None if latest is None else latest - self.delay
 
         points = accepted.select(*SESSION_KEY, F.col("__time").alias("start"), F.col("__time").alias("last"))
         open_sessions = self._previous(spark, "sessions", batch_id)
@@ -133,9 +136,10 @@ class SessionInspection:
         self._inspect(spark, closed, batch_id)
 
     def _inspect(self, spark: SparkSession, closed: DataFrame, batch_id: int) -> None:
-        bounds = closed.agg(F.min("start"), F.max("last")).first()
+        bounds = [from_micros(m) for m in closed.agg(
+            F.unix_micros(F.min("start")), F.unix_micros(F.max("last"))).first()]
         landing = spark.read.parquet(self._path("landing")).where(
-            F.col("day").between(F.lit(instant(bounds[0]).date()), F.lit(instant(bounds[1]).date()))
+            F.col("day").between(F.lit(bounds[0].date()), F.lit(bounds[1].date()))
             & (F.col("batch") <= batch_id))
         cond = ((landing["SIMID"].eqNullSafe(closed["SIMID"]))
                 & (landing["Sendcount"].eqNullSafe(closed["Sendcount"]))

@@ -1,6 +1,7 @@
 """Incremental run queries: reference SQL, replay safety and mark handling."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,19 +71,54 @@ def test_second_run_appends_nothing_and_replay_stores_no_row_twice(spark, sf01,
     assert spark.read.parquet(targets.wire_archive).count() == n_wires
 
 
-def test_replay_with_old_marks_after_failed_marks_write(spark, sf01, tmp_path):
-    # Simulate a run whose writes landed but whose marks were never stored:
-    # a second run starting from the original marks in a separate marks folder.
-    out = tmp_path / "out"
-    targets = P.RunTargets.under(str(out))
-    first = _run(spark, sf01, targets, P.DEFAULT_NOW)
-    expected = first.appended_verdicts.count()
-    lost_marks = P.RunTargets(targets.wire_archive, targets.verdict_history, targets.status,
-                              targets.status_messages, targets.verdict_messages,
-                              str(tmp_path / "fresh_marks"))
-    replay = _run(spark, sf01, lost_marks, P.DEFAULT_NOW)
-    assert replay.appended_verdicts.count() == 0
-    assert spark.read.parquet(targets.verdict_history).count() == expected
+@pytest.mark.parametrize("failing", ["append_table", "write_version", "write_messages", "write_marks"])
+@pytest.mark.parametrize("later", [P.DEFAULT_NOW, "2026-03-16 00:05:00"])
+def test_retry_after_a_failed_write_completes_the_run(spark, sf01, tmp_path, monkeypatch, failing, later):
+    targets = P.RunTargets.under(str(tmp_path / "out"))
+    original, calls = getattr(P, failing), []
+
+    def fail_second_time(*args, **kwargs):
+        calls.append(1)
+        # Marks are written by one call; the others fail half-way.
+        if len(calls) == 2 or failing == "write_marks":
+            raise OSError("the disk is full")
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(P, failing, fail_second_time)
+    with pytest.raises(OSError):
+        _run(spark, sf01, targets, P.DEFAULT_NOW)
+    monkeypatch.setattr(P, failing, original)
+    retried = _run(spark, sf01, targets, later)
+    whole = P.RunTargets.under(str(tmp_path / "whole"))
+    once = _run(spark, sf01, whole, later)
+
+    # What a run at the first time alone would have stored; a later one reads a later slice.
+    before = P.RunTargets.under(str(tmp_path / "before"))
+    _run(spark, sf01, before, P.DEFAULT_NOW)
+
+    def rows(df, columns=P.VERDICT_COLUMNS):
+        return Counter(map(str, df.select(*columns).collect()))
+
+    def stored(where, table, columns):
+        return rows(spark.read.parquet(getattr(where, table)), columns)
+
+    assert rows(retried.appended_verdicts) == rows(once.appended_verdicts) != Counter()
+    for table, columns in (("verdict_history", P.VERDICT_COLUMNS), ("wire_archive", inc.ARCHIVE_COLUMNS)):
+        got, least = stored(targets, table, columns), stored(whole, table, columns)
+        assert least <= got <= least | stored(before, table, columns)
+    status = P.latest_version(spark, targets.status)
+    assert status.count() == status.select("sim_id", "program_name").distinct().count()
+    sent = set(map(str, spark.read.text(targets.status_messages).collect()))
+    assert sent >= set(map(str, spark.read.text(whole.status_messages).collect()))
+
+
+def test_unfinished_versions_are_skipped(spark, tmp_path):
+    from bondlens.sinks.tables import write_version
+    base = str(tmp_path / "t")
+    assert P.latest_version(spark, base) is None
+    write_version(spark.range(3), base, "1")
+    (tmp_path / "t" / "version=2").mkdir()
+    assert P.latest_version(spark, base).count() == 3
 
 
 def test_run_stops_without_packets(spark, sf01, tmp_path):
