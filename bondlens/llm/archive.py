@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bondlens.llm.tables import cut
+from bondlens.llm.tables import broadcast_if_small, cut
 from bondlens.llm.tokens import encoder
 
 SCALE_BITS = 20
@@ -37,6 +37,8 @@ class Frequencies:
     def __init__(self, ids: np.ndarray, shares: np.ndarray):
         self.ids, self.shares = ids, shares.astype(np.uint64)
         self.starts = np.cumsum(self.shares) - self.shares
+        self.place = np.zeros(int(ids.max(initial=0)) + 1, np.int32)
+        self.place[ids] = np.arange(len(ids))
 
     @classmethod
     def of(cls, tokens: np.ndarray) -> "Frequencies":
@@ -51,7 +53,7 @@ class Frequencies:
 
     def encode(self, tokens: np.ndarray) -> bytes:
         """The coders' final states, then the 32-bit words that they gave out."""
-        place = np.searchsorted(self.ids, tokens)
+        place = self.place[tokens]
         shares, starts = self.shares[place], self.starts[place]
         coders = min(CODERS, len(tokens))
         state = np.full(coders, LOWEST, np.uint64)
@@ -186,5 +188,5 @@ def read_archive(spark, path: str) -> DataFrame:
 
     documents = files.select("file", "doc_ids", "ids", "shares", "blocks").mapInArrow(
         decode, f"file int, doc_id {kind}, at long, n_tokens long, tokens binary")
-    return documents.join(bases, "file").select(
+    return documents.join(broadcast_if_small(bases, 50), "file").select(
         "doc_id", (F.col("base") + F.col("at")).alias("start"), "n_tokens", "tokens")
