@@ -1,53 +1,51 @@
 """Time arithmetic and formatting pinned to UTC.
 
 Spark renders and truncates timestamps in the session time zone. The helpers
-below shift an instant so that its wall-clock reading in the session zone is
-the UTC reading, which keeps results identical whatever the session zone is.
+below work on a timestamp without a zone that holds the UTC wall clock, so that
+results are the same in every session zone, hours lost to daylight saving included.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UTC = _dt.timezone.utc
+MICROS = {"second": 1_000_000, "hour": 3_600_000_000}
 
 
 def utc_wall(ts: Column) -> Column:
-    """The instant shifted so that the session zone shows its UTC wall clock."""
-    return F.to_utc_timestamp(ts, F.current_timezone())
-
-
-def from_utc_wall(ts: Column) -> Column:
-    """Inverse of :func:`utc_wall`."""
-    return F.from_utc_timestamp(ts, F.current_timezone())
+    """The UTC wall clock of an instant, as a timestamp without a zone."""
+    seconds = (F.unix_micros(ts).cast("decimal(18,0)") * F.lit(Decimal("0.000001"))).cast("decimal(18,6)")
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
 
 
 def utc_text(ts: Column, fmt: str) -> Column:
-    """Format an instant as UTC text with a datetime pattern."""
-    return F.date_format(utc_wall(ts), fmt)
+    """Format an instant as UTC text with a datetime pattern.
+
+    ``date_format`` would read the wall clock in the session zone; the CSV writer
+    formats timestamps without a zone as they are.
+    """
+    return F.when(ts.isNotNull(), F.to_csv(F.struct(utc_wall(ts)), {"timestampNTZFormat": fmt}))
 
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant."""
-    return F.to_date(utc_wall(ts))
+    return utc_wall(ts).cast("date")
 
 
 def utc_trunc(unit: str, ts: Column) -> Column:
-    """Truncate an instant to a unit of UTC time ('hour', 'second', ...)."""
-    return from_utc_wall(F.date_trunc(unit, utc_wall(ts)))
+    """Truncate an instant to a 'second' or 'hour' of UTC time."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS[unit])))
 
 
 def utc_text_with_fraction(ts: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss', then '.' and the fraction without trailing zeros if non-zero."""
-    wall = utc_wall(ts)
-    fraction = F.regexp_replace(F.date_format(wall, "SSSSSS"), "0+$", "")
-    return F.concat(
-        F.date_format(wall, "yyyy-MM-dd HH:mm:ss"),
-        F.when(fraction != "", F.concat(F.lit("."), fraction)).otherwise(F.lit("")),
-    )
+    return utc_wall(ts).cast("string")
 
 
 def from_micros(micros: int | None) -> _dt.datetime | None:

@@ -193,6 +193,11 @@ def geometric_ordinal(ordered: DataFrame) -> DataFrame:
     return ordered.withColumn("ordinal", F.row_number().over(w).cast("int"))
 
 
+def all_placed(x: str, y: str) -> Column:
+    """Whether every wire of the piece has both coordinates."""
+    return F.min(F.col(x).isNotNull() & F.col(y).isNotNull()).over(_piece_window())
+
+
 def score_absolute(normalised: DataFrame, templates: DataFrame, checked: bool = False) -> DataFrame:
     """Distance of each normalised lead and pad from the template's point."""
     joined = _join_templates(normalised, templates, [

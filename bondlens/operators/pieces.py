@@ -19,6 +19,8 @@ from bondlens.operators.templates import bounded_broadcast
 PIECE = ["sim_id", "mc_id", "pieces_index"]
 INDEX = ["sim_id", "pieces_index"]
 PIECE_KEY = "piece_key"
+# No product has as many wires; a piece with more rows comes from a piece counter that is stuck.
+MOST_PIECE_ROWS = 1_000_000
 
 PROFILE_COLUMNS = [
     "sim_id", "mc_id", "sub_mc_id", "dt", "line_no", "pad_x", "pad_y", "lead_x", "lead_y",
@@ -143,7 +145,8 @@ def comparable_wires(accepted_packets: DataFrame, routed: DataFrame,
     count are packet columns, a packet is a tenth of the rows of its wires,
     and only packets of eligible pieces are parsed again after the shuffle.
     The output stays partitioned by the join keys, ``(piece_key, check_port)``,
-    for the windows that follow.
+    for the windows that follow. Packets of a stuck piece counter, which may be a
+    machine's whole output, are dropped before that shuffle.
     """
     from bondlens.operators.telemetry import packet_piece_key, parse_wires, unpivot_slots
     eligible = routed.where(
@@ -152,6 +155,9 @@ def comparable_wires(accepted_packets: DataFrame, routed: DataFrame,
              "first_draw_time", "cnt", "branch")
     keyed = accepted_packets.withColumn(PIECE_KEY, packet_piece_key(scope)).withColumn(
         "_port", F.col("ECount"))
+    # Few by definition: at most one for every MOST_PIECE_ROWS rows of the input.
+    stuck = routed.where(F.col("cnt") > MOST_PIECE_ROWS).select(piece_key(scope).alias(PIECE_KEY))
+    keyed = keyed.join(F.broadcast(stuck), PIECE_KEY, "left_anti")
     joined = keyed.join(eligible, [PIECE_KEY, "_port"], "inner")
     carry = (*scope, PIECE_KEY, "first_draw_time", "cnt", "branch")
     slots = unpivot_slots(joined, split_fields=True, carry=carry, port_column="_port")

@@ -2,10 +2,11 @@
 
 ``median`` and ``percentile`` keep every distinct value of a group in one
 aggregation buffer, so a hot group (a model making a third of production)
-would sit in one task's memory. Here values are range-partitioned on
-``(group, value)``, which splits a hot group over many tasks; each row's rank
-inside its group is its position in its partition plus the number of the
-group's rows in earlier partitions, a small per-partition summary.
+would sit in one task's memory. Here equal values are counted first, which
+leaves one row of any value however common it is, nulls included. The counts are
+range-partitioned on ``(group, value)``, which splits a hot group over many
+tasks; a value's ranks follow from the counts before it in its partition and the
+group's totals in earlier partitions, a small per-partition summary.
 """
 
 from __future__ import annotations
@@ -21,32 +22,26 @@ def exact_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFr
 
     The median is the middle value, or the mean of the two middle values when
     the count is even. Every group appears; one whose values are all null
-    has count 0 and a null median. Nulls sort first inside a group, so the
-    non-null values of a group in one partition are consecutive.
+    has count 0 and a null median.
     """
     checkpoint_root(df.sparkSession)
-    vals = df.select(F.struct(*[F.col(k) for k in keys]).alias("_k"), F.col(value).alias("_v"))
-    ordered = (vals.repartitionByRange("_k", "_v").sortWithinPartitions("_k", "_v")
-               .withColumn("_p", F.spark_partition_id())
-               .withColumn("_i", F.monotonically_increasing_id())
-               # Materialise once: the ranks below read the same partitions twice.
-               .checkpoint())
-    parts = ordered.groupBy("_k", "_p").agg(
-        F.count("_v").alias("_c"), F.min(F.when(F.col("_v").isNotNull(), F.col("_i"))).alias("_i0"))
+    counted = df.groupBy(F.struct(*[F.col(k) for k in keys]).alias("_k"), F.col(value).alias("_v")).agg(
+        F.count(value).alias("_c"))
+    # Materialised once: the ranks below read the same partitions twice.
+    placed = counted.repartitionByRange("_k", "_v").withColumn("_p", F.spark_partition_id()).checkpoint()
     before = Window.partitionBy("_k").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("_k")
-    parts = parts.select(
-        "_k", "_p", "_i0",
-        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
-        F.sum("_c").over(whole).alias("_n"),
-    )
-    ranked = ordered.where(F.col("_v").isNotNull()).join(parts, ["_k", "_p"]).withColumn(
-        "_r", F.col("_off") + F.col("_i") - F.col("_i0") + 1)
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    middle = ranked.where((F.col("_r") == lo) | (F.col("_r") == hi)).groupBy("_k").agg(
-        F.avg("_v").alias(out))
-    groups = parts.groupBy("_k").agg(F.first("_n").alias("_n"))
-    result = groups.join(middle, "_k", "left")
+    parts = placed.groupBy("_k", "_p").agg(F.sum("_c").alias("_c")).select(
+        "_k", "_p", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
+        F.sum("_c").over(Window.partitionBy("_k")).alias("_n"))
+    within = Window.partitionBy("_k", "_p").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (placed.where(F.col("_v").isNotNull()).withColumn("_last", F.sum("_c").over(within))
+              .join(parts, ["_k", "_p"]).withColumn("_last", F.col("_last") + F.col("_off")))
+
+    def at(rank):
+        return F.max(F.when(rank.between(F.col("_last") - F.col("_c") + 1, F.col("_last")), F.col("_v")))
+
+    middle = ranked.groupBy("_k").agg(
+        ((at(F.floor((F.col("_n") + 1) / 2)) + at(F.ceil((F.col("_n") + 1) / 2))) / 2).alias(out))
+    result = parts.groupBy("_k").agg(F.first("_n").alias("_n")).join(middle, "_k", "left")
     return result.select(*[F.col("_k")[k].alias(k) for k in keys],
                          F.col("_n").cast("long").alias(f"{out}_n"), out)

@@ -13,19 +13,24 @@ from pyspark.sql import functions as F
 ACTIVE = 1
 DISABLED = 0
 
-# Largest table the jobs broadcast; beyond it Spark's own join choice applies.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest table the jobs broadcast, in bytes; beyond it Spark's own join choice applies.
+BROADCAST_BYTES = 128 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                      known_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+def rows_within(df: DataFrame, most_bytes: int = BROADCAST_BYTES) -> int:
+    """How many rows of ``df`` fit ``most_bytes``, with 80 bytes for a text and 8 for other values."""
+    return most_bytes // (16 + sum(80 if t == "string" else 8 for _, t in df.dtypes))
 
-    Counting stops after ``max_rows + 1`` rows, so the check is cheap on small
+
+def bounded_broadcast(df: DataFrame, known_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when it takes at most ``BROADCAST_BYTES``.
+
+    Counting stops at the first row too many, so the check is cheap on small
     tables and bounded on big ones; ``known_rows`` (an upper bound already
     measured) skips it. Larger tables are left to Spark, which chooses a
     shuffle join.
     """
+    max_rows = rows_within(df)
     rows = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
 
@@ -65,9 +70,9 @@ class TemplateSet:
     allows broadcasting them; the per-model counts table is never larger.
     """
 
-    def __init__(self, template_wires: DataFrame, model_headers: DataFrame,
-                 max_rows: int = BROADCAST_ROW_LIMIT):
+    def __init__(self, template_wires: DataFrame, model_headers: DataFrame):
         self.templates = active_templates(template_wires, model_headers)
+        max_rows = rows_within(self.templates)
         self.rows = self.templates.limit(max_rows + 1).count()
         self.small = self.rows <= max_rows
         self.counts = template_wire_counts(self.templates)

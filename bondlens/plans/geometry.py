@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondlens.operators import geometry, pieces, templates, verdicts
+from bondlens.operators import geometry, pieces, verdicts
 from bondlens.plans import inspection
 
 PROFILE = geometry.PROFILE_COLUMNS
@@ -65,26 +65,48 @@ def template_pieces(tpl: DataFrame) -> DataFrame:
     ).withColumn(pieces.PIECE_KEY, pieces.piece_key())
 
 
-def geometric_template(tpl: DataFrame) -> DataFrame:
-    """Template spacing in geometric order: model, ordinal, spacing and thresholds."""
-    ordered = geometry.order_by_diagonal(geometry.normalise_origin(template_pieces(tpl)))
+def _exchanged(df: DataFrame, pairs: dict[str, str], condition) -> DataFrame:
+    """``df`` with the two columns of each pair exchanged where ``condition`` holds."""
+    both = pairs | {other: one for one, other in pairs.items()}
+    return df.withColumns({c: F.when(condition, F.col(other)).otherwise(F.col(c)) for c, other in both.items()})
+
+
+def spacing_by_position(wires: DataFrame) -> DataFrame:
+    """Wires with their ordinal by position and the distances to their neighbours in that order.
+
+    Positions are those of the pads, or of the leads where ``by_lead`` is true.
+    """
+    turned = _exchanged(wires, {"pad_x": "lead_x", "pad_y": "lead_y"}, F.col("by_lead"))
+    ordered = geometry.order_by_diagonal(geometry.normalise_origin(turned))
     spaced = geometry.diagonal_distances(geometry.geometric_ordinal(ordered))
-    return spaced.select(F.col("sub_mc_id").alias("std_mc_id"), F.col("ordinal").alias("std_ordinal"),
-                         F.col("lead_len").alias("std_lead_len"), F.col("pad_len").alias("std_pad_len"),
-                         "lead_threshold", "pad_threshold")
+    return _exchanged(spaced, {"pad_len": "lead_len"}, F.col("by_lead"))
+
+
+def geometric_template(tpl: DataFrame) -> DataFrame:
+    """Template spacing in the order of its pads and in that of its leads, with the thresholds."""
+    wires = template_pieces(tpl)
+    either = [spacing_by_position(wires.withColumn("by_lead", F.lit(by_lead))) for by_lead in (False, True)]
+    return either[0].union(either[1]).select(
+        F.col("sub_mc_id").alias("std_mc_id"), F.col("by_lead").alias("std_by_lead"),
+        F.col("ordinal").alias("std_ordinal"), F.col("lead_len").alias("std_lead_len"),
+        F.col("pad_len").alias("std_pad_len"), "lead_threshold", "pad_threshold")
 
 
-def inspect_by_geometry(comparable: DataFrame, tpl: DataFrame, checked: bool = False) -> DataFrame:
+def inspect_by_geometry(comparable: DataFrame, tpl: DataFrame) -> DataFrame:
     """Verdicts of full and linked pieces with wires matched by geometric position.
 
+    A pad without a coordinate has no place among the others and would shift them, so
+    such a piece is ordered by its leads. If leads lack coordinates too, it has no order
+    to judge, and like any missing measurement that fails no wire.
+
     Failing wires are listed by their geometric ordinal, as
     ``ln{ordinal}LeOf{lead}PaOf{pad}``; a piece with none is 'qualified'.
     """
-    ordered = geometry.order_by_diagonal(geometry.normalise_origin(comparable))
-    spaced = geometry.diagonal_distances(geometry.geometric_ordinal(ordered))
-    std = geometric_template(tpl)
-    std = std if checked else templates.bounded_broadcast(std)
-    joined = spaced.join(std, (F.col("sub_mc_id") == F.col("std_mc_id"))
+    spaced = spacing_by_position(comparable.withColumn(
+        "by_lead", F.when(geometry.all_placed("pad_x", "pad_y"), False)
+        .when(geometry.all_placed("lead_x", "lead_y"), True)))
+    joined = spaced.join(geometric_template(tpl), (F.col("sub_mc_id") == F.col("std_mc_id"))
+                         & (F.col("by_lead") == F.col("std_by_lead"))
                          & (F.col("ordinal") == F.col("std_ordinal")), "left")
     lead_off = F.col("lead_len") - F.col("std_lead_len")
     pad_off = F.col("pad_len") - F.col("std_pad_len")
@@ -98,8 +120,4 @@ def inspect_by_geometry(comparable: DataFrame, tpl: DataFrame, checked: bool = F
 def inspect_by_geometry_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Verdicts with wires matched to the template by geometric position."""
     st = inspection.stages_for(spark, base_dir)
-    small = templates.bounded_broadcast(st.templates)
-    return inspect_by_geometry(st.comparable, small)
-
-
-
+    return inspect_by_geometry(st.comparable, st.templates)

@@ -60,6 +60,18 @@ def merge_intervals(intervals: DataFrame, gap: _dt.timedelta) -> DataFrame:
                                                        F.max("last").alias("last")).drop("_sid")
 
 
+def packet_intervals(packets: DataFrame, gap: _dt.timedelta) -> DataFrame:
+    """Packet times per key as ``[start, last]`` intervals, one for each stretch of ``gap``.
+
+    Times in one stretch lie less than ``gap`` apart and so belong to one session. This is
+    combined before the shuffle, so a busy key sends few rows to the merge.
+    """
+    micros = F.unix_micros("__time")
+    stretch = micros - F.pmod(micros, F.lit(gap // _dt.timedelta(microseconds=1)))
+    return packets.groupBy(*SESSION_KEY, stretch.alias("_stretch")).agg(
+        F.min("__time").alias("start"), F.max("__time").alias("last")).drop("_stretch")
+
+
 def inspect_packets(packets: DataFrame, model_headers: DataFrame, template_wires: DataFrame) -> DataFrame:
     """Verdicts of session-tagged packets, with ``session_start`` first."""
     stages = inspection.inspection_stages(packets, model_headers, template_wires, scope=SCOPE)
@@ -116,7 +128,7 @@ class SessionInspection:
             latest = new_latest
         watermark = None if latest is None else latest - self.delay
 
-        points = accepted.select(*SESSION_KEY, F.col("__time").alias("start"), F.col("__time").alias("last"))
+        points = packet_intervals(accepted, self.gap)
         open_sessions = self._previous(spark, "sessions", batch_id)
         intervals = points if open_sessions is None else open_sessions.unionByName(points)
         sessions = merge_intervals(intervals, self.gap).checkpoint()

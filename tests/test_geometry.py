@@ -56,6 +56,22 @@ def test_shift_and_renumbering_leave_distances_unchanged(spark):
     assert distances(_piece(spark, ZIGZAG, numbers=[8, 7, 6, 5, 4, 3, 2, 1])) == base
 
 
+@pytest.mark.parametrize("numbers", [None, [8, 7, 6, 5, 4, 3, 2, 1]], ids=["numbered", "renumbered"])
+@pytest.mark.parametrize("missing", [None, 1, 4, 8])
+def test_missing_pad_passes_and_displaced_wire_fails(spark, missing, numbers):
+    """Invented pieces: as the template says, and with one wire moved by 60 where 20 is allowed."""
+    template = spark.createDataFrame(
+        [("M0", n, x + 300.0, y + 400.0, x, y, 20.0, 20.0, 500.0) for n, (x, y) in enumerate(ZIGZAG, 1)],
+        "std_mc_id string, std_line_no int, std_lead_x double, std_lead_y double, std_pad_x double, "
+        "std_pad_y double, lead_threshold double, pad_threshold double, std_wire_len double")
+    moved = [(x + 60.0 * (n == 5), y) for n, (x, y) in enumerate(ZIGZAG, 1)]
+    for points, code in ((ZIGZAG, 0), (moved, 1)):
+        piece = _piece(spark, points, shift=(10.0, 20.0), numbers=numbers)
+        if missing:
+            piece = piece.withColumn("pad_x", F.when(F.col("line_no") != missing, F.col("pad_x")))
+        assert [r.code for r in G.inspect_by_geometry(piece, template).collect()] == [code]
+
+
 def test_inspect_by_geometry_ignores_numbering(spark, sf01):
     st = G.inspection.stages_for(spark, sf01)
     plain = G.inspect_by_geometry(st.comparable, st.templates)

@@ -5,6 +5,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from bondlens.operators import pieces
 from bondlens.plans import inspection
 from bondlens.plans.inspection_sql import INSPECT_PIECES_SQL
 from tests.compare import assert_same, duck
@@ -23,11 +24,14 @@ def _stuck_copy(spark, sf01, folder):
     return busiest
 
 
-def test_stuck_counter_is_judged_exactly(spark, sf01, tmp_path):
+def test_stuck_counter_is_judged_exactly(spark, sf01, tmp_path, monkeypatch):
+    # So low that the stuck piece of this small table is over it.
+    monkeypatch.setattr(pieces, "MOST_PIECE_ROWS", 1000)
     folder = str(tmp_path / "stuck")
     busiest = _stuck_copy(spark, sf01, folder)
     verdicts = inspection.inspect_pieces_query(spark, folder)
     assert_same(verdicts, duck(folder), INSPECT_PIECES_SQL)
+    assert "LeftAnti, BuildRight" in verdicts._jdf.queryExecution().executedPlan().toString()
     stuck_geometry = verdicts.where((F.col("sim_id") == busiest) & F.col("code").isin(0, 1)).count()
     assert stuck_geometry == 0
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from bondlens.functions import times
 from bondlens.plans import bom, equipment, incremental, reports
 
 QUERIES = [
@@ -16,6 +17,20 @@ QUERIES = [
 ]
 
 
+def test_hour_that_a_session_zone_skips(spark):
+    text = "2026-03-08 02:30:00.25"
+    moment = times.ts_lit(text)
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = spark.range(1).select(
+            times.utc_text(moment, "yyyy-MM-dd HH:mm:ss"), times.utc_text_with_fraction(moment),
+            times.utc_date(moment).cast("string"), times.utc_text_with_fraction(times.utc_trunc("hour", moment)),
+            times.utc_text(times.ts_lit(None), "yyyy")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tuple(row) == (text[:19], text, text[:10], "2026-03-08 02:00:00", None)
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=[q.__name__ for q in QUERIES])
 def test_same_rows_in_another_session_zone(spark, sf001, query):
     def rows():
