@@ -1,18 +1,18 @@
 """Toxic language, told by two Kneser-Ney models: one of toxic texts, one of ordinary texts.
 
-The models count beginnings of words, so that inflected forms of a rare expression
-share their evidence. Each discounts its own counts and gives what it takes off to a
-backoff distribution that both share: in how many different words of the whole corpus
-an expression occurs. A text's figure is the largest difference of log-likelihoods a word,
-over its passages of equal length; a logistic curve fitted to the labelled rows turns
-it into a score.
+The models spell words letter by letter, given the word's beginning, so that all forms of
+a rare expression share the evidence of their stem, however long it is. Each discounts its
+own counts and gives what it takes off to a backoff distribution that both share: how many
+different words of the whole corpus go on with a letter. A text's figure is the difference of
+log-likelihoods over its telling words, for each word of the text; a logistic curve fitted to
+the labelled rows turns it into a score.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,32 +25,35 @@ from bondlens.llm.tables import cut, without
 
 WORDS = re.compile(r"\w+").findall
 DISCOUNT = 0.75
+# A word is telling if toxic texts use it e**3, or 20, times as often; beyond e**5 it counts no more.
+TELLING, MOST = 3.0, 5.0
 
 
 def expressions(text: str | None, letters: int) -> list[str]:
-    """The first letters of every word, in lower case; none for a null text."""
-    return [word[:letters] for word in WORDS((text or "").lower())]
+    """Every word in lower case with a space at its end, cut to ``letters``; none for a null text."""
+    return [(word + " ")[:letters] for word in WORDS((text or "").lower())]
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios of expressions and the curve from figures to scores."""
+    """Log-likelihood ratios of word beginnings and the curve from figures to scores."""
 
     ratios: dict[str, float]
     letters: int
-    passage: int
     slope: float = 1.0
     middle: float = 0.0
 
+    def ratio(self, word: str) -> float:
+        """That of the longest known beginning; letters after it are as likely in either model."""
+        while word and word not in self.ratios:
+            word = word[:-1]
+        return self.ratios.get(word, 0.0)
+
     def figure(self, text: str | None) -> float:
-        """The largest mean ratio over passages; shorter texts count as one passage."""
-        get = self.ratios.get
-        found = [get(word, 0.0) for word in expressions(text, self.letters)]
-        if not any(found):
-            return 0.0
-        sums = np.concatenate([[0.0], np.cumsum(found)])
-        ends = np.minimum(np.arange(len(found)) + self.passage, len(found))
-        return float((sums[ends] - sums[:-1]).max() / self.passage)
+        """Logarithm of the mean ratio, to which only telling words add; short texts weigh a little less."""
+        words = expressions(text, self.letters)
+        found = sum(min(ratio, MOST) for ratio in map(self.ratio, words) if ratio > TELLING)
+        return math.log(0.001 + found / (len(words) + 30))
 
     def score(self, text: str | None) -> float:
         power = self.slope * (self.figure(text) - self.middle)
@@ -91,69 +94,80 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame
             .select("doc_id", "_toxic", (F.pmod(F.xxhash64("_begin"), F.lit(5)) == 0).alias("_aside")))
 
 
-def expression_counts(documents: DataFrame, letters: int) -> DataFrame:
-    """For each expression: its forms, and its occurrences in ordinary and toxic texts.
+def beginning_counts(documents: DataFrame, letters: int) -> DataFrame:
+    """For each beginning of a word: how many words have it, and how often ordinary and toxic texts do.
 
-    Forms are words that differ in length or last letter, told apart in 64 bits.
+    A text counts once for each of its words, so that one which repeats itself weighs no more.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        forms, own = defaultdict(int), (Counter(), Counter())
+        known, own = set(), (Counter(), Counter())
 
         def rows():
-            return pd.DataFrame(
-                [(w, n - (n >> 63 << 64), own[0][w], own[1][w]) for w, n in forms.items()],
-                columns=["expression", "forms", "ordinary", "toxic"])
+            return pd.DataFrame([(word, own[0][word], own[1][word]) for word in known],
+                                columns=["word", "ordinary", "toxic"])
 
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["_toxic"]):
-                words = WORDS((text or "").lower())
-                for word in set(words):
-                    forms[word[:letters]] |= 1 << (7 * len(word) + ord(word[-1]) & 63)
+                words = set(expressions(text, letters))
+                known.update(words)
                 if toxic in (0, 1):
-                    own[int(toxic)].update([word[:letters] for word in words])
-            if len(forms) > 500_000:
+                    own[int(toxic)].update(words)
+            if len(known) > 500_000:
                 yield rows()
-                forms, own = defaultdict(int), (Counter(), Counter())
+                known, own = set(), (Counter(), Counter())
         yield rows()
 
-    return (documents.select("text", "_toxic")
-            .mapInPandas(count, "expression string, forms long, ordinary long, toxic long")
-            .groupBy("expression")
-            .agg(F.bit_count(F.bit_or("forms")).cast("long").alias("forms"),
-                 F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
-
+    totals = [F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")]
+    words = (documents.select("text", "_toxic").mapInPandas(count, "word string, ordinary long, toxic long")
+             .groupBy("word").agg(*totals))
+    beginnings = F.explode(F.transform(F.sequence(F.lit(0), F.length("word")), lambda n: F.left("word", n)))
+    return (words.select(beginnings.alias("beginning"), "ordinary", "toxic").groupBy("beginning")
+            .agg(F.count(F.lit(1)).alias("words"), *totals))
 
-def log_ratios(counts: pd.DataFrame, all_forms: int) -> dict[str, float]:
-    """Kneser-Ney log-likelihood ratio of each expression that a labelled text holds."""
-    shared = counts["forms"].to_numpy() / max(1, all_forms)
-    chances = []
-    for name in ("ordinary", "toxic"):
-        own = counts[name].to_numpy()
-        total, kinds = max(1, own.sum()), max(1, np.count_nonzero(own))
-        chances.append((np.maximum(own - DISCOUNT, 0) + DISCOUNT * kinds * shared) / total)
-    ratios = np.log(chances[1] / chances[0])
-    return dict(zip(counts["expression"], ratios.tolist()))
 
+def log_ratios(counts: pd.DataFrame) -> dict[str, float]:
+    """Kneser-Ney log-likelihood ratio of each beginning, the sum of those of its letters.
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, letters: int = 4, passage: int = 10,
-                 most_labelled: int = 100_000) -> ToxicityModel:
+    ``counts`` holds the empty beginning and, with each other one, that which is a letter shorter.
+    """
+    counts = counts.sort_values("beginning", key=lambda texts: texts.str.len())
+    texts = counts["beginning"].tolist()
+    place = {text: n for n, text in enumerate(texts)}
+    shorter = np.array([place[text[:-1]] for text in texts])
+    words = counts["words"].to_numpy()
+    ratios = np.zeros(len(texts))
+    for name, sign in (("toxic", 1), ("ordinary", -1)):
+        seen = counts[name].to_numpy()
+        own = np.maximum(seen - DISCOUNT, 0)
+        own[0] = 0
+        # What the discounts took off, and beginnings too rare to be listed, go to the shared distribution.
+        free = (seen - np.bincount(shorter, own, len(texts)))[shorter]
+        free[seen[shorter] == 0] = 1
+        ratios += sign * np.log((own + free * words / words[shorter]) / np.maximum(seen[shorter], 1))
+    ratios[0] = 0
+    for n in range(1, len(texts)):
+        ratios[n] += ratios[shorter[n]]
+    return dict(zip(texts, ratios.tolist()))
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame, letters: int = 8,
+                 most_labelled: int = 100_000, least_seen: int = 3) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) and the texts of all ``documents``.
 
     At most ``most_labelled`` labelled rows are used, which bounds the model: it keeps
-    only expressions that they hold. The shared backoff counts cover every document.
+    only word beginnings that they hold ``least_seen`` times. The shared backoff counts
+    cover every document.
     Without any toxic, or any ordinary, labelled text all scores are 0.5 or less.
     """
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     sample = cut(labelled_sample(texts, labels, most_labelled))
     texts = texts.join(F.broadcast(sample), "doc_id", "left")
     learnt = texts.withColumn("_toxic", F.when(~F.col("_aside"), F.col("_toxic")))
-    counts = expression_counts(learnt, letters).persist()
-    all_forms = counts.agg(F.sum("forms")).first()[0] or 0
-    known = counts.where("ordinary + toxic > 0").toPandas()
-    counts.unpersist()
+    known = beginning_counts(learnt, letters).where(
+        (F.col("beginning") == "") | (F.col("ordinary") + F.col("toxic") >= least_seen)).toPandas()
     seen = len(known) and known["toxic"].any() and known["ordinary"].any()
-    model = ToxicityModel(log_ratios(known, all_forms) if seen else {}, letters, passage)
+    model = ToxicityModel(log_ratios(known) if seen else {}, letters)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

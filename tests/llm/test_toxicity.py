@@ -44,6 +44,5 @@ def test_held_out_accuracy(spark, root):
     rows = score_toxicity(table, model).join(labels.where(held_out(F.col("doc_id"))), "doc_id").select(
         (F.col("score") >= 0.7).cast("int"), "toxic").collect()
     found = [toxic for said, toxic in rows if said]
-    # In this small table about a third of the toxic texts hold no word that marks others too.
-    assert sum(found) >= 0.55 * sum(toxic for _, toxic in rows)
-    assert sum(found) >= 0.85 * len(found)
+    assert sum(found) >= 0.9 * sum(toxic for _, toxic in rows)
+    assert sum(found) >= 0.93 * len(found)
