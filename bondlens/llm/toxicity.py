@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -49,15 +50,19 @@ class ToxicityModel:
             word = word[:-1]
         return self.ratios.get(word, 0.0)
 
-    def figure(self, text: str | None) -> float:
+    def figures(self, texts: pd.Series) -> pd.Series:
         """Logarithm of the mean ratio, to which only telling words add; short texts weigh a little less."""
-        words = expressions(text, self.letters)
-        found = sum(min(ratio, MOST) for ratio in map(self.ratio, words) if ratio > TELLING)
-        return math.log(0.001 + found / (len(words) + 30))
+        ratio = lru_cache(1 << 17)(self.ratio)
 
-    def score(self, text: str | None) -> float:
-        power = self.slope * (self.figure(text) - self.middle)
-        return 1 / (1 + math.exp(-max(-500.0, min(500.0, power))))
+        def figure(text: str | None) -> float:
+            words = expressions(text, self.letters)
+            found = sum([min(own, MOST) for own in map(ratio, words) if own > TELLING])
+            return math.log(0.001 + found / (len(words) + 30))
+
+        return texts.map(figure, na_action=None).astype(float)
+
+    def scores(self, texts: pd.Series) -> pd.Series:
+        return 1 / (1 + np.exp(-np.clip(self.slope * (self.figures(texts) - self.middle), -500, 500)))
 
 
 def fit_curve(figures: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -172,7 +177,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, letters: int = 8,
 
     @F.pandas_udf("double")
     def figure(texts: pd.Series) -> pd.Series:
-        return texts.map(shared.value.figure, na_action=None)
+        return shared.value.figures(texts)
 
     rows = texts.where("_aside").select(figure("text").alias("figure"), "_toxic").toPandas()
     model.slope, model.middle = fit_curve(rows["figure"].to_numpy(), rows["_toxic"].to_numpy())
@@ -187,7 +192,7 @@ def toxicity_of(spark: SparkSession, model: ToxicityModel):
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return texts.map(shared.value.score, na_action=None)
+        return shared.value.scores(texts)
 
     return lambda column: score(F.col(column).cast("string"))
 
