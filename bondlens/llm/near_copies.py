@@ -158,10 +158,16 @@ def similar_pairs(sets: list[np.ndarray], least: float) -> Iterator[tuple[int, i
 
 
 def _compare(least: float):
-    """Links found in each bucket: for every text how many, and a partner that ties it to the others."""
+    """Links found in each bucket: for every text how many, and the smallest row that they tie it to there."""
 
     def links(key: int, tiles: tuple[int, int], rows: list[dict]) -> Iterator[tuple[int, int, int]]:
-        found = {}
+        counts, lower = {}, {}
+
+        def lowest(row: int) -> int:
+            while lower.setdefault(row, row) != row:
+                lower[row] = row = lower[lower[row]]
+            return row
+
         for a, b in similar_pairs([np.frombuffer(r["strings"], np.uint32) for r in rows], least):
             one, two = rows[a], rows[b]
             # Across two tiles only pairs of both; a pair that meets in several buckets counts in one.
@@ -170,9 +176,10 @@ def _compare(least: float):
             if min(set(one["keys"]) & set(two["keys"])) != key:
                 continue
             for own, other in ((one, two), (two, one)):
-                count, low = found.get(own["row"], (0, own["row"]))
-                found[own["row"]] = count + other["copies"], min(low, other["row"])
-        return ((row, count, low) for row, (count, low) in found.items())
+                counts[own["row"]] = counts.get(own["row"], 0) + other["copies"]
+            low, high = sorted((lowest(one["row"]), lowest(two["row"])))
+            lower[high] = low
+        return ((row, count, lowest(row)) for row, count in counts.items())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for at in range(0, batch.num_rows, 500)

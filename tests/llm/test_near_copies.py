@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import permutations
 
 from bondlens.llm.near_copies import drop_near_copies, mark_near_copies, shingles
 from tests.llm.rows import documents, odd_texts
@@ -64,6 +65,18 @@ def test_large_groups_and_common_passages(spark):
     assert all(a[2] <= b[2] for a, b in zip(got, want))
 
 
+def test_chains_and_stars_stay_whole_in_every_row_order(spark):
+    """Stretches of one text are near copies of their neighbours only."""
+    rows = []
+    for size in (3, 4):
+        for n, order in enumerate(permutations(range(size))):
+            rows += [(len(rows) + at, " ".join(f"w{size}x{n}x{w}" for w in range(8 * step, 8 * step + 104)))
+                     for at, step in enumerate(order)]
+    want = sorted(expected(rows))
+    assert {r[2] for r in want} == {1, 2}
+    assert run(spark, rows, runs=12) == want
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(f"w{n}" for n in range(100))
     rows = [(1, text), (2, text + " more"), (3, None), (4, ""), (5, "other words"), (6, text)]
