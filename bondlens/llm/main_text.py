@@ -5,6 +5,7 @@ other containers. Those with the same counts on the same pages form an equivalen
 the classes found on most pages of a host, nested as their places say, are its template.
 What the template leaves open are slots. Slots of menus, adverts and the like are
 dropped by their names; where the template has an article, only its slots remain.
+Elsewhere texts that belong to the template themselves, such as a shop's name, are dropped.
 """
 
 from __future__ import annotations
@@ -71,8 +72,16 @@ def is_other(container: str) -> bool:
     return name in NEVER_MAIN or bool(OTHER.search(named))
 
 
+def text_token(text: str) -> str:
+    """What stands for a text among the places of a template, wherever on a page it is."""
+    return f"={xxh64_intdigest(text):x}"
+
+
 def main_text(html: str | None, template: set[str]) -> str:
-    """Texts of the remaining slots in page order, joined by one space; white space is one space."""
+    """Texts of the remaining slots in page order, joined by one space; white space is one space.
+
+    A page that holds nothing but its template's texts keeps them.
+    """
     article = {"article", "main"}
     found, inside = [], []
     for open_, text in blocks(html):
@@ -89,11 +98,15 @@ def main_text(html: str | None, template: set[str]) -> str:
             inside.append(first is not None and "/".join(open_[:first + 1]) in template)
     if any(inside):
         found = [text for text, own in zip(found, inside) if own]
+    else:
+        found = [text for text in found if text_token(text) not in template] or found
     return " ".join(found)
 
 
-def host_templates(pages: DataFrame, share: float = 0.5) -> DataFrame:
-    """``host`` and ``template``: the places of its containers, from classes on over ``share`` of its pages.
+def host_templates(pages: DataFrame, share: float = 0.5, least_pages: int = 3) -> DataFrame:
+    """``host`` and ``template``: places of containers, and texts, from classes on over ``share`` of its pages.
+
+    Texts must be on ``least_pages`` too: one on two pages may be an article and its printed form.
 
     Vectors of counts are compared by their sums of page hashes times counts, which add
     up in any order: tasks send one row for each host and container, however many pages.
@@ -111,10 +124,12 @@ def host_templates(pages: DataFrame, share: float = 0.5) -> DataFrame:
             for host, url, html in zip(batch["host"], batch["url"], batch["html"]):
                 page = xxh64_intdigest(f"{url}\n{html}")
                 places, before = Counter({"": 1}), ()
-                for open_, _ in blocks(html):
+                for open_, text in blocks(html):
                     if len(open_) > len(before):
                         places["/".join(open_)] += 1
                     before = open_
+                    if text and not text.isspace():
+                        places[text_token(" ".join(unescape(text).split()))] += 1
                 for place, n in places.items():
                     pages_with[host, place] += 1
                     vectors[host, place] += page * n
@@ -126,12 +141,13 @@ def host_templates(pages: DataFrame, share: float = 0.5) -> DataFrame:
     places = (pages.select("host", "url", "html").mapInPandas(count, "host string, place string, pages long, vector long")
               .groupBy("host", "place").agg(F.sum("pages").alias("pages"),
                                             F.sum(F.col("vector").cast("decimal(38,0)")).alias("vector")))
-    vector = F.expr("pmod(vector, 18446744073709551616BD)")
-    classes = places.groupBy("host", "pages", vector.alias("vector")).agg(F.collect_set("place").alias("places"))
+    places = cut(places.where(~F.col("place").startswith("=") | (F.col("pages") >= least_pages)))
     # The empty place stands on every page once, and so counts a host's pages.
-    return (classes.groupBy("host").agg(F.max("pages").alias("all"), F.collect_list(F.struct("pages", "places")).alias("c"))
-            .select("host", F.expr(f"flatten(transform(filter(c, x -> x.pages > {share} * all), x -> x.places))")
-                    .alias("template")))
+    hosts = places.where("place = ''").select("host", F.col("pages").alias("all"))
+    vector = F.expr("pmod(vector, 18446744073709551616BD)")
+    classes = (places.join(broadcast_if_small(hosts, 100), "host").where(F.col("pages") > share * F.col("all"))
+               .groupBy("host", "pages", vector.alias("vector")).agg(F.collect_set("place").alias("places")))
+    return classes.groupBy("host").agg(F.flatten(F.collect_list("places")).alias("template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -28,6 +28,16 @@ def test_small_pages(spark):
     assert run(spark, []) == {}
 
 
+def test_texts_of_the_template_are_dropped_without_an_article(spark):
+    plain = """<div id="header">Shop &amp; name</div><div class="text"><p>About {0}<p>More {0}</div><div class="bottom">(c) Firm</div>"""
+    rows = [(n, f"http://plain.example/{n}", plain.format(n)) for n in range(5)]
+    layouts = ["<div id='top'>Shop</div><article>{0}</article>", "<p>Shop</p><main>{0}</main>", "<div>Shop</div><div>{0}</div>"]
+    rows += [(n, f"http://mixed.example/{n}", layouts[n % 3].format(f"Text {n}")) for n in range(5, 14)]
+    rows += [(n, f"http://copies.example/{n}", "<p>Same text") for n in range(14, 18)]
+    want = {n: f"About {n} More {n}" if n < 5 else f"Text {n}" if n < 14 else "Same text" for n in range(18)}
+    assert run(spark, rows) == want
+
+
 def test_generated_pages_have_their_articles(spark, odd):
     pages = spark.read.parquet(f"{odd}/pages.parquet")
     got = {(r.page_id, r.url): r.text for r in extract_main_text(pages).collect()}
