@@ -34,14 +34,18 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
     long_enough = F.length(F.regexp_extract("hit", ASSIGNED, 1)) >= 6
     strong = found.where(F.col("kind").isNull() | F.col("kind").isin("access", "hex")
                          | ((F.col("kind") == "assign") & long_enough))
-    # Scopes are found through cells as long as a scope: parts within one lie in the same
-    # cell or in neighbours. A semi-join reports a candidate once, however many parts are near.
-    cell = F.floor(F.col("start") / scope)
+    # Scopes are found through cells as long as a scope: an identifier is filed under all that its
+    # scope touches, a candidate under all that it touches itself, so those within a scope share one.
+    def cells(begin, end):
+        return F.explode(F.sequence(F.floor(begin / scope), F.floor(end / scope)))
+
     access = found.where("kind = 'access'").select(
         F.col("row").alias("near"), F.col("start").alias("from"), F.col("end").alias("to"),
-        F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"))
+        cells(F.col("start") - scope, F.col("end") + scope).alias("cell"))
     mixed = F.col("hit").rlike("[0-9]") & F.col("hit").rlike("[a-z]") & F.col("hit").rlike("[A-Z]")
-    weak = found.where((F.col("kind") == "endpoint") | ((F.col("kind") == "key") & mixed)).withColumn("own", cell)
+    weak = found.where((F.col("kind") == "endpoint") | ((F.col("kind") == "key") & mixed)).withColumn(
+        "own", cells(F.col("start"), F.col("end")))
     linked = weak.join(access, (F.col("row") == F.col("near")) & (F.col("own") == F.col("cell"))
                        & (F.col("start") - F.col("to") <= scope) & (F.col("from") - F.col("end") <= scope), "left_semi")
+    linked = linked.dropDuplicates(["row", "kind", "start"])
     return by_document(strong.unionByName(linked.drop("own")), KINDS)
