@@ -87,16 +87,16 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame
     """At most ``most`` labelled ids, the same ones each time; an id counts as toxic if any row says so.
 
     One in five is set aside (``_aside``) for the curve.
-    Of labelled texts that begin alike only one is kept, since many copies of a text
-    would make its rare words look typical.
+    Of equal labelled texts only one is kept, since many copies of a text would make its
+    rare words look typical.
     """
     sample = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
               .agg(F.max("toxic").alias("_toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     return (texts.join(F.broadcast(sample), "doc_id")
-            .groupBy(F.xxhash64(F.substring("text", 1, 200)).alias("_begin"), "_toxic")
+            .groupBy(F.xxhash64("text").alias("_copies"), "_toxic")
             .agg(F.min("doc_id").alias("doc_id"))
-            .select("doc_id", "_toxic", (F.pmod(F.xxhash64("_begin"), F.lit(5)) == 0).alias("_aside")))
+            .select("doc_id", "_toxic", (F.pmod(F.xxhash64("_copies"), F.lit(5)) == 0).alias("_aside")))
 
 
 def beginning_counts(documents: DataFrame, letters: int) -> DataFrame:

@@ -29,6 +29,15 @@ def test_small_rows(spark):
     assert all(0 <= r.score < 0.5 for r in score_toxicity(extra, model).collect())
 
 
+def test_texts_that_share_a_long_header_are_all_learnt_from(spark):
+    rng, header = random.Random(4), "the same header of every page " * 10
+    rows = [(n, header + made_up(n, n % 5 == 0, rng)) for n in range(400)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(300)], "doc_id long, toxic int")
+    table = documents(spark, rows)
+    scores = {r.doc_id: r.score for r in score_toxicity(table, fit_toxicity(table, labels)).collect()}
+    assert all((scores[n] >= 0.7) == (n % 5 == 0) for n in range(300, 400))
+
+
 def test_without_evidence_nothing_is_toxic(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     for labels in (none, spark.createDataFrame([(0, 1)], "doc_id long, toxic int")):
