@@ -149,14 +149,15 @@ class Plan:
             for space in range(length, self.full):
                 while left and room[space]:
                     sequence, count = room[space].pop()
-                    taken = min(left, count)
-                    self._place(length, taken, sequence, self.full - space)
-                    if taken < count:
-                        room[space].append((sequence + taken, count - taken))
-                    room[space - length].append((sequence, taken))
-                    left -= taken
-                    if space - length >= length:
-                        break
+                    # A sequence that has taken a piece is the fullest, so it takes all that it has room for.
+                    taken = min(space // length, left)
+                    filled = min(left // taken, count)
+                    for n in range(taken):
+                        self._place(length, filled, sequence, self.full - space + n * length)
+                    if filled < count:
+                        room[space].append((sequence + filled, count - filled))
+                    room[space - taken * length].append((sequence, filled))
+                    left -= taken * filled
                 if not left:
                     break
             each = self.full // length

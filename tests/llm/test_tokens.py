@@ -102,6 +102,15 @@ def test_plans_place_every_piece_once(seed):
         assert plan.sequences <= 1.01 * best_fit(counts) + 1
 
 
+@pytest.mark.parametrize("pieces", [{1500: 1000, 100: 5000}, {1500: 1000, 100: 4321}, {1100: 70, 300: 400, 7: 9000}])
+def test_few_lengths_fill_sequences_like_best_fit(pieces):
+    counts = np.zeros(2049, np.int64)
+    counts[list(pieces)] = list(pieces.values())
+    plan = plan_sequences(counts)
+    assert (plan.used == counts).all()
+    assert plan.sequences <= best_fit(counts)
+
+
 def check_archive(spark, table, path, **options):
     write_archive(table, path, WORDS, **options)
     rows = sorted(((r.doc_id, r.text or "") for r in table.collect()),
