@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondlens.llm import (archive, contamination, credentials, exact_copies, main_text, near_copies,
-                          packing, personal_data, repeated_passages, toxicity)
+from bondlens.llm import (alignment, archive, contamination, credentials, exact_copies, main_text, near_copies,
+                          packing, personal_data, ranking, repeated_passages, shards, toxicity)
 from bondlens.llm.tables import read_text_table
 from bondlens.session import work_path
 
@@ -114,3 +114,28 @@ def repeated_passages_query(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = repeated_passages.remove_repeated_passages(
         read_text_table(spark, base_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def ranking_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that answer each benchmark item best."""
+    return ranking.rank_documents(read_text_table(spark, base_dir, "documents"),
+                                  read_text_table(spark, base_dir, "benchmark"))
+
+
+def alignment_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary split every document, and how usual their links are."""
+    aligned = alignment.align_tokenizers(read_text_table(spark, base_dir, "documents"),
+                                         tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          digest.alias("groups_sha256"))
+
+
+def shards_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document lies in 16 shards of nearly equal size."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    rows = read_text_table(spark, base_dir, "documents").select(
+        "doc_id", shards.text_bytes().alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = shards.assign_shards(rows, shards=16, order_by=["doc_id", "size", "text_crc32"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))

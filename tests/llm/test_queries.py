@@ -15,6 +15,9 @@ COLUMNS = {
     queries.personal_data_query: "doc_id n_email n_ip n_card n_phone base_sha256 spans",
     queries.contamination_query: "doc_id n_words n_hit n_items items_sha256 contaminated",
     queries.near_copies_query: "doc_id group_id copy_id n_links",
+    queries.ranking_query: "item_id rank doc_id score",
+    queries.alignment_query: "doc_id n_a n_b n_groups n_links n_best count_sum groups_sha256",
+    queries.shards_query: "doc_id size text_crc32 law shard slot grown_shard",
 }
 
 
@@ -24,4 +27,7 @@ def test_query(spark, odd, query):
     assert out.columns == COLUMNS[query].split()
     table = "pages" if "page_id" in out.columns else "documents"
     rows = spark.read.parquet(f"{odd}/{table}.parquet").count()
-    assert out.count() >= rows if "piece" in out.columns else out.count() == rows
+    if "rank" in out.columns:
+        assert 0 < out.count() <= 50 * spark.read.parquet(f"{odd}/benchmark.parquet").count()
+    else:
+        assert out.count() >= rows if "piece" in out.columns else out.count() == rows
