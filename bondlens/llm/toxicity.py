@@ -19,6 +19,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,10 @@ WORDS = re.compile(r"\w+").findall
 DISCOUNT = 0.75
 # A word is telling if toxic texts use it e**3, or 20, times as often; beyond e**5 it counts no more.
 TELLING, MOST = 3.0, 5.0
+# The figure of a text without a telling word.
+NO_EVIDENCE = math.log(0.001)
+# Parts of the labelled texts, each judged by a model of the others.
+PARTS = 4
 
 
 def expressions(text: str | None, letters: int) -> list[str]:
@@ -57,7 +63,7 @@ class ToxicityModel:
         def figure(text: str | None) -> float:
             words = expressions(text, self.letters)
             found = sum([min(own, MOST) for own in map(ratio, words) if own > TELLING])
-            return math.log(0.001 + found / (len(words) + 30))
+            return math.log(math.exp(NO_EVIDENCE) + found / (len(words) + 30))
 
         return texts.map(figure, na_action=None).astype(float)
 
@@ -66,9 +72,16 @@ class ToxicityModel:
 
 
 def fit_curve(figures: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and middle of a logistic curve, by Newton's method with a weak prior."""
+    """Slope and middle of a logistic curve, by Newton's method with a weak prior.
+
+    Toxic texts without a telling word look like any other, so no curve can find them; left in,
+    they would flatten it where labels are few. If none is left, the models tell nothing apart,
+    and the curve keeps every score at 0.5 or less.
+    """
+    kept = (toxic == 0) | (figures > NO_EVIDENCE + 1e-9)
+    figures, toxic = figures[kept], toxic[kept]
     if not len(figures) or toxic.all() or not toxic.any():
-        return 1.0, 0.0
+        return 1.0, math.log(MOST)
     x = np.stack([figures, np.ones(len(figures))], 1)
     weights = np.zeros(2)
     for _ in range(50):
@@ -86,9 +99,8 @@ def fit_curve(figures: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 def labelled_sample(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """At most ``most`` labelled ids, the same ones each time; an id counts as toxic if any row says so.
 
-    One in five is set aside (``_aside``) for the curve.
-    Of equal labelled texts only one is kept, since many copies of a text would make its
-    rare words look typical.
+    ``_part`` deals them to ``PARTS`` parts. Of equal labelled texts only one is kept, since
+    many copies of a text would make its rare words look typical.
     """
     sample = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
               .agg(F.max("toxic").alias("_toxic"))
@@ -96,92 +108,111 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame
     return (texts.join(F.broadcast(sample), "doc_id")
             .groupBy(F.xxhash64("text").alias("_copies"), "_toxic")
             .agg(F.min("doc_id").alias("doc_id"))
-            .select("doc_id", "_toxic", (F.pmod(F.xxhash64("_copies"), F.lit(5)) == 0).alias("_aside")))
+            .select("doc_id", "_toxic", F.pmod(F.xxhash64("_copies"), F.lit(PARTS)).cast("int").alias("_part")))
 
 
 def beginning_counts(documents: DataFrame, letters: int) -> DataFrame:
-    """For each beginning of a word: how many words have it, and how often ordinary and toxic texts do.
+    """For each beginning of a word: how many words have it, and how many times each part's ordinary
+    (``seen0``, ``seen2``, ...) and toxic texts (``seen1``, ``seen3``, ...) do.
 
     A text counts once for each of its words, so that one which repeats itself weighs no more.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, own = set(), (Counter(), Counter())
+        known, own = set(), {}
 
         def rows():
-            return pd.DataFrame([(word, own[0][word], own[1][word]) for word in known],
-                                columns=["word", "ordinary", "toxic"])
+            found = [(word, None, 0) for word in known]
+            found += [(word, kind, n) for kind, words in own.items() for word, n in words.items()]
+            return pd.DataFrame(found, columns=["word", "kind", "n"]).astype({"kind": "Int32"})
 
         for batch in batches:
-            for text, toxic in zip(batch["text"], batch["_toxic"]):
+            for text, kind in zip(batch["text"], batch["_kind"]):
                 words = set(expressions(text, letters))
                 known.update(words)
-                if toxic in (0, 1):
-                    own[int(toxic)].update(words)
+                if kind >= 0:
+                    own.setdefault(int(kind), Counter()).update(words)
             if len(known) > 500_000:
                 yield rows()
-                known, own = set(), (Counter(), Counter())
+                known, own = set(), {}
         yield rows()
 
-    totals = [F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")]
-    words = (documents.select("text", "_toxic").mapInPandas(count, "word string, ordinary long, toxic long")
-             .groupBy("word").agg(*totals))
+    kind = F.coalesce(2 * F.col("_part") + F.when(F.col("_toxic") > 0, 1).otherwise(0), F.lit(-1))
+    words = (documents.select("text", kind.alias("_kind")).mapInPandas(count, "word string, kind int, n long")
+             .groupBy("word").agg(*[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"seen{k}")
+                                    for k in range(2 * PARTS)]))
     beginnings = F.explode(F.transform(F.sequence(F.lit(0), F.length("word")), lambda n: F.left("word", n)))
-    return (words.select(beginnings.alias("beginning"), "ordinary", "toxic").groupBy("beginning")
-            .agg(F.count(F.lit(1)).alias("words"), *totals))
-
-
-def log_ratios(counts: pd.DataFrame) -> dict[str, float]:
-    """Kneser-Ney log-likelihood ratio of each beginning, the sum of those of its letters.
-
-    ``counts`` holds the empty beginning and, with each other one, that which is a letter shorter.
-    """
-    counts = counts.sort_values("beginning", key=lambda texts: texts.str.len())
-    texts = counts["beginning"].tolist()
-    place = {text: n for n, text in enumerate(texts)}
-    shorter = np.array([place[text[:-1]] for text in texts])
-    words = counts["words"].to_numpy()
-    ratios = np.zeros(len(texts))
-    for name, sign in (("toxic", 1), ("ordinary", -1)):
-        seen = counts[name].to_numpy()
-        own = np.maximum(seen - DISCOUNT, 0)
-        own[0] = 0
-        # What the discounts took off, and beginnings too rare to be listed, go to the shared distribution.
-        free = (seen - np.bincount(shorter, own, len(texts)))[shorter]
-        free[seen[shorter] == 0] = 1
-        ratios += sign * np.log((own + free * words / words[shorter]) / np.maximum(seen[shorter], 1))
-    ratios[0] = 0
-    for n in range(1, len(texts)):
-        ratios[n] += ratios[shorter[n]]
-    return dict(zip(texts, ratios.tolist()))
-
-
-def fit_toxicity(documents: DataFrame, labels: DataFrame, letters: int = 8,
+    seen = [f"seen{k}" for k in range(2 * PARTS)]
+    return (words.select(beginnings.alias("beginning"), *seen).groupBy("beginning")
+            .agg(F.count(F.lit(1)).alias("words"), *[F.sum(c).alias(c) for c in seen]))
+
+
+class Beginnings:
+    """Counted beginnings as arrays. Each but the empty one stands with that which is a letter shorter."""
+
+    def __init__(self, counts: pa.Table):
+        self.texts = counts["beginning"].combine_chunks()
+        self.length = pc.utf8_length(self.texts).to_numpy(zero_copy_only=False)
+        self.shorter = pc.index_in(pc.utf8_slice_codeunits(self.texts, 0, -1),
+                                   value_set=self.texts).to_numpy(zero_copy_only=False)
+        self.words = counts["words"].to_numpy()
+        self.seen = np.stack([counts[f"seen{k}"].to_numpy() for k in range(2 * PARTS)])
+
+    def log_ratios(self, least_seen: int, without_part: int | None = None) -> dict[str, float]:
+        """Kneser-Ney log-likelihood ratio of each beginning, the sum of those of its letters.
+
+        Only ratios that tell are kept, and those of longer beginnings, which overrule them.
+        """
+        learnt = [k for k in range(2 * PARTS) if k // 2 != without_part]
+        kinds = [self.seen[[k for k in learnt if k % 2 == toxic]].sum(0) for toxic in (1, 0)]
+        if not len(self.words) or not all(seen.any() for seen in kinds):
+            return {}
+        known = (kinds[0] + kinds[1] >= least_seen) | (self.length == 0)
+        shorter, ratios = self.shorter, np.zeros(len(self.words))
+        for seen, sign in zip(kinds, (1, -1)):
+            own = np.where(known & (self.length > 0), np.maximum(seen - DISCOUNT, 0), 0)
+            # What the discounts took off, and beginnings too rare to be listed, go to the shared distribution.
+            free = (seen - np.bincount(shorter, own, len(own)))[shorter]
+            free[seen[shorter] == 0] = 1
+            ratios += sign * np.log((own + free * self.words / self.words[shorter]) / np.maximum(seen[shorter], 1))
+        ratios[self.length == 0] = 0
+        tells = np.zeros(len(ratios), bool)
+        for length in range(1, int(self.length.max()) + 1):
+            rows = np.flatnonzero((self.length == length) & known)
+            ratios[rows] += ratios[shorter[rows]]
+            tells[rows] = (ratios[rows] > TELLING) | tells[shorter[rows]]
+        return dict(zip(self.texts.filter(pa.array(tells)).to_pylist(), ratios[tells].tolist()))
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame, letters: int = 32,
                  most_labelled: int = 100_000, least_seen: int = 3) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) and the texts of all ``documents``.
 
     At most ``most_labelled`` labelled rows are used, which bounds the model: it keeps
     only word beginnings that they hold ``least_seen`` times. The shared backoff counts
-    cover every document.
+    cover every document. The curve from figures to scores is fitted to every labelled row,
+    each judged by a model that learnt from the other parts only.
     Without any toxic, or any ordinary, labelled text all scores are 0.5 or less.
     """
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     sample = cut(labelled_sample(texts, labels, most_labelled))
     texts = texts.join(F.broadcast(sample), "doc_id", "left")
-    learnt = texts.withColumn("_toxic", F.when(~F.col("_aside"), F.col("_toxic")))
-    known = beginning_counts(learnt, letters).where(
-        (F.col("beginning") == "") | (F.col("ordinary") + F.col("toxic") >= least_seen)).toPandas()
-    seen = len(known) and known["toxic"].any() and known["ordinary"].any()
-    model = ToxicityModel(log_ratios(known) if seen else {}, letters)
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    seen = sum(F.col(f"seen{k}") for k in range(2 * PARTS))
+    known = Beginnings(beginning_counts(texts, letters).where((F.col("beginning") == "") | (seen >= least_seen))
+                       .toArrow())
+    model = ToxicityModel(known.log_ratios(least_seen), letters)
+    parts = documents.sparkSession.sparkContext.broadcast(
+        [ToxicityModel(known.log_ratios(least_seen, part), letters) for part in range(PARTS)])
 
     @F.pandas_udf("double")
-    def figure(texts: pd.Series) -> pd.Series:
-        return shared.value.figures(texts)
+    def figure(texts: pd.Series, part: pd.Series) -> pd.Series:
+        found = [parts.value[n].figures(own) for n, own in texts.groupby(part)]
+        return pd.concat(found).reindex(texts.index) if found else texts.astype(float)
 
-    rows = texts.where("_aside").select(figure("text").alias("figure"), "_toxic").toPandas()
+    rows = texts.where("_part is not null").select(figure("text", "_part").alias("figure"), "_toxic").toPandas()
+    parts.destroy()
     model.slope, model.middle = fit_curve(rows["figure"].to_numpy(), rows["_toxic"].to_numpy())
-    if not seen:
+    if not model.ratios:
         model.middle = 1.0
     return model
 

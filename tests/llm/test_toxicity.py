@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from bondlens.llm.queries import held_out
@@ -45,13 +46,14 @@ def test_without_evidence_nothing_is_toxic(spark):
         assert all(r.score <= 0.5 for r in score_toxicity(documents(spark, ["a b c", None]), model).collect())
 
 
-def test_held_out_accuracy(spark, root):
-    base = f"{root}/sf0.1"
+@pytest.mark.parametrize("folder, caught, right", [("sf0.1", 0.9, 0.93), ("sf0.01", 0.8, 0.9), ("odd", 0.8, 0.9)])
+def test_held_out_accuracy(spark, root, folder, caught, right):
+    base = f"{root}/{folder}"
     table = spark.read.parquet(f"{base}/documents.parquet")
     labels = spark.read.parquet(f"{base}/labels.parquet")
     model = fit_toxicity(table, labels.where(~held_out(F.col("doc_id"))))
-    rows = score_toxicity(table, model).join(labels.where(held_out(F.col("doc_id"))), "doc_id").select(
-        (F.col("score") >= 0.7).cast("int"), "toxic").collect()
+    rows = score_toxicity(table, model).join(labels.where(held_out(F.col("doc_id"))), "doc_id").where(
+        "toxic is not null").select((F.col("score") >= 0.7).cast("int"), "toxic").collect()
     found = [toxic for said, toxic in rows if said]
-    assert sum(found) >= 0.9 * sum(toxic for _, toxic in rows)
-    assert sum(found) >= 0.93 * len(found)
+    assert sum(found) >= caught * sum(toxic or 0 for _, toxic in rows)
+    assert sum(found) >= right * len(found)
