@@ -4,16 +4,17 @@ A first pass aligns all texts and notes the pairs of ids that overlap. The disti
 get a minimal perfect hash, a number from 0 for each without gaps, so that counts are plain
 vectors: every task fills one, and they are added up as a tree. The second pass aligns the
 texts again and looks their pairs up; the stored keys prove that a number belongs to its pair.
+
+Batches are aligned as one long text. Where a token of either side ends, one link ends; where
+tokens of both do, a group.
 """
 
 from __future__ import annotations
 
+import os
 import re
-import struct
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,94 +22,98 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from bondlens.llm.near_copies import mixed
 from bondlens.llm.tables import stored
-from bondlens.llm.tokens import TokenEncoder
-
-# Unicode white space. No token of either vocabulary reaches from another character
-# to a space or line end that follows it, so a text may be cut there.
-WHITE = "\t-\r \x85\xa0  -     　"
-UNUSUAL = re.compile(f"(?![ \n])[{WHITE}]").search
-WORDS = re.compile(r"[ \n]+[^ \n]*").findall
-CUTS = re.compile(f"(?<=[^{WHITE}])(?=[ \n])").split
+from bondlens.llm.tokens import byte_letters
+
 SLOTS = 1 << 16
+DOCUMENTS = 500
 
 
-def words_of_text(text: str) -> list[str]:
-    """The text after a space, cut before white space into parts that are encoded alone."""
-    return CUTS(" " + text) if UNUSUAL(text) else WORDS(" " + text)
-
-
-def link(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> tuple[list[tuple[int, int]], list[str]]:
-    """Overlapping ids of two lists of ``(id, bytes)`` over the same bytes, and the groups they form."""
-    pairs, groups, first, i, j = [], [], (0, 0), 0, 0
-    end_a, end_b = a[0][1], b[0][1]
-    while True:
-        pairs.append((a[i][0], b[j][0]))
-        ahead = end_a - end_b
-        if ahead <= 0:
-            i += 1
-        if ahead >= 0:
-            j += 1
-        if not ahead:
-            groups.append("|".join(",".join(str(t[0]) for t in part)
-                                   for part in (a[first[0]:i], b[first[1]:j])))
-            first = i, j
-            if i == len(a):
-                return pairs, groups
-        if ahead <= 0:
-            end_a += a[i][1]
-        if ahead >= 0:
-            end_b += b[j][1]
-
-
-class Aligner(dict):
-    """``(n_a, n_b, n_groups, groups, pairs)`` of each part of a text; None where the bytes differ."""
-
-    def __init__(self, byte_tokenizer: str, piece_model: str, most: int = 150_000):
-        super().__init__()
-        self.most = most
-        self.bytes = TokenEncoder(byte_tokenizer, remembered_words=0)
-        values = {letter: byte for byte, letter in self.bytes.letters.items()}
-        self.a = {i: bytes(values[c] for c in entry) for entry, i in self.bytes.tokenizer.get_vocab().items()
-                  if all(c in values for c in entry)}
-        self.pieces = SentencePieceProcessor(model_file=piece_model)
-        self.space = self.pieces.piece_to_id("▁")
-        self.b = [bytes.fromhex(p[3:5]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode()
-                  for p in map(self.pieces.id_to_piece, range(self.pieces.get_piece_size()))]
-
-    def __missing__(self, word: str):
-        if len(self) >= self.most:
-            self.clear()
-        packed = self.bytes.pieces(word)
-        a = struct.unpack(f"<{len(packed) // 4}I", packed)
-        # The model puts a space before what it encodes: that of the word, or one to drop.
-        # It adds none to an empty text, such as the word of a space that ends the text.
-        if word == " ":
-            b = [self.space]
-        else:
-            b = self.pieces.encode(word[1:]) if word[0] == " " else self.pieces.encode(word)[1:]
-        whole = word.encode("utf-8", "surrogatepass")
-        if b"".join(map(self.a.__getitem__, a)) != whole or b"".join(map(self.b.__getitem__, b)) != whole:
-            found = None
-        else:
-            pairs, groups = link([(t, len(self.a[t])) for t in a], [(t, len(self.b[t])) for t in b])
-            found = len(a), len(b), len(groups), ";".join(groups), tuple(x << 32 | y for x, y in pairs)
-        self[word] = found
-        return found
+class Vocabularies:
+    """A byte-level tokenizer (A) and a piece model (B) with the bytes that their ids stand for."""
 
-    def align(self, text: str | None) -> tuple[list[str], list[tuple]]:
-        """The text's parts and what is known of each; none when its bytes don't come back."""
-        words = words_of_text(text) if text else []
-        found = [self[word] for word in words]
-        return ([], []) if None in found else (words, found)
+    def __init__(self, byte_tokenizer: str, piece_model: str):
+        # Spark runs a task for each core; the library's own threads would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(byte_tokenizer)
+        self.tokenizer.encode_special_tokens = True
+        self.pieces = SentencePieceProcessor(model_file=piece_model)
+        values = {letter: byte for byte, letter in byte_letters().items()}
+        entries = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.a = [bytes(values.get(c, 0) for c in entry or "") for entry in entries]
+        self.b = [bytes.fromhex(piece[3:5]) if re.fullmatch("<0x[0-9A-F]{2}>", piece)
+                  else piece.replace("▁", " ").encode()
+                  for piece in map(self.pieces.id_to_piece, range(self.pieces.get_piece_size()))]
+        # Ids as text with what may follow them: two kinds for A, three for B.
+        self.names = ([f"{i}{mark}" for i in range(len(self.a)) for mark in ",|"]
+                      + [f"{i}{mark}" for i in range(len(self.b)) for mark in ",;\n"])
+        self.lengths = [np.array(list(map(len, side)), np.int64) for side in (self.a, self.b)]
+
+    def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
+        """Ids of both sides as 32-bit integers; none where either doesn't spell the text after a space."""
+        texts = [text or "" for text in texts]
+        spaced = [" " + text for text in texts]
+        a = [found.ids for found in self.tokenizer.encode_batch_fast(spaced, add_special_tokens=False)]
+        out = []
+        for text, spaced, *ids in zip(texts, spaced, a, self.pieces.encode(texts, num_threads=1)):
+            whole = spaced.encode("utf-8", "surrogatepass")
+            same = text and all(b"".join(map(side.__getitem__, own)) == whole for side, own in zip((self.a, self.b), ids))
+            out.append(tuple(np.array(own if same else [], "<u4").tobytes() for own in ids))
+        return out
 
 
 @lru_cache(maxsize=1)
-def aligner(byte_tokenizer: str, piece_model: str) -> Aligner:
+def vocabularies(byte_tokenizer: str, piece_model: str) -> Vocabularies:
     """One for each Python worker, kept from task to task."""
-    return Aligner(byte_tokenizer, piece_model)
+    return Vocabularies(byte_tokenizer, piece_model)
+
+
+class Aligned:
+    """Documents' ids of both sides, aligned as if they were one text."""
+
+    def __init__(self, known: Vocabularies, a: list[bytes], b: list[bytes]):
+        self.known = known
+        self.ids = [np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in (a, b)]
+        self.sizes = [np.array([len(own) // 4 for own in side], np.int64) for side in (a, b)]
+        self.ends = [np.cumsum(lengths[ids]) for lengths, ids in zip(known.lengths, self.ids)]
+        size = int(self.ends[0][-1]) + 1 if len(self.ends[0]) else 1
+        marks = np.zeros((2, size), bool)
+        for side, ends in zip(marks, self.ends):
+            side[ends] = True
+        self.common = marks[0] & marks[1]
+        at = np.flatnonzero(marks[0] | marks[1])
+        first, second = (ids[(np.cumsum(side) - side)[at]] if len(at) else ids for side, ids in zip(marks, self.ids))
+        self.pairs = first << 32 | second
+        # Bytes, then links and groups, up to each document's end.
+        ends = np.append(0, self.ends[0])[np.cumsum(self.sizes[0])]
+        self.last = ends
+        self.links = np.searchsorted(at, ends, side="right")
+        self.groups = np.cumsum(self.common)[ends]
+
+    def by_document(self, figures: np.ndarray) -> list[int]:
+        """Sums of one figure for each link."""
+        return np.diff(np.append(0, np.cumsum(figures))[self.links], prepend=0).tolist()
+
+    def written(self) -> list[str]:
+        """Each document's groups as text."""
+        if not len(self.ids[0]):
+            return [""] * len(self.last)
+        group = np.cumsum(self.common) - self.common
+        own = [group[ends] for ends in self.ends]
+        count = [np.cumsum(np.bincount(g, minlength=int(group[-1]) + 1)) for g in own]
+        # Within a group A's ids come first, then B's.
+        place = [np.arange(len(own[0])) + np.append(0, count[1])[own[0]], np.arange(len(own[1])) + count[0][own[1]]]
+        marks = [self.common[ends].astype(np.int64) for ends in self.ends]
+        final = np.zeros(len(self.common), np.int64)
+        final[self.last] = 1
+        codes = np.empty(len(own[0]) + len(own[1]), np.int64)
+        codes[place[0]] = 2 * self.ids[0] + marks[0]
+        codes[place[1]] = 2 * len(self.known.a) + 3 * self.ids[1] + marks[1] + final[self.ends[1]]
+        texts = iter("".join(map(self.known.names.__getitem__, codes.tolist())).split("\n"))
+        return [next(texts) if size else "" for size in self.sizes[0].tolist()]
 
 
 class PairIndex:
@@ -160,38 +165,50 @@ class PairCounts:
         # One more, of nothing, for pairs that the index doesn't hold.
         self.counts, self.best = np.append(counts, 0), np.append(counts == most[second], False)
 
-    def sums(self, words: list[tuple]) -> Iterator[tuple[int, int]]:
-        """For each list of pairs, how many are the best and the sum of their counts."""
-        ends = np.cumsum([len(pairs) for pairs in words])
-        at = self.index.find(np.fromiter(chain.from_iterable(words), np.int64, int(ends[-1])))
-        begins = np.append(0, ends[:-1])
-        return zip(np.add.reduceat(self.best[at].astype(np.int64), begins).tolist(),
-                   np.add.reduceat(self.counts[at], begins).tolist())
+
+def encoded(texts: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
+    """``doc_id`` and the ids of both sides, ``a`` and ``b``, for each row of ``doc_id`` and ``text``."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabularies(byte_tokenizer, piece_model)
+        for whole in batches:
+            for at in range(0, whole.num_rows, DOCUMENTS):
+                batch = whole.slice(at, DOCUMENTS)
+                a, b = zip(*known.encode(batch.column(1).to_pylist()))
+                yield pa.record_batch([batch.column(0), pa.array(a, pa.binary()), pa.array(b, pa.binary())],
+                                      names=["doc_id", "a", "b"])
+
+    return texts.mapInArrow(encode, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, a binary, b binary")
 
 
-def linked_pairs(texts: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
+def linked_pairs(tokens: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
     """``pair`` (first id shifted by 32 bits, second id) and ``links``, added up for each task at least once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen = aligner(byte_tokenizer, piece_model), Counter()
+        known, found, held = vocabularies(byte_tokenizer, piece_model), [], 0
 
-        def rows():
-            links = Counter()
-            for word, n in seen.items():
-                for pair in known[word][4]:
-                    links[pair] += n
-            seen.clear()
-            return pa.record_batch([pa.array(links.keys(), pa.int64()), pa.array(links.values(), pa.int64())],
-                                   names=["pair", "links"])
+        def merged():
+            pairs, place = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
+            links = np.zeros(len(pairs), np.int64)
+            np.add.at(links, place, np.concatenate([n for _, n in found]))
+            return pairs, links
 
-        for batch in batches:
-            for text in batch.column(0):
-                seen.update(known.align(text.as_py())[0])
-                if len(seen) > known.most:
-                    yield rows()
-        yield rows()
-
-    return texts.mapInArrow(count, "pair long, links long")
+        for whole in batches:
+            for at in range(0, whole.num_rows, DOCUMENTS):
+                batch = whole.slice(at, DOCUMENTS)
+                own = np.unique(Aligned(known, *(c.to_pylist() for c in batch.columns)).pairs, return_counts=True)
+                found.append(own)
+                held += len(own[0])
+                if held > 2_000_000:
+                    found = [merged()]
+                    held = len(found[0][0])
+                    if held > 1_000_000:
+                        yield pa.record_batch(list(map(pa.array, found.pop())), names=["pair", "links"])
+                        held = 0
+        if found:
+            yield pa.record_batch(list(map(pa.array, merged())), names=["pair", "links"])
+
+    return tokens.select("a", "b").mapInArrow(count, "pair long, links long")
 
 
 def _count_vectors(pairs: DataFrame, index) -> DataFrame:
@@ -261,8 +278,10 @@ def align_tokenizers(documents: DataFrame, byte_tokenizer: str, piece_model: str
     The counts of ``most_pairs`` pairs are sent to the executors at once. A corpus with more is
     looked up in rounds, each for some of the B ids.
     """
+    files = byte_tokenizer, piece_model
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    pairs = stored(linked_pairs(rows.select("text"), byte_tokenizer, piece_model), "token-pairs")
+    rows = stored(encoded(rows, *files), "token-ids")
+    pairs = stored(linked_pairs(rows, *files), "token-pairs")
     distinct = stored(pairs.select("pair").distinct(), "distinct-pairs")
     rounds = 1 + distinct.count() // most_pairs
     second = F.col("pair").bitwiseAND(0xFFFFFFFF)
@@ -270,39 +289,36 @@ def align_tokenizers(documents: DataFrame, byte_tokenizer: str, piece_model: str
     for n in range(rounds):
         keys = distinct.where(second % rounds == n).toArrow().column(0).to_numpy()
         counts = rows.sparkSession.sparkContext.broadcast(count_pairs(pairs, keys))
-        rows = _look_up(rows, counts, byte_tokenizer, piece_model, last=n == rounds - 1)
         if n < rounds - 1:
-            rows = stored(rows.select("doc_id", "text", "n_best", "count_sum"), "aligned")
+            rows = stored(_look_up(rows, counts, *files, last=False), "aligned")
             counts.destroy()
-    return rows.drop("text").withColumnRenamed("doc_id", id_column)
+    return _look_up(rows, counts, *files, last=True).withColumnRenamed("doc_id", id_column)
 
 
 def _look_up(rows: DataFrame, counts, byte_tokenizer: str, piece_model: str, last: bool) -> DataFrame:
-    """``rows`` with their alignment; ``n_best`` and ``count_sum`` grow by the pairs that ``counts`` holds."""
-    names = ["n_a", "n_b", "n_groups", "n_links"]
+    """``rows`` with ``n_best`` and ``count_sum`` grown by the pairs that ``counts`` holds; at the ``last``
+    round with the alignment in place of the ids."""
+    sums = ["n_best", "count_sum"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, sums = aligner(byte_tokenizer, piece_model), {}
+        known, table = vocabularies(byte_tokenizer, piece_model), counts.value
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                aligned = [known.align(text) for text in batch.column(1).to_pylist()]
-                if len(sums) > known.most:
-                    sums = {}
-                new = {word: found[4] for words, parts in aligned for word, found in zip(words, parts)
-                       if word not in sums}
-                if new:
-                    sums.update(zip(new, counts.value.sums(list(new.values()))))
-                out = [[sum(f[n] for f in parts) for _, parts in aligned] for n in range(3)]
-                out.append([sum(len(f[4]) for f in parts) for _, parts in aligned])
-                own = [[sum(sums[word][n] for word in words) + before for (words, _), before in
-                        zip(aligned, batch.column(2 + n).to_pylist())] for n in range(2)]
-                groups = [";".join([f[3] for f in parts]) if last else None for _, parts in aligned]
+            for at in range(0, whole.num_rows, DOCUMENTS):
+                batch = whole.slice(at, DOCUMENTS)
+                aligned = Aligned(known, batch.column(1).to_pylist(), batch.column(2).to_pylist())
+                place = table.index.find(aligned.pairs)
+                own = [pa.array(np.array(aligned.by_document(figures[place]), np.int64) + batch.column(3 + n).to_numpy())
+                       for n, figures in enumerate((table.best, table.counts))]
+                if not last:
+                    yield pa.record_batch([*batch.columns[:3], *own], names=["doc_id", "a", "b", *sums])
+                    continue
+                figures = [*aligned.sizes, np.diff(aligned.groups, prepend=0), np.diff(aligned.links, prepend=0)]
                 yield pa.record_batch(
-                    [batch.column(0), pa.nulls(len(groups), pa.string()) if last else batch.column(1),
-                     *[pa.array(c, pa.int64()) for c in own + out], pa.array(groups, pa.string())],
-                    names=["doc_id", "text", "n_best", "count_sum", *names, "groups"])
+                    [batch.column(0), *[pa.array(f, pa.int64()) for f in figures], *own,
+                     pa.array(aligned.written(), pa.string())],
+                    names=["doc_id", "n_a", "n_b", "n_groups", "n_links", *sums, "groups"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(measure, f"doc_id {kind}, text string, n_best long, count_sum long, "
-                                    + ", ".join(f"{name} long" for name in names) + ", groups string")
+    return rows.mapInArrow(measure, f"doc_id {kind}, " + (
+        "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string" if last
+        else "a binary, b binary, n_best long, count_sum long"))
