@@ -5,8 +5,9 @@ inspect, then append new wires to the wire archive and new verdicts to the
 verdict history, merge the status table, publish messages, and only then
 store the new marks. Appends are replay-safe: verdicts already in the
 history (by key) and wires already in the archive (as a multiset) are not
-written again, so rerunning after a failed write stores no row twice. Status,
-messages and the returned verdicts cover all of the run's verdicts each time.
+written again, so rerunning after a failed write stores no row twice, and message
+queues leave out messages they hold. Status and the returned verdicts cover all of
+the run's verdicts each time.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from bondlens.operators import telemetry, templates
 from bondlens.plans import inspection
 from bondlens.session import checkpoint_root, work_path
 from bondlens.sinks.messages import write_messages
-from bondlens.sinks.tables import append_table, write_version
+from bondlens.sinks.tables import append_table, path_exists, stored_append, write_version
 from bondlens.sources.checks import EmptyInputError, require_rows
 from bondlens.sources.tables import read_table
 
@@ -35,7 +36,7 @@ VERDICT_COLUMNS = ["sim_id", "mc_id", "dt", "code", "description", "program_name
 
 @dataclass
 class RunTargets:
-    """Where one run writes: tables as folders of Parquet, messages as text."""
+    """Where one run writes: tables and message queues as folders of Parquet."""
     wire_archive: str
     verdict_history: str
     status: str
@@ -59,16 +60,9 @@ class RunResult:
     status: DataFrame
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _recent(spark: SparkSession, path: str, mark) -> DataFrame | None:
     """Rows of a day-partitioned table with ``dt`` after ``mark`` (pruned by day)."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     df = spark.read.parquet(path)
     if mark is not None:
@@ -95,7 +89,7 @@ def latest_version(spark: SparkSession, base: str, column: str = "version") -> D
     the cost does not grow with the number of stored versions.
     """
     root = base.rstrip("/")
-    versions = [v for v in _child_values(spark, root, column) if _exists(spark, f"{root}/{column}={v}/_SUCCESS")]
+    versions = [v for v in _child_values(spark, root, column) if path_exists(spark, f"{root}/{column}={v}/_SUCCESS")]
     if not versions:
         return None
     return spark.read.parquet(f"{base.rstrip('/')}/{column}={max(versions)}")
@@ -122,6 +116,16 @@ def write_marks(spark: SparkSession, targets: RunTargets, now, raw, result) -> N
                   _version_name(now))
 
 
+def queue_messages(status: DataFrame, verdicts: DataFrame, targets: RunTargets) -> None:
+    """Store the messages of new verdicts and of the status rows they touched, each once.
+
+    ``sinks.messages.deliver`` sends what these queues hold.
+    """
+    write_messages(st.status_messages(status, verdicts, keep=("dt",)), "message", targets.status_messages,
+                   ["sim_id", "program_name"])
+    write_messages(st.verdict_messages(verdicts), "message", targets.verdict_messages, VERDICT_KEY)
+
+
 def run_incremental(spark: SparkSession, packets: DataFrame, model_headers: DataFrame,
                     template_wires: DataFrame, initial_marks: DataFrame | None,
                     initial_status: DataFrame, now, targets: RunTargets,
@@ -172,8 +176,7 @@ def run_incremental(spark: SparkSession, packets: DataFrame, model_headers: Data
         current = initial_status if current is None else current
     merged = st.upsert_status(current, verdicts).checkpoint()
     write_version(merged, targets.status, _version_name(now))
-    write_messages(st.status_messages(merged, verdicts), "message", targets.status_messages)
-    write_messages(st.verdict_messages(verdicts), "message", targets.verdict_messages)
+    queue_messages(merged, verdicts, targets)
 
     raw = from_micros(stages.wires.agg(F.unix_micros(F.max("dt"))).first()[0]) or raw_mark
     # Verdicts up to the mark were left out, so the run's own hold the latest.
@@ -224,7 +227,7 @@ def backfill_sequential(spark: SparkSession, packets: DataFrame, model_headers:
             continue
         append_table(state.appended_verdicts.withColumn("run_time", ts_lit(t)), output)
         t += step
-    if not _exists(spark, output):
+    if not path_exists(spark, output):
         return spark.createDataFrame([], inspection_verdict_schema().add("run_time", "timestamp"))
     return spark.read.parquet(output)
 
@@ -307,8 +310,7 @@ def backfill(spark: SparkSession, packets: DataFrame, model_headers: DataFrame,
     history = appended.drop("run_time")
     merged = st.upsert_status(initial_status, history).checkpoint()
     write_version(merged, targets.status, _version_name(end))
-    write_messages(st.status_messages(merged, history), "message", targets.status_messages)
-    write_messages(st.verdict_messages(history), "message", targets.verdict_messages)
+    queue_messages(merged, history, targets)
     write_marks(spark, targets, end, raw, result)
     return appended
 
@@ -354,35 +356,40 @@ def _slice_stages(spark: SparkSession, base_dir: str, now=DEFAULT_NOW):
 
 
 def new_wire_archive_query(spark: SparkSession, base_dir: str, now=DEFAULT_NOW) -> DataFrame:
-    """Wires of the run newer than the raw mark, with the load time."""
+    """Wires of the run newer than the raw mark, appended to a wire archive with the load time."""
     raw, _ = _default_marks(spark, base_dir)
     sliced = inc.lookback_slice(read_table(spark, base_dir, "bond_packets"), now, raw)
     wires = telemetry.parse_wires(telemetry.unpivot_slots(sliced, split_fields=True))
-    return inc.new_wires(wires, raw, now)
+    return stored_append(inc.new_wires(wires, raw, now), work_path(spark, "wire-archive"))
 
 
 def new_verdicts_query(spark: SparkSession, base_dir: str, now=DEFAULT_NOW) -> DataFrame:
-    """Verdicts of the run newer than the result mark."""
+    """Verdicts of the run newer than the result mark, appended to a verdict history."""
     stages, _, result = _slice_stages(spark, base_dir, now)
-    return inc.new_verdicts(stages.verdicts, result)
+    return stored_append(inc.new_verdicts(stages.verdicts, result), work_path(spark, "verdict-history"))
 
 
 def status_upsert_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The status table merged with all verdicts."""
+    """The status table merged with all verdicts, written as a new version."""
     verdicts = inspection.inspect_pieces_query(spark, base_dir)
-    return st.upsert_status(read_table(spark, base_dir, "machine_status"), verdicts)
+    merged = st.upsert_status(read_table(spark, base_dir, "machine_status"), verdicts)
+    return spark.read.parquet(write_version(merged, work_path(spark, "machine-status"), "merged"))
 
 
 def publish_status_messages_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Key-value messages for status rows that received a verdict."""
-    verdicts = inspection.inspect_pieces_query(spark, base_dir)
+    """Key-value messages for status rows that received a verdict, added to a message queue."""
+    verdicts = inspection.inspect_pieces_query(spark, base_dir).checkpoint()
     merged = st.upsert_status(read_table(spark, base_dir, "machine_status"), verdicts)
-    return st.status_messages(merged, verdicts)
+    messages = st.status_messages(merged, verdicts, keep=("dt",)).checkpoint()
+    write_messages(messages, "message", work_path(spark, "status-messages"), ["sim_id", "program_name"])
+    return messages.drop("dt")
 
 
 def publish_verdict_messages_query(spark: SparkSession, base_dir: str, now=DEFAULT_NOW) -> DataFrame:
-    """One JSON message per new verdict of the run."""
-    return st.verdict_messages(new_verdicts_query(spark, base_dir, now))
+    """One JSON message per new verdict of the run, added to a message queue."""
+    messages = st.verdict_messages(new_verdicts_query(spark, base_dir, now))
+    write_messages(messages, "message", work_path(spark, "verdict-messages"), VERDICT_KEY)
+    return messages
 
 
 def input_presence_check_query(spark: SparkSession, base_dir: str, now=DEFAULT_NOW) -> DataFrame:

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bondlens.session import checkpoint_root
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet",
                  partition_by: list[str] | None = None) -> None:
@@ -15,6 +23,31 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(path)
 
 
+def stored_append(df: DataFrame, path: str) -> DataFrame:
+    """Append ``df`` to the table at ``path``, a new one, and return what the table then holds."""
+    append_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_ordered(df: DataFrame, path: str, order: list[str], position: str = "position") -> None:
+    """Write ``df`` sorted by ``order``, nulls first, with each row's ``position`` from 1 without gaps.
+
+    Files read in the order of their names give the whole table in order. Tasks sort and write
+    ranges of it in parallel; a row's position is its number within the range after the
+    rows of earlier ranges, of which only counts are gathered.
+    """
+    checkpoint_root(df.sparkSession)
+    number = F.monotonically_increasing_id()
+    # Materialised once: the counts below and the write must see the same ranges.
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(
+        {"_range": F.shiftright(number, 33), "_at": number.bitwiseAND((1 << 33) - 1)}).checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    (ranges.join(F.broadcast(counts), "_range")
+     .select((F.col("_before") + F.col("_at") + 1).alias(position), *df.columns).write.parquet(path))
+
+
 def upsert_rows(target: DataFrame, updates: DataFrame, keys: list[str],
                 as_strings: bool = False) -> DataFrame:
     """Target rows whose key has no update, plus all updates (insert or replace).

@@ -168,7 +168,7 @@ class SessionInspection:
         current = self.status_seed if current is None else current
         merged = st.upsert_status(current, plain).checkpoint()
         merged.write.mode("overwrite").parquet(f"{self._path('status')}/version={batch_id:012d}")
-        st.status_messages(merged, plain).select("message").write.mode("overwrite").text(
+        st.status_messages(merged, plain).select("message").where("message is not null").write.mode("overwrite").text(
             f"{self._path('status_messages')}/{tag}")
         st.verdict_messages(plain).select("message").write.mode("overwrite").text(
             f"{self._path('verdict_messages')}/{tag}")

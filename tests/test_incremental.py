@@ -108,8 +108,9 @@ def test_retry_after_a_failed_write_completes_the_run(spark, sf01, tmp_path, mon
         assert least <= got <= least | stored(before, table, columns)
     status = P.latest_version(spark, targets.status)
     assert status.count() == status.select("sim_id", "program_name").distinct().count()
-    sent = set(map(str, spark.read.text(targets.status_messages).collect()))
-    assert sent >= set(map(str, spark.read.text(whole.status_messages).collect()))
+    for queue in ("status_messages", "verdict_messages"):
+        queued, least = (stored(where, queue, ["message_id", "message"]) for where in (targets, whole))
+        assert least <= queued and max(queued.values()) == 1 and not any("message=None" in row for row in queued)
 
 
 def test_unfinished_versions_are_skipped(spark, tmp_path):
