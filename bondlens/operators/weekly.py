@@ -66,6 +66,25 @@ def latest_response(payloads: DataFrame, today: _dt.date) -> DataFrame:
     return payloads.join(chosen, "fetch_id", "left_semi")
 
 
+def repair_stats(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """The stored statistics, completed and corrected by the ``latest`` ones, with what became of each row.
+
+    One row per week and department, null departments included; of repeated stored rows the
+    largest p_cnt wins, then m_cnt, then shared_ratio. A value the feed lacks stays as stored.
+    ``action`` is 'added', 'changed', 'unchanged' or, for rows the feed doesn't have, 'kept'.
+    """
+    values = F.struct(*STAT_COLUMNS[2:])
+    both = stored.select(*STAT_COLUMNS[:2], values.alias("_old"), F.lit(None).cast("struct<" + ",".join(
+        f"{c}:float" for c in STAT_COLUMNS[2:]) + ">").alias("_new")).union(
+        latest.select(*STAT_COLUMNS[:2], F.lit(None), values))
+    found = both.groupBy(*STAT_COLUMNS[:2]).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+    repaired = {c: F.coalesce(F.col(f"_new.{c}"), F.col(f"_old.{c}")) for c in STAT_COLUMNS[2:]}
+    same = F.struct(*[c.alias(n) for n, c in repaired.items()]).eqNullSafe(F.col("_old"))
+    action = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "kept")
+              .when(same, "unchanged").otherwise("changed"))
+    return found.select(*STAT_COLUMNS[:2], *[c.alias(n) for n, c in repaired.items()], action.alias("action"))
+
+
 def weekly_stats_latest(rows: DataFrame) -> DataFrame:
     """Per week and department, the values of the latest response.
 

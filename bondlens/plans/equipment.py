@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bondlens.operators import equipment
+from bondlens.session import work_path
 from bondlens.sinks.tables import append_table
 from bondlens.sources.tables import read_table
 
@@ -12,8 +13,11 @@ DEFAULT_NOW = "2026-03-16 00:00:00"
 
 
 def snapshot_equipment_query(spark: SparkSession, base_dir: str, now=DEFAULT_NOW) -> DataFrame:
-    """The devices table stamped with the load time."""
-    return equipment.stamp_load_time(read_table(spark, base_dir, "devices"), now)
+    """Stamped copies of the equipment tables, appended to new history tables; returns that of the devices."""
+    tables = {name: read_table(spark, base_dir, name) for name in ("devices", "power_boxes")}
+    targets = {name: work_path(spark, f"{name}-history") for name in tables}
+    snapshot_tables(tables, targets, now)
+    return spark.read.parquet(targets["devices"])
 
 
 def snapshot_tables(tables: dict[str, DataFrame], targets: dict[str, str], now) -> dict[str, DataFrame]:
@@ -26,8 +30,8 @@ def snapshot_tables(tables: dict[str, DataFrame], targets: dict[str, str], now)
 
 
 def normalise_timestamps_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Install dates parsed from twelve layouts, with rejected text flagged."""
-    return equipment.normalise_timestamps(read_table(spark, base_dir, "devices"))
+    """Install dates parsed from twelve layouts; rejected text is flagged and goes to a quarantine."""
+    return clean_install_dates(read_table(spark, base_dir, "devices"), work_path(spark, "install-date-quarantine"))
 
 
 def clean_install_dates(devices: DataFrame, quarantine_path: str) -> DataFrame:

@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondlens.operators import geometry, pieces, telemetry, templates, verdicts
-from bondlens.session import checkpoint_root
+from bondlens.operators import episodes, geometry, pieces, proposals, telemetry, templates, verdicts
+from bondlens.session import checkpoint_root, work_path
+from bondlens.sinks.tables import write_ordered
 from bondlens.sources.checks import EmptyInputError
 from bondlens.sources.tables import read_table
 
@@ -150,6 +151,28 @@ def piece_profile_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return pieces.piece_profile(parse_wires_query(spark, base_dir))
 
 
+WIRE_ORDER = ["sim_id", "mc_id", "first_draw_time", "pieces_index", "line_no", "dt", "pad_x", "pad_y",
+              "lead_x", "lead_y", "check_port"]
+
+
+def order_wires_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every profiled wire, written in output order with its position: machine, model, piece, wire number."""
+    path = work_path(spark, "ordered-wires")
+    write_ordered(piece_profile_query(spark, base_dir), path, WIRE_ORDER)
+    return spark.read.parquet(path)
+
+
+def propose_templates_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draft templates for models produced without an active one."""
+    return proposals.propose_templates(parse_wires_query(spark, base_dir),
+                                       template_wire_counts_query(spark, base_dir))
+
+
+def failure_episodes_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each machine kept misplacing wires before a good piece followed."""
+    return episodes.failure_episodes(inspect_pieces_query(spark, base_dir))
+
+
 def models_per_piece_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact number of base models seen per machine and piece index."""
     return pieces.models_per_piece(parse_wires_query(spark, base_dir))

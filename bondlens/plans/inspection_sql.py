@@ -280,3 +280,48 @@ KEPT_PACKETS_CTE = _KEPT_PACKETS
 WIRES_CTE = _WIRES
 PROFILE_CTE = _PROFILE
 SCORED_CTE = _SCORED
+
+ORDER_WIRES_SQL = "WITH" + _PROFILE + f"""
+SELECT row_number() OVER (ORDER BY sim_id NULLS FIRST, mc_id NULLS FIRST, first_draw_time NULLS FIRST,
+         pieces_index NULLS FIRST, line_no NULLS FIRST, dt NULLS FIRST, pad_x NULLS FIRST, pad_y NULLS FIRST,
+         lead_x NULLS FIRST, lead_y NULLS FIRST, check_port NULLS FIRST) AS position, {_COLS}
+FROM profile"""
+
+FAILURE_EPISODES_SQL = "WITH" + _VERDICTS + """,
+judged AS (
+  SELECT *, count(*) FILTER (WHERE code = 0) OVER (PARTITION BY sim_id, mc_id ORDER BY dt, code) AS goods
+  FROM verdicts WHERE code IN (0, 1)
+),
+good_at AS (SELECT sim_id, mc_id, goods, dt FROM judged WHERE code = 0)
+SELECT j.sim_id, j.mc_id, min(j.dt) AS started, max(j.dt) AS last_failed, count(*) AS failures,
+       min(g.dt) AS recovered
+FROM judged j LEFT JOIN good_at g ON g.sim_id IS NOT DISTINCT FROM j.sim_id
+  AND g.mc_id IS NOT DISTINCT FROM j.mc_id AND g.goods = j.goods + 1
+WHERE j.code = 1 GROUP BY j.sim_id, j.mc_id, j.goods"""
+
+PROPOSE_TEMPLATES_SQL = "WITH" + _PROFILE + """,
+own AS (SELECT * FROM kept WHERE NOT EXISTS (SELECT 1 FROM tpl_counts WHERE std_mc_id = sub_mc_id)),
+complete AS (
+  SELECT sim_id, mc_id, pieces_index, sub_mc_id, cnt,
+         max(CASE WHEN line_no = 1 THEN pad_x END) AS x1, max(CASE WHEN line_no = 1 THEN pad_y END) AS y1
+  FROM own GROUP BY ALL
+  HAVING count(*) FILTER (WHERE check_port = cnt) = count(*) AND count(DISTINCT line_no) = cnt
+     AND min(line_no) = 1 AND max(line_no) = cnt AND count(*) = cnt
+),
+chosen AS (
+  SELECT sub_mc_id, cnt, count(*) AS pieces FROM complete GROUP BY sub_mc_id, cnt
+  QUALIFY row_number() OVER (PARTITION BY sub_mc_id ORDER BY count(*) DESC, cnt) = 1
+),
+drafts AS (
+  SELECT o.sub_mc_id AS mc_id, o.line_no, c.pieces,
+         median(o.lead_x - p.x1) AS lead_x, median(o.lead_y - p.y1) AS lead_y,
+         median(o.pad_x - p.x1) AS pad_x, median(o.pad_y - p.y1) AS pad_y
+  FROM own o JOIN complete p ON o.sim_id IS NOT DISTINCT FROM p.sim_id AND o.mc_id IS NOT DISTINCT FROM p.mc_id
+    AND o.pieces_index IS NOT DISTINCT FROM p.pieces_index
+  JOIN chosen c ON c.sub_mc_id = p.sub_mc_id AND c.cnt = p.cnt
+  GROUP BY ALL
+)
+SELECT *, sqrt(pow(lead_x - lag(lead_x) OVER w, 2) + pow(lead_y - lag(lead_y) OVER w, 2)) AS lead_diff,
+       sqrt(pow(pad_x - lag(pad_x) OVER w, 2) + pow(pad_y - lag(pad_y) OVER w, 2)) AS pad_diff,
+       sqrt(pow(pad_x - lead_x, 2) + pow(pad_y - lead_y, 2)) AS wire_len
+FROM drafts WINDOW w AS (PARTITION BY mc_id ORDER BY line_no)"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bondlens.operators import reports, telemetry
 from bondlens.plans import inspection
+from bondlens.session import work_path
 from bondlens.sources.tables import read_table
 
 
@@ -75,8 +76,8 @@ def machine_hourly_throughput_query(spark: SparkSession, base_dir: str) -> DataF
 
 
 def packet_validation_report_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted and rejected packets per day, machine and first broken rule."""
-    return reports.packet_validation_report(read_table(spark, base_dir, "bond_packets"))
+    """Accepted and rejected packets per day, machine and first broken rule; rejected ones go to a quarantine."""
+    return validate_packets(read_table(spark, base_dir, "bond_packets"), work_path(spark, "packet-quarantine"))
 
 
 def validate_packets(packets: DataFrame, quarantine_path: str) -> DataFrame:

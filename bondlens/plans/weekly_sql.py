@@ -46,3 +46,22 @@ ranked AS (
   FROM payload_rows WHERE week_num IS NOT NULL AND dept_id IS NOT NULL
 )
 SELECT week_num, dept_id, p_cnt, m_cnt, shared_ratio, fetched_at FROM ranked WHERE rn = 1"""
+
+REPAIR_WEEKLY_STATS_SQL = WEEKLY_STATS_LATEST_SQL.replace("SELECT week_num, dept_id, p_cnt, m_cnt", """,
+stored AS (
+  SELECT * FROM fixture_stats QUALIFY row_number() OVER (PARTITION BY week_num, dept_id
+    ORDER BY p_cnt DESC NULLS LAST, m_cnt DESC NULLS LAST, shared_ratio DESC NULLS LAST) = 1
+),
+feed AS (SELECT week_num, dept_id, p_cnt, m_cnt""") + """),
+merged AS (
+  SELECT coalesce(f.week_num, s.week_num) AS week_num, coalesce(f.dept_id, s.dept_id) AS dept_id,
+         coalesce(f.p_cnt, s.p_cnt) AS p_cnt, coalesce(f.m_cnt, s.m_cnt) AS m_cnt,
+         coalesce(f.shared_ratio, s.shared_ratio) AS shared_ratio, s.week_num IS NULL AS fresh,
+         f.week_num IS NULL AS alone, s.p_cnt AS p0, s.m_cnt AS m0, s.shared_ratio AS r0
+  FROM stored s FULL JOIN feed f ON s.week_num = f.week_num AND s.dept_id IS NOT DISTINCT FROM f.dept_id
+)
+SELECT week_num, dept_id, p_cnt, m_cnt, shared_ratio,
+       CASE WHEN fresh THEN 'added' WHEN alone THEN 'kept'
+            WHEN p_cnt IS DISTINCT FROM p0 OR m_cnt IS DISTINCT FROM m0 OR shared_ratio IS DISTINCT FROM r0
+            THEN 'changed' ELSE 'unchanged' END AS action
+FROM merged"""

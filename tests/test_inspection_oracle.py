@@ -29,6 +29,9 @@ CASES = [
     ("inspect_pieces", I.inspect_pieces_query, S.INSPECT_PIECES_SQL),
     ("split_disabled", I.split_disabled_query, S.SPLIT_DISABLED_SQL),
     ("override_disabled", I.override_disabled_query, S.OVERRIDE_DISABLED_SQL),
+    ("order_wires", I.order_wires_query, S.ORDER_WIRES_SQL),
+    ("propose_templates", I.propose_templates_query, S.PROPOSE_TEMPLATES_SQL),
+    ("failure_episodes", I.failure_episodes_query, S.FAILURE_EPISODES_SQL),
     ("replay_inspection_slice", I.replay_inspection_slice_query, S.REPLAY_INSPECTION_SLICE_SQL),
 ]
 
