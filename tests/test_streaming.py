@@ -1,6 +1,7 @@
 """Streaming: exact wire parsing, resume from checkpoint, strict session gaps."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,8 @@ from bondlens.plans import inspection, streams
 from bondlens.plans.inspection_sql import PARSE_WIRES_SQL
 from bondlens.schemas import BOND_PACKETS
 from bondlens.sources.tables import read_table
-from bondlens.streaming.pieces import stream_pieces
+from bondlens.plans.streams_sql import STREAM_PIECES_SQL
+from bondlens.streaming.pieces import PieceLog, piece_stretches, stream_pieces
 from bondlens.streaming.sources import packet_stream
 from bondlens.streaming.wires import stream_wires, write_files
 from tests.compare import assert_same, duck
@@ -52,6 +54,50 @@ def test_session_gap_is_strict(spark):
                    (base + dt.timedelta(microseconds=899_999_999), 1)]
 
 
+def test_streamed_pieces_equal_the_sessions_of_the_whole_table(spark, odd):
+    assert_same(streams.stream_pieces_query(spark, odd), duck(odd), STREAM_PIECES_SQL)
+
+
+def test_pieces_count_late_rows_in_any_batch(spark, tmp_path):
+    """Invented wires in ten batches, a third of them hours late; a stuck counter, and a row that joins two sessions."""
+    rng, base = random.Random(6), dt.datetime(2026, 3, 2, 8)
+    rows = [(rng.choice(["S1", None]), "M", rng.choice([1, 1, 2, None]), base + dt.timedelta(seconds=rng.randrange(90_000)),
+             rng.randrange(1, 9), rng.choice([8, None])) for _ in range(900)]
+    rows.sort(key=lambda r: r[3] + dt.timedelta(hours=rng.choice([0, 0, 9])))
+    schema = "sim_id string, mc_id string, pieces_index long, dt timestamp, line_no int, check_port int"
+
+    def listed(name, batches):
+        log, size = PieceLog(str(tmp_path / name)), -(-len(rows) // batches)
+        for n in range(batches):
+            batch = spark.createDataFrame(rows[n * size:(n + 1) * size], schema)
+            log(batch, n)
+            if n == batches // 2:
+                log(batch, n)
+        before = log.pieces(spark).count()
+        log.finish(spark)
+        return before, sorted(map(tuple, log.pieces(spark).collect()), key=str)
+
+    open_before, ten = listed("ten", 10)
+    want = sorted(map(tuple, stream_pieces(spark.createDataFrame(rows, schema)).collect()), key=str)
+    assert ten == listed("one", 1)[1] == want and 0 < open_before < len(want)
+    assert sum(r[5] for r in ten) == len(rows)
+
+
+def test_a_stuck_counter_sends_one_row_a_stretch(spark):
+    """A million invented wires of one piece index."""
+    wires = spark.range(1_000_000).selectExpr("'S' AS sim_id", "'M' AS mc_id", "7L AS pieces_index",
+                                              "timestamp_millis(id) AS dt", "1 AS line_no", "1 AS check_port")
+    assert piece_stretches(wires).count() == 4
+
+
+def test_no_packets_no_pieces(spark, tmp_path):
+    log = PieceLog(str(tmp_path / "log"))
+    schema = "sim_id string, mc_id string, pieces_index long, dt timestamp, line_no int, check_port int"
+    log(spark.createDataFrame([], schema), 0)
+    log.finish(spark)
+    assert log.pieces(spark).count() == 0
+
+
 def _feed_files(spark, sf01, folder, parts):
     """The packet table cut by event time into ``parts`` files, plus an end-of-feed packet.
 
