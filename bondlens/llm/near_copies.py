@@ -24,7 +24,7 @@ from bondlens.llm.contamination import words_of
 from bondlens.llm.groups import connected_groups
 from bondlens.llm.tables import broadcast_if_small, cut, stored
 
-TILE = 512
+TILE = 1024
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -118,6 +118,21 @@ def _leaves(sets: DataFrame, first: DataFrame, small: int, levels: int, picks: f
     return _union([*leaves, met])
 
 
+def _without_spare(leaves: DataFrame) -> DataFrame:
+    """``leaves`` without buckets whose texts all meet in another one too, where they are compared anyway.
+
+    Near copies pick many of the same strings, so most of their buckets hold the same texts. A
+    bucket only gives way to a larger one, or to an equal one with a larger key, never in a circle.
+    """
+    paths = leaves.groupBy("row").agg(F.collect_list(F.struct("met", "key")).alias("paths"))
+    buckets = (paths.select("row", F.array_max("paths")["key"].alias("top"), F.explode("paths.key").alias("key"))
+               .groupBy("key").agg(F.min("top").alias("low"), F.max("top").alias("high"),
+                                   F.count(F.lit(1)).alias("texts"), F.bit_xor(F.xxhash64("row")).alias("members")))
+    needed = (buckets.where("low <> high or key = low").groupBy("texts", "members").agg(F.max("key").alias("key"))
+              .select("key"))
+    return leaves.join(broadcast_if_small(cut(needed), 50), "key", "left_semi")
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     whole = parts[0]
     for part in parts[1:]:
@@ -217,7 +232,8 @@ def mark_near_copies(documents: DataFrame, id_column: str = "doc_id", text_colum
     first = (sets.select("row", F.explode("keys").alias("key")).join(classes.select("row"), "row", "left_semi")
              .withColumn("parent", F.lit(1 << 62)))
     tiles = F.ceil(F.col("met") / TILE).cast("int")
-    leaves = _leaves(sets, first, small, levels, picks).dropDuplicates(["row", "key"]).select(
+    leaves = cut(_leaves(sets, first, small, levels, picks).dropDuplicates(["row", "key"]).select("row", "key", "met"))
+    leaves = _without_spare(leaves).select(
         "row", F.struct("key", tiles.alias("tiles")).alias("leaf"))
     meeting = cut(leaves.groupBy("row").agg(F.collect_list("leaf").alias("leaves"))
                   .join(classes.select("row", "copies"), "row"))

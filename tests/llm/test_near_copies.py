@@ -2,9 +2,9 @@
 
 import random
 from collections import defaultdict
-from itertools import permutations
+from itertools import combinations, permutations
 
-from bondlens.llm.near_copies import drop_near_copies, mark_near_copies, shingles
+from bondlens.llm.near_copies import _without_spare, drop_near_copies, mark_near_copies, shingles
 from tests.llm.rows import documents, odd_texts
 
 
@@ -77,6 +77,24 @@ def test_chains_and_stars_stay_whole_in_every_row_order(spark):
     assert run(spark, rows, runs=12) == want
 
 
+def test_spare_buckets_are_left_out_without_losing_a_meeting(spark):
+    rng = random.Random(3)
+    buckets = {key: rng.sample(range(12 * (key % 5), 12 * (key % 5) + 12), rng.randrange(2, 7)) for key in range(60)}
+    buckets |= {100 + n: list(range(200, 205 - n % 3)) for n in range(9)}
+
+    def meetings(rows):
+        texts = defaultdict(set)
+        for row, key in rows:
+            texts[key].add(row)
+        return {pair for own in texts.values() for pair in combinations(sorted(own), 2)}, texts
+
+    rows = [(row, key, len(own)) for key, own in buckets.items() for row in own]
+    left = _without_spare(spark.createDataFrame(rows, "row long, key long, met long")).select("row", "key").collect()
+    pairs, texts = meetings(left)
+    assert pairs == meetings([r[:2] for r in rows])[0]
+    assert len([key for key in texts if key >= 100]) == 1
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(f"w{n}" for n in range(100))
     rows = [(1, text), (2, text + " more"), (3, None), (4, ""), (5, "other words"), (6, text)]
