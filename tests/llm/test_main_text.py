@@ -38,6 +38,37 @@ def test_texts_of_the_template_are_dropped_without_an_article(spark):
     assert run(spark, rows) == want
 
 
+def test_names_and_loose_markup_do_not_hide_a_text(spark):
+    pages = ["<html><head><title>x</title><body><p>Hello</p>", '<body class="home has-sidebar"><p>Hello</body>',
+             '<div class="no-comments">Hello</div>', '<article class="post share">Hello</article>',
+             """<div data-x="a > b" title='c > d'><p>Hello""", '<article class="comment">Reader</article><p>Hello',
+             '<p data-class="menu">Hel<b title=">">lo</b></p><div class=menu>Home</div>', '<p>Hello</p><a href="never closed>',
+             "<p>Hello" + '<a b="' * 40001]
+    rows = [(n, f"http://{n}.example/", page) for n, page in enumerate(pages)]
+    assert run(spark, rows) == dict.fromkeys(range(len(pages)), "Hello")
+
+
+def test_classes_decide_what_belongs_to_the_template(spark):
+    """Invented class names and no article tag: a shared sentence stays, a box on most pages goes."""
+    def page(n):
+        box = "<div class='qq'><p>Sale ends</p><p>on Monday</p></div>" if n % 4 else ""
+        shared = "<p>As we said before." if n % 3 else ""
+        return f"<div class='zz'>Shop<p>Open daily</div>{box}<div class='yy'><p>Story {n}{shared}<p>End {n}</div><div class='xx'>Firm</div>"
+
+    rows = [(n, f"http://h.example/{n}", page(n)) for n in range(12)]
+    # One page has the texts of the template in another order: the one out of order is its own.
+    rows.append((12, "http://h.example/12", "<div class='zz'>Open daily<p>Shop</div><div class='yy'><p>Story 12</div><div class='xx'>Firm</div>"))
+    got = run(spark, rows)
+    assert {n: got[n] for n in range(12)} == {
+        n: f"Story {n}{' As we said before.' if n % 3 else ''} End {n}" for n in range(12)}
+    assert got[12] in ("Shop Story 12", "Open daily Story 12")
+
+
+def test_clashing_columns(spark):
+    pages = spark.createDataFrame([(1, "http://a.example", "<p>One", "x", 2)], "page_id long, url string, html string, _template string, more int")
+    assert [tuple(r) for r in extract_main_text(pages).collect()] == [(1, "http://a.example", 2, "One")]
+
+
 def test_generated_pages_have_their_articles(spark, odd):
     pages = spark.read.parquet(f"{odd}/pages.parquet")
     got = {(r.page_id, r.url): r.text for r in extract_main_text(pages).collect()}
