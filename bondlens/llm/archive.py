@@ -109,7 +109,7 @@ def write_archive(documents: DataFrame, path: str, tokenizer: str, end_id: int =
     block = pa.struct([("first_token", pa.int64()), ("lengths", pa.list_(pa.int64())),
                        ("crc32", pa.int64()), ("data", pa.binary())])
 
-    def segment(task: int, number: int, first: int, ids: list, tokens: list[bytes]) -> pa.RecordBatch:
+    def segment(task: int, number: int, first: int, ids: list, id_type: pa.DataType, tokens: list[bytes]) -> pa.RecordBatch:
         table = Frequencies.of(np.frombuffer(b"".join(tokens), "<u4"))
         blocks, begin = [], 0
         while begin < len(tokens):
@@ -123,14 +123,12 @@ def write_archive(documents: DataFrame, path: str, tokenizer: str, end_id: int =
             first, begin = first + size, stop
         return pa.record_batch(
             [pa.array([task], pa.int32()), pa.array([number], pa.int32()),
-             pa.array([sum(map(len, tokens)) // 4], pa.int64()), pa.array([ids], pa.list_(id_arrow)),
+             pa.array([sum(map(len, tokens)) // 4], pa.int64()), pa.array([ids], pa.list_(id_type)),
              pa.array([table.ids.astype("<u4").tobytes()], pa.binary()),
              pa.array([table.shares.astype("<u4").tobytes()], pa.binary()),
              pa.array([blocks], pa.list_(block))],
             names=["file", "segment", "n_tokens", "doc_ids", "ids", "shares", "blocks"])
 
-    id_arrow = pa.string() if kind.simpleString() == "string" else pa.int64()
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, known = TaskContext.get().partitionId(), encoder(tokenizer).encode
         number = first = size = 0
@@ -141,10 +139,10 @@ def write_archive(documents: DataFrame, path: str, tokenizer: str, end_id: int =
                 tokens.append(known(text.as_py()) + end)
                 size += len(tokens[-1]) // 4
                 if size >= segment_tokens:
-                    yield segment(task, number, first, ids, tokens)
+                    yield segment(task, number, first, ids, batch.column(0).type, tokens)
                     number, first, size, ids, tokens = number + 1, first + size, 0, [], []
         if tokens:
-            yield segment(task, number, first, ids, tokens)
+            yield segment(task, number, first, ids, batch.column(0).type, tokens)
 
     (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(
         encode, f"file int, segment int, n_tokens long, doc_ids array<{kind.simpleString()}>, "

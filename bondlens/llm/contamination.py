@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from bondlens.llm.tables import without
+from bondlens.llm.tables import unused, without
 
 # ASCII letters in lower case, digits and every byte of a non-ASCII character are
 # kept; other bytes separate words.
@@ -132,15 +132,17 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, text_column: str =
     ``options`` see ``passage_search``.
     """
     added = ["n_words", "n_hit", "items"]
-    return (without(documents, added).withColumn("_found", passage_search(benchmark, **options)(text_column))
-            .select("*", *[F.col(f"_found.{c}").alias(c) for c in added]).drop("_found"))
+    found = unused(documents, "_found")
+    return (without(documents, added).withColumn(found, passage_search(benchmark, **options)(text_column))
+            .select("*", *[F.col(f"{found}.{c}").alias(c) for c in added]).drop(found))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text_column: str = "text",
                       share: int = 20, **options) -> DataFrame:
     """``documents`` without those that ``is_contaminated`` tells; columns stay as they are."""
-    return (documents.withColumn("_found", passage_search(benchmark, **options)(text_column))
-            .where(~is_contaminated(share, "_found.")).drop("_found"))
+    found = unused(documents, "_found")
+    return (documents.withColumn(found, passage_search(benchmark, **options)(text_column))
+            .where(~is_contaminated(share, f"{found}.")).drop(found))
 
 
 def is_contaminated(share: int = 20, prefix: str = ""):

@@ -78,6 +78,9 @@ def drop_exact_copies(documents: DataFrame, id_column: str = "doc_id", text_colu
 
     Of rows that repeat both id and text, any one stays.
     """
-    unique, copies = _split(documents, id_column, text_column, filter_bits)
+    # Numbered names, so that no column of the input clashes with one that is added here.
+    names = {column.lower(): f"column{n}" for n, column in enumerate(documents.columns)}
+    unique, copies = _split(documents.toDF(*names.values()), names[id_column.lower()], names[text_column.lower()],
+                            filter_bits)
     kept = copies.where("kept").dropDuplicates(["text_sha256"])
-    return unique.unionByName(kept).select(*[c for c in documents.columns if c in unique.columns])
+    return unique.unionByName(kept).select(*names.values()).toDF(*documents.columns)

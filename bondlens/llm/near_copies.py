@@ -265,7 +265,7 @@ def drop_near_copies(documents: DataFrame, id_column: str = "doc_id", text_colum
                      **options) -> DataFrame:
     """``documents`` with one row of every group of near copies, the one with the smallest id.
 
-    Rows without any link all stay, whatever their ids.
+    Rows without any link all stay, whatever their ids, and so do all rows that repeat the smallest id.
     """
     marked = mark_near_copies(documents, id_column, text_column, **options)
     dropped = cut(marked.where(f"n_links > 0 and not (`{id_column}` <=> group_id)")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from bondlens.llm.automaton import SuffixAutomaton
 from bondlens.llm.near_copies import mixed
-from bondlens.llm.tables import broadcast_if_small, cut, without
+from bondlens.llm.tables import broadcast_if_small, cut, unused, without
 
 PAGE_BITS = 1 << 15
 
@@ -173,9 +173,10 @@ def remove_repeated_passages(documents: DataFrame, text_column: str = "text", wi
 
     ``filter_bits`` bounds the filter that executors hold to an eighth of as many bytes.
     """
-    row = F.monotonically_increasing_id()
-    rows = without(documents, ["kept_text", "n_words", "n_removed", "_row", "_spans"]).withColumn("_row", row)
-    texts = rows.select("_row", F.col(text_column).cast("string").alias("text"))
+    own_row, begins, ends, kept = (unused(documents, name) for name in ("_row", "_begins", "_ends", "_kept"))
+    rows = (without(documents, ["kept_text", "n_words", "n_removed"])
+            .withColumn(own_row, F.monotonically_increasing_id()))
+    texts = rows.select(F.col(own_row).alias("_row"), F.col(text_column).cast("string").alias("text"))
     flags = documents.sparkSession.sparkContext.broadcast(_repeated_strings(texts, window, filter_bits))
     # Equal stretches, such as those of copied texts, are counted before they are sent.
     reference = cut(_reference(texts, window, filter_bits, flags, True).groupBy("key", "stretch", "words")
@@ -190,7 +191,7 @@ def remove_repeated_passages(documents: DataFrame, text_column: str = "text", wi
              .select("row", F.struct((F.col("first") + F.col("begin")).alias("begin"),
                                      (F.col("first") + F.col("end")).alias("end")).alias("span")))
     spans = cut(spans.groupBy("row").agg(F.collect_set("span").alias("_spans"))
-                .select(F.col("row").alias("_row"), F.col("_spans.begin").alias("_begins"), F.col("_spans.end").alias("_ends")))
+                .select(F.col("row").alias(own_row), F.col("_spans.begin").alias(begins), F.col("_spans.end").alias(ends)))
 
     @F.pandas_udf("kept_text string, n_words long, n_removed long")
     def keep(text: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
@@ -206,6 +207,6 @@ def remove_repeated_passages(documents: DataFrame, text_column: str = "text", wi
             out.append((b" ".join(kept).decode("utf-8", "surrogatepass"), len(words), len(words) - len(kept)))
         return pd.DataFrame(out, columns=["kept_text", "n_words", "n_removed"])
 
-    return (rows.join(broadcast_if_small(spans, 400), "_row", "left")
-            .withColumn("_kept", keep(F.col(text_column).cast("string"), "_begins", "_ends"))
-            .select("*", "_kept.*").drop("_row", "_begins", "_ends", "_kept"))
+    return (rows.join(broadcast_if_small(spans, 400), own_row, "left")
+            .withColumn(kept, keep(F.col(text_column).cast("string"), begins, ends))
+            .select("*", f"{kept}.*").drop(own_row, begins, ends, kept))

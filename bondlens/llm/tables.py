@@ -36,6 +36,14 @@ def broadcast_if_small(df: DataFrame, row_bytes: int, most_bytes: int = 128 << 2
     return F.broadcast(df) if df.count() * row_bytes <= most_bytes else df
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores put before it until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def without(df: DataFrame, names: list[str]) -> DataFrame:
     """``df`` without the columns that an operator is about to add under these names."""
     taken = {name.lower() for name in names}
