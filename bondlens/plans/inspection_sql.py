@@ -278,6 +278,7 @@ REPLAY_INSPECTION_SLICE_SQL = "WITH" + _VERDICTS.replace(
 # ``kept_packets``, ``wires``, ``profile``/``routed`` and ``scored``.
 KEPT_PACKETS_CTE = _KEPT_PACKETS
 WIRES_CTE = _WIRES
+TEMPLATES_CTE = _TEMPLATES
 PROFILE_CTE = _PROFILE
 SCORED_CTE = _SCORED
 

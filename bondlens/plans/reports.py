@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bondlens.operators import reports, telemetry
+from bondlens.operators import drift, reports, telemetry, usage
 from bondlens.plans import inspection
 from bondlens.session import work_path
 from bondlens.sources.tables import read_table
@@ -111,3 +111,14 @@ def template_coverage_query(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_packet_report_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact copies and re-sent packets per machine and day."""
     return reports.duplicate_packet_report(read_table(spark, base_dir, "bond_packets"))
+
+
+def wire_usage_report_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bonding wire used per day, machine and base model, beside what the templates call for."""
+    return usage.wire_usage(inspection.parse_wires_query(spark, base_dir),
+                            inspection.active_templates_query(spark, base_dir))
+
+
+def machine_drift_warnings_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Machines whose wire spacing leaves their own normal range while their pieces still pass."""
+    return drift.machine_drift_warnings(_scored(spark, base_dir))

@@ -1,6 +1,6 @@
 """Reference SQL of the report queries (DuckDB), over the tables by name."""
 
-from bondlens.plans.inspection_sql import KEPT_PACKETS_CTE, SCORED_CTE, VERDICTS_CTE, WIRES_CTE
+from bondlens.plans.inspection_sql import KEPT_PACKETS_CTE, SCORED_CTE, TEMPLATES_CTE, VERDICTS_CTE, WIRES_CTE
 
 DAILY_VERDICT_COUNTS_SQL = "WITH" + VERDICTS_CTE + """
 SELECT CAST(timezone('UTC', dt) AS DATE) AS day, split_part(mc_id, '#', 1) AS sub_mc_id, code, count(*) AS verdicts
@@ -147,3 +147,45 @@ SELECT p.SIMID, p.day, CAST(p.packets AS BIGINT) AS packets,
        CAST(p.exact_copies AS BIGINT) AS exact_copies, CAST(coalesce(r.resent, 0) AS BIGINT) AS resent
 FROM per_day p LEFT JOIN resent_day r
   ON p.SIMID IS NOT DISTINCT FROM r.SIMID AND p.day = r.day"""
+
+WIRE_USAGE_REPORT_SQL = "WITH" + WIRES_CTE + "," + TEMPLATES_CTE + """,
+single AS (SELECT * EXCLUDE (dt), min(dt) AS dt FROM wires GROUP BY ALL)
+SELECT CAST(timezone('UTC', dt) AS DATE) AS day, sim_id, sub_mc_id, count(*) AS wires,
+       count(*) FILTER (wire_len IS NULL) AS unmeasured, sum(wire_len) AS used_um,
+       sum(std_wire_len) FILTER (wire_len IS NOT NULL) AS template_um
+FROM single LEFT JOIN active_tpl ON std_mc_id = sub_mc_id AND std_line_no = line_no
+GROUP BY ALL"""
+
+MACHINE_DRIFT_WARNINGS_SQL = "WITH" + SCORED_CTE + """,
+passed AS (
+  SELECT sim_id, sub_mc_id, CAST(timezone('UTC', first_draw_time) AS DATE) AS day,
+         avg(lead_offset) AS lead, avg(pad_offset) AS pad
+  FROM scored GROUP BY sim_id, mc_id, sub_mc_id, first_draw_time HAVING max(code) = 0
+),
+deviations AS (
+  SELECT sim_id, sub_mc_id, 'lead' AS point, day, lead AS deviation FROM passed WHERE lead IS NOT NULL
+  UNION ALL
+  SELECT sim_id, sub_mc_id, 'pad', day, pad FROM passed WHERE pad IS NOT NULL
+),
+days AS (
+  SELECT sim_id, sub_mc_id, point, day, count(*) AS pieces, avg(deviation) AS deviation FROM deviations GROUP BY ALL
+),
+judged AS (
+  SELECT d.*, count(e.deviation) AS earlier_pieces, avg(e.deviation) AS normal, stddev_samp(e.deviation) AS spread
+  FROM days d LEFT JOIN deviations e ON e.sim_id IS NOT DISTINCT FROM d.sim_id
+    AND e.sub_mc_id IS NOT DISTINCT FROM d.sub_mc_id AND e.point = d.point AND e.day < d.day
+  GROUP BY ALL
+)
+SELECT *, earlier_pieces >= 20
+  AND abs(deviation - normal) > 3 * spread * sqrt(1 / pieces + 1 / earlier_pieces) AS warning
+FROM judged"""
+
+TRY_INACTIVE_TEMPLATES_SQL = "WITH" + VERDICTS_CTE.replace(
+    "WHERE t.mc_id IN (SELECT mc_id FROM model_headers WHERE status = 1)", "") + """
+SELECT c.mc_id, h.status, count(*) FILTER (v.code = 0) AS qualified, count(*) FILTER (v.code = 1) AS failed,
+       count(*) FILTER (v.code = 2) AS missing, count(*) FILTER (v.code = 4) AS extra
+FROM (SELECT DISTINCT mc_id FROM template_wires
+      WHERE mc_id NOT IN (SELECT mc_id FROM model_headers WHERE status = 1 AND mc_id IS NOT NULL)) c
+LEFT JOIN model_headers h ON h.mc_id = c.mc_id
+LEFT JOIN verdicts v ON split_part(v.mc_id, '#', 1) = c.mc_id
+GROUP BY ALL"""

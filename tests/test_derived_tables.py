@@ -6,8 +6,10 @@ import glob
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from bondlens.operators.drift import machine_drift_warnings
 from bondlens.operators.episodes import failure_episodes
 from bondlens.operators.proposals import propose_templates
+from bondlens.operators.usage import wire_usage
 from bondlens.operators.weekly import repair_stats
 from bondlens.sinks.tables import write_ordered
 
@@ -81,3 +83,28 @@ def test_files_in_name_order_hold_the_table_in_order(spark, tmp_path):
     assert len(files) > 1 and [r["position"] for r in read] == list(range(1, 5001))
     assert [(r["key"], r["id"]) for r in read] == sorted(
         [(r.key, r.id) for r in rows.collect()], key=lambda r: (r[0] is not None, r))
+
+
+def test_drift_is_judged_by_earlier_days_only(spark):
+    """Invented offsets: 20 pieces at 1 or 3, then a usual day, then one far off, then a failing piece."""
+    offsets = [(2, n, 1.0 + 2 * (n % 2), 0) for n in range(20)] + [(3, 0, 2.5, 0), (5, 0, 9.0, 0), (6, 0, 99.0, 1)]
+    rows = [(None, "A#1", "A", at(day, n), offset, None, code) for day, n, offset, code in offsets]
+    schema = ("sim_id string, mc_id string, sub_mc_id string, first_draw_time timestamp, lead_offset double, "
+              "pad_offset double, code int")
+    found = {r.day.day: r for r in machine_drift_warnings(spark.createDataFrame(rows, schema)).collect()}
+    assert {day: (r.point, r.pieces, r.earlier_pieces, r.warning) for day, r in found.items()} == {
+        2: ("lead", 20, 0, False), 3: ("lead", 1, 20, False), 5: ("lead", 1, 21, True)}
+    assert found[2].normal is None and found[2].spread is None
+    assert found[3].normal == 2.0 and abs(found[3].spread - (20 / 19) ** 0.5) < 1e-12
+    before = spark.createDataFrame([r for r in rows if r[3] < at(5)], schema)
+    assert {r.day.day: r for r in machine_drift_warnings(before).collect()} == {d: found[d] for d in (2, 3)}
+
+
+def test_wire_usage_counts_a_packet_sent_again_once(spark):
+    """Invented wires: one sent again a day later, one without a length, one the template lacks."""
+    schema = "sim_id string, sub_mc_id string, dt timestamp, line_no int, wire_len double, pieces_index long"
+    wires = [("M", "A", at(2), 1, 10.0, 1), ("M", "A", at(3), 1, 10.0, 1), ("M", "A", at(2), 2, None, 1),
+             ("M", "A", at(2), 9, 5.0, 1), (None, "B", at(2), 1, None, None), (None, "B", at(4), 1, None, None)]
+    plan = spark.createDataFrame([("A", 1, 11.0), ("A", 2, 12.0)], "std_mc_id string, std_line_no int, std_wire_len double")
+    found = {tuple(r) for r in wire_usage(spark.createDataFrame(wires, schema), plan).collect()}
+    assert found == {(at(2).date(), "M", "A", 3, 1, 15.0, 11.0), (at(2).date(), None, "B", 1, 1, None, None)}

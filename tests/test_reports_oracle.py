@@ -6,6 +6,7 @@ import pytest
 
 from bondlens.plans import reports as R
 from bondlens.plans import reports_sql as S
+from bondlens.plans.trials import try_inactive_templates_query
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -23,6 +24,9 @@ CASES = [
     ("exception_report", R.exception_report_query, S.EXCEPTION_REPORT_SQL),
     ("template_coverage", R.template_coverage_query, S.TEMPLATE_COVERAGE_SQL),
     ("duplicate_packet_report", R.duplicate_packet_report_query, S.DUPLICATE_PACKET_REPORT_SQL),
+    ("wire_usage_report", R.wire_usage_report_query, S.WIRE_USAGE_REPORT_SQL),
+    ("machine_drift_warnings", R.machine_drift_warnings_query, S.MACHINE_DRIFT_WARNINGS_SQL),
+    ("try_inactive_templates", try_inactive_templates_query, S.TRY_INACTIVE_TEMPLATES_SQL),
 ]
 
 
