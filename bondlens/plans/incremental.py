@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from bondlens.functions.times import from_micros, instant, ts_lit, utc_date, utc_text
 from bondlens.operators import incremental as inc
@@ -60,11 +61,14 @@ class RunResult:
     status: DataFrame
 
 
-def _recent(spark: SparkSession, path: str, mark) -> DataFrame | None:
-    """Rows of a day-partitioned table with ``dt`` after ``mark`` (pruned by day)."""
-    if not path_exists(spark, path):
+def _recent(rows: DataFrame, path: str, mark) -> DataFrame | None:
+    """Rows with ``dt`` after ``mark`` of a day-partitioned table with the columns of ``rows`` (pruned by day).
+
+    The columns are given because a table to which only empty appends were made holds no file to tell them.
+    """
+    if not path_exists(rows.sparkSession, path):
         return None
-    df = spark.read.parquet(path)
+    df = rows.sparkSession.read.schema(StructType([*rows.schema, StructField("day", DateType())])).parquet(path)
     if mark is not None:
         df = df.where((F.col("day") >= F.lit(instant(mark).date())) & (F.col("dt") > ts_lit(mark)))
     return df.drop("day")
@@ -126,6 +130,18 @@ def queue_messages(status: DataFrame, verdicts: DataFrame, targets: RunTargets)
     write_messages(st.verdict_messages(verdicts), "message", targets.verdict_messages, VERDICT_KEY)
 
 
+def unarchived_wires(wires: DataFrame, archived: DataFrame, now) -> DataFrame:
+    """A run's wires less those in the archive, repeated wires counted, whenever these were loaded."""
+    stamp = utc_text(ts_lit(now), "yyyy-MM-dd HH:mm:ss")
+    return wires.drop("load_time").exceptAll(archived.select(*inc.ARCHIVE_COLUMNS)).withColumn("load_time", stamp)
+
+
+def unstored_verdicts(verdicts: DataFrame, stored: DataFrame) -> DataFrame:
+    """A run's verdicts whose key the history doesn't hold."""
+    known = stored.select(F.struct(*VERDICT_KEY).alias("_known"))
+    return verdicts.join(known, F.struct(*VERDICT_KEY).eqNullSafe(F.col("_known")), "left_anti")
+
+
 def run_incremental(spark: SparkSession, packets: DataFrame, model_headers: DataFrame,
                     template_wires: DataFrame, initial_marks: DataFrame | None,
                     initial_status: DataFrame, now, targets: RunTargets,
@@ -155,16 +171,14 @@ def run_incremental(spark: SparkSession, packets: DataFrame, model_headers: Data
 
     # A run that failed half-way may have stored some of them. Only the appends leave
     # these out: status, messages and marks follow from all of the run's verdicts.
-    archived = _recent(spark, targets.wire_archive, raw_mark)
+    archived = _recent(wires, targets.wire_archive, raw_mark)
     if archived is not None:
-        stamp = utc_text(ts_lit(now), "yyyy-MM-dd HH:mm:ss")
-        wires = wires.drop("load_time").exceptAll(archived.select(*inc.ARCHIVE_COLUMNS)).withColumn("load_time", stamp)
+        wires = unarchived_wires(wires, archived, now)
     wires = wires.checkpoint()
     unstored = verdicts
-    stored = _recent(spark, targets.verdict_history, result_mark)
+    stored = _recent(verdicts, targets.verdict_history, result_mark)
     if stored is not None:
-        known = stored.select(F.struct(*VERDICT_KEY).alias("_known"))
-        unstored = verdicts.join(known, F.struct(*VERDICT_KEY).eqNullSafe(F.col("_known")), "left_anti").checkpoint()
+        unstored = unstored_verdicts(verdicts, stored).checkpoint()
 
     append_table(wires.withColumn("day", utc_date(F.col("dt"))), targets.wire_archive, partition_by=["day"])
     append_table(unstored.withColumn("day", utc_date(F.col("dt"))), targets.verdict_history,

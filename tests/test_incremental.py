@@ -71,6 +71,16 @@ def test_second_run_appends_nothing_and_replay_stores_no_row_twice(spark, sf01,
     assert spark.read.parquet(targets.wire_archive).count() == n_wires
 
 
+def test_runs_go_on_after_one_without_news(spark, sf01, tmp_path):
+    targets = P.RunTargets.under(str(tmp_path / "out"))
+    late = dt.datetime(2026, 3, 15, 23, 59, 59, tzinfo=dt.timezone.utc)
+    marks = spark.createDataFrame([(inc.RAW_MARK, late), (inc.RESULT_MARK, late)],
+                                  "job_name string, pre_run_time timestamp")
+    for _ in range(2):
+        quiet = _run(spark, sf01, targets, P.DEFAULT_NOW, marks)
+        assert quiet.appended_verdicts.isEmpty() and quiet.appended_wires.isEmpty()
+
+
 @pytest.mark.parametrize("failing", ["append_table", "write_version", "write_messages", "write_marks"])
 @pytest.mark.parametrize("later", [P.DEFAULT_NOW, "2026-03-16 00:05:00"])
 def test_retry_after_a_failed_write_completes_the_run(spark, sf01, tmp_path, monkeypatch, failing, later):
