@@ -22,11 +22,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from bondlens.llm.near_copies import mixed
 from bondlens.llm.tables import stored
-from bondlens.llm.tokens import byte_letters
+from bondlens.llm.tokens import TokenEncoder, byte_letters
 
 SLOTS = 1 << 16
 DOCUMENTS = 500
@@ -38,11 +37,12 @@ class Vocabularies:
     def __init__(self, byte_tokenizer: str, piece_model: str):
         # Spark runs a task for each core; the library's own threads would only compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(byte_tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        self.encoder = TokenEncoder(byte_tokenizer, remembered_words=400_000)
+        tokenizer = self.encoder.tokenizer
+        tokenizer.encode_special_tokens = True
         self.pieces = SentencePieceProcessor(model_file=piece_model)
         values = {letter: byte for byte, letter in byte_letters().items()}
-        entries = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        entries = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         self.a = [bytes(values.get(c, 0) for c in entry or "") for entry in entries]
         self.b = [bytes.fromhex(piece[3:5]) if re.fullmatch("<0x[0-9A-F]{2}>", piece)
                   else piece.replace("▁", " ").encode()
@@ -54,14 +54,13 @@ class Vocabularies:
 
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
         """Ids of both sides as 32-bit integers; none where either doesn't spell the text after a space."""
-        texts = [text or "" for text in texts]
-        spaced = [" " + text for text in texts]
-        a = [found.ids for found in self.tokenizer.encode_batch_fast(spaced, add_special_tokens=False)]
-        out = []
-        for text, spaced, *ids in zip(texts, spaced, a, self.pieces.encode(texts, num_threads=1)):
-            whole = spaced.encode("utf-8", "surrogatepass")
-            same = text and all(b"".join(map(side.__getitem__, own)) == whole for side, own in zip((self.a, self.b), ids))
-            out.append(tuple(np.array(own if same else [], "<u4").tobytes() for own in ids))
+        texts, out = [text or "" for text in texts], []
+        for text, b in zip(texts, self.pieces.encode(texts, num_threads=1)):
+            a = self.encoder.encode_after_space(text)
+            whole = f" {text}".encode("utf-8", "surrogatepass")
+            same = (text and b"".join(map(self.a.__getitem__, np.frombuffer(a, "<u4").tolist())) == whole
+                    and b"".join(map(self.b.__getitem__, b)) == whole)
+            out.append((a, np.array(b, "<u4").tobytes()) if same else (b"", b""))
         return out
 
 

@@ -112,14 +112,28 @@ class TokenEncoder:
         if any(token in text for token in self.special):
             return pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
         try:
-            lines = []
-            for line in text.split("\n"):
-                first, *rest = line.split(" ")
-                lines.append(self.starts[first] + b"".join(map(self.words.__getitem__, rest)))
-            return self.pieces("\n").join(lines)
+            return self._joined(text, self.starts)
         except _Irregular:
             return self.pieces(text)
 
+    def encode_after_space(self, text: str) -> bytes:
+        """The ids of a space and the text, as :meth:`encode` gives them."""
+        if any(token in text for token in self.special):
+            return self.encode(" " + text)
+        try:
+            return self._joined(text, self.words)
+        except _Irregular:
+            return self.pieces(" " + text)
+
+    def _joined(self, text: str, opening: WordIds) -> bytes:
+        """Ids of the lines' words; ``opening`` holds those of the text's first word."""
+        lines = []
+        for line in text.split("\n"):
+            first, *rest = line.split(" ")
+            lines.append(opening[first] + b"".join(map(self.words.__getitem__, rest)))
+            opening = self.starts
+        return self.pieces("\n").join(lines)
+
 
 @lru_cache(maxsize=1)
 def encoder(path: str) -> TokenEncoder:

@@ -28,6 +28,8 @@ def test_ids_equal_the_library_s(path):
     for text in texts:
         assert np.frombuffer(ours.encode(text), "<u4").tolist() == \
             theirs.encode(text, add_special_tokens=False).ids, repr(text)
+        assert np.frombuffer(ours.encode_after_space(text), "<u4").tolist() == \
+            theirs.encode(" " + text, add_special_tokens=False).ids, repr(text)
 
 
 def ids_by_document(rows, path, end):
