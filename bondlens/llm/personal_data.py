@@ -1,20 +1,20 @@
-"""Personal data in texts, and the words beside it that would give it away.
+"""Personal data in texts, and the words of the same texts that would give it away.
 
-Taking out an address or a number is not enough if the name next to it hardly ever
+Taking out an address or a number is not enough if a name in the same text hardly ever
 stands anywhere else. How strongly a word reveals an entity is estimated from the whole
 corpus, by the pointwise mutual information of the two: at its most, the information that
-the entity itself holds, the word stands nowhere but near it.
+the entity itself holds, the word stands in no document without it.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bondlens.llm.spans import by_document, find_spans
-from bondlens.llm.tables import broadcast_if_small, cut
+from bondlens.llm.spans import by_document, find_spans, locate
+from bondlens.llm.tables import broadcast_if_small, cut, stored
 
 LOCAL = "A-Za-z0-9._%+-"
 # Long runs are matched from their start only, which keeps the search linear.
@@ -24,10 +24,11 @@ ENTITIES = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Every text with a valid match has one of these; most others need no closer look.
+HINT = (rf"[{LOCAL}]@[A-Za-z0-9-]++\.[A-Za-z0-9-]|[0-9]\.[0-9]++\.[0-9]++\.[0-9]"
+        r"|[0-9](?:[\x20-]?[0-9]){13}|\+[0-9]")
 KINDS = [*ENTITIES, "term"]
 TERM = r"\p{L}{4,}"
-# Characters on either side of an entity in which words may reveal it.
-NEAR = 80
 
 
 def _valid():
@@ -41,26 +42,44 @@ def _valid():
             .when(F.col("kind") == "phone", count.between(10, 15)).otherwise(True))
 
 
-def neighbours(entities: DataFrame) -> DataFrame:
-    """Every word of four or more letters wholly within ``NEAR`` characters of an entity, with its place.
+def _words(text):
+    """The different words of four or more letters in a text, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
 
-    ``before`` and ``after`` hold one character more, which tells whether a word goes on there.
-    """
 
-    def words(side: str, begin):
-        gaps, hits = F.split(side, TERM, -1), F.regexp_extract_all(side, F.lit(TERM), F.lit(0))
+def _classes(held: DataFrame, thing: str) -> DataFrame:
+    """Each ``thing`` of ``held(row, thing)``, in how many rows it is, and a class for those in the same rows."""
+    members = F.bit_xor(F.xxhash64("row"))
+    return held.groupBy(thing).agg(F.count(F.lit(1)).alias("held"), members.alias("members")).select(
+        thing, "held", F.xxhash64("held", "members").alias(f"{thing}_class"))
 
-        def placed(word, n):
-            start = begin + F.length(F.array_join(F.slice(gaps, F.lit(1), n + 1), "")) + F.length(
-                F.array_join(F.slice(hits, F.lit(1), n), ""))
-            return F.struct(F.lower(word).alias("word"), start.alias("start"), (start + F.length(word)).alias("end"))
 
-        return F.transform(hits, placed)
+def revealing_words(texts: DataFrame, entities: DataFrame, spread: DataFrame, every: int,
+                    least_significance: float, disclosure: float) -> DataFrame:
+    """``(row, word)`` for every word of ``texts(row, text)`` that reveals one of the row's ``entities(row, entity)``.
 
-    near = F.filter(F.concat(words("before", F.col("start") - F.length("before")), words("after", F.col("end"))),
-                    lambda w: (w["start"] >= F.col("start") - NEAR) & (w["end"] <= F.col("end") + NEAR))
-    return (entities.select("row", "doc_id", F.xxhash64("kind", "hit").alias("entity"), F.explode(near).alias("near"))
-            .select("row", "doc_id", "entity", "near.*"))
+    ``spread(word, documents)`` counts the documents of each word among all ``every``. Words in the
+    same documents are judged as one, and so are such entities: a text with thousands of both has
+    few pairs to judge.
+    """
+    words = texts.select("row", F.explode(_words(F.col("text"))).alias("word"))
+    # A word that is mostly in documents without any entity reveals none.
+    rare = cut(_classes(words, "word").join(spread, "word").where(F.col("held") >= disclosure * F.col("documents"))
+               .select("word", "word_class", "documents"))
+    words = cut(words.join(broadcast_if_small(rare, 100), "word"))
+    holders = cut(_classes(entities, "entity"))
+    entities = entities.join(broadcast_if_small(holders, 50), "entity").select(
+        "row", "entity_class", F.col("held").alias("holders")).distinct()
+    together = cut(words.select("row", "word_class", "documents").distinct().join(entities, "row"))
+    pair = ["word_class", "entity_class"]
+    both, one, other = (F.col(name).cast("double") for name in ("together", "holders", "documents"))
+    total = F.lit(float(every))
+    information = F.ln(both * total / (one * other))
+    telling = (together.groupBy(*pair, "documents", "holders").agg(F.count(F.lit(1)).alias("together"))
+               .where((information > 0) & (information >= F.ln(total / one) + math.log(disclosure) - 1e-9)
+                      & (significance(both, one, other, total) >= least_significance)).select(*pair))
+    told = together.join(telling, pair, "left_semi").select("row", "word_class").distinct()
+    return cut(words.join(told, ["row", "word_class"]).select("row", "word"))
 
 
 def significance(both, one, other, every):
@@ -81,35 +100,35 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
     """``doc_id`` and ``spans`` for each document, in order of position.
 
     Kinds: ``email``, ``ip``, ``card`` (14 to 19 digits that pass the Luhn check), ``phone``
-    (10 to 15 digits after a plus sign), and ``term``: a word of four or more letters within 80
-    characters of one of these that reveals it. Its mutual information with the entity falls
-    short of the entity's own information by at most ``-log(disclosure)``, so at 0.5 at least
-    half of the word's documents have it near that entity; and ``least_significance`` bounds
+    (10 to 15 digits after a plus sign), and ``term``: a word of four or more letters, anywhere in a
+    document with one of these but not inside it, that reveals it. Its mutual information with the entity
+    falls short of the entity's own information by at most ``-log(disclosure)``, so at 0.5 at least
+    half of the word's documents hold that entity; and ``least_significance`` bounds
     their log-likelihood ratio, 10.83 being a chance of one in a thousand. Null and empty texts
     have none; repeated rows each get their own. Other columns are not read.
     """
-    found = find_spans(documents, ENTITIES, id_column, text_column, NEAR + 1).where(_valid())
-    entities = found.where("kind is not null")
-    beside = neighbours(entities)
-    together = cut(beside.select("row", "entity", "word").distinct().groupBy("entity", "word").agg(
-        F.count(F.lit(1)).alias("together")))
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text_column).cast("string")), F.lit(TERM), F.lit(0)))
-    spread = documents.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
-    # Common words reveal no entity at all; without them no word has very many entities to be joined with.
-    spread = cut(together.groupBy("word").agg(F.max("together").alias("most")).join(spread, "word")
-                 .where(F.col("most") >= disclosure * F.col("documents")).select("word", "documents"))
-    holders = cut(entities.select("row", F.xxhash64("kind", "hit").alias("entity")).distinct()
-                  .groupBy("entity").agg(F.count(F.lit(1)).alias("holders")))
-    every = F.lit(float(found.where("kind is null").count()))
-    both, one, other = (F.col(name).cast("double") for name in ("together", "holders", "documents"))
-    information = F.ln(both * every / (one * other))
-    telling = cut(together.join(broadcast_if_small(spread, 100), "word").join(broadcast_if_small(holders, 50), "entity")
-                  .where((information > 0) & (information >= F.ln(every / one) + math.log(disclosure) - 1e-9)
-                         & (significance(both, one, other, every) >= least_significance))
-                  .select("entity", "word"))
-    terms = beside.join(broadcast_if_small(telling, 100), ["entity", "word"]).select(
-        "row", "doc_id", F.lit("term").alias("kind"), "start", "end").distinct()
-    return by_document(found.select("row", "doc_id", "kind", "start", "end").unionByName(terms), KINDS)
+    text = F.col(text_column).cast("string")
+    # Stored once, since both row numbers and texts are needed again; a text that can hold nothing is left out.
+    texts = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"),
+                                    F.when(F.rlike(text, F.lit(HINT)), text).alias("text")), "personal-data")
+    found = (find_spans(texts.where("text is not null"), ENTITIES, "row", "text").where("kind is not null")
+             .where(_valid()).select(F.col("doc_id").alias("row"), "kind", "start", "end", "hit"))
+    entities = cut(found.select("row", F.xxhash64("kind", "hit").alias("entity")).distinct())
+    spread = documents.select(F.explode(_words(text)).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("documents"))
+    holding = texts.join(broadcast_if_small(entities.select("row").distinct(), 20), "row", "left_semi")
+    telling = revealing_words(holding, entities, spread, texts.count(), least_significance, disclosure)
+    terms = (locate(holding.join(broadcast_if_small(telling.select("row").distinct(), 20), "row", "left_semi"),
+                    {"term": TERM}, "row", "text")
+             .select(F.col("doc_id").alias("row"), "kind", "start", "end", F.lower("hit").alias("word"))
+             .join(broadcast_if_small(telling, 60), ["row", "word"], "left_semi"))
+    spans = found.drop("hit").unionByName(terms.drop("word"))
+    # Words inside an entity are part of it already.
+    reach = F.max(F.when(F.col("kind") != "term", F.col("end"))).over(Window.partitionBy("row").orderBy("start"))
+    spans = spans.withColumn("reach", reach).where("kind <> 'term' or reach is null or end > reach").drop("reach")
+    each = texts.select("row", "doc_id", *[F.lit(None).cast(kind).alias(name) for name, kind in (
+        ("kind", "string"), ("start", "long"), ("end", "long"))])
+    return by_document(each.unionByName(spans.withColumn("doc_id", F.lit(None)), allowMissingColumns=True), KINDS)
 
 
 def sanitised(text, spans):
