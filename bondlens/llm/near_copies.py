@@ -54,6 +54,11 @@ def chosen(strings: np.ndarray, path: int, picks: float) -> np.ndarray:
     return mixed(hashes + np.uint64(1)).view(np.int64)
 
 
+def profile(strings: np.ndarray) -> bytes:
+    """How many of a text's strings lie in each of 64 equal ranges of hashes, at most 255."""
+    return np.minimum(np.bincount(strings >> np.uint32(26), minlength=64), 255).astype(np.uint8).tobytes()
+
+
 def text_sets(documents: DataFrame, id_column: str, text_column: str, runs: int, picks: float) -> DataFrame:
     """A row for each document with its word strings and first buckets; ``row`` tells rows apart."""
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
@@ -74,12 +79,12 @@ def text_sets(documents: DataFrame, id_column: str, text_column: str, runs: int,
                     [batch.column(0), pa.array(range(row, row + len(sets)), pa.int64()),
                      pa.array(ids, pa.int64()), pa.array(map(len, sets), pa.int32()),
                      pa.array([s.tobytes() for s in sets], pa.binary()),
-                     pa.array(keys, pa.list_(pa.int64()))],
-                    names=["doc_id", "row", "set_id", "size", "strings", "keys"])
+                     pa.array(map(profile, sets), pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                    names=["doc_id", "row", "set_id", "size", "strings", "profile", "keys"])
                 row += len(sets)
 
     return rows.mapInArrow(
-        read, f"doc_id {kind}, row long, set_id long, size int, strings binary, keys array<long>")
+        read, f"doc_id {kind}, row long, set_id long, size int, strings binary, profile binary, keys array<long>")
 
 
 def _met(rows: DataFrame) -> DataFrame:
@@ -133,6 +138,49 @@ def _without_spare(leaves: DataFrame) -> DataFrame:
     return leaves.join(broadcast_if_small(cut(needed), 50), "key", "left_semi")
 
 
+def may_be_similar(profiles: list[bytes], sizes: list[int], least: float) -> np.ndarray:
+    """Whether each text has another one to which its similarity can be ``least`` or more.
+
+    Strings that two texts share lie in the same ranges, so half of what their profiles differ
+    by is missing from what they could share at most.
+    """
+    counts = np.frombuffer(b"".join(profiles), np.uint8).reshape(-1, 64).astype(np.int16)
+    size, found = np.array(sizes, np.int64), np.zeros(len(sizes), bool)
+    for n in range(len(sizes)):
+        both = size + size[n]
+        fits = both - np.abs(counts - counts[n]).sum(1) >= 2 * least / (1 + least) * both - 1e-3
+        fits[n] = False
+        found[n] = fits.any()
+    return found
+
+
+def _comparable(sets: DataFrame, leaves: DataFrame, least: float) -> DataFrame:
+    """``leaves(row, key, met)`` without texts to which none in their bucket can be similar.
+
+    Profiles are much smaller than the texts' strings, which then are only sent where they are needed.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        out = []
+        for _, bucket in groupby(rows, key=lambda r: r[0]):
+            bucket = list(bucket)
+            found = may_be_similar([r[4] for r in bucket], [r[3] for r in bucket], least)
+            out += [bucket[n][:3] for n in np.flatnonzero(found)]
+            if len(out) > 50_000:
+                yield pa.record_batch(list(map(pa.array, zip(*out))), names=["key", "row", "met"])
+                out = []
+        if out:
+            yield pa.record_batch(list(map(pa.array, zip(*out))), names=["key", "row", "met"])
+
+    profiles = (sets.select("row", "size", "profile")
+                .join(broadcast_if_small(leaves.where(F.col("met") <= TILE), 50), "row")
+                .select("key", "row", "met", "size", "profile"))
+    kept = (profiles.repartition("key").sortWithinPartitions("key")
+            .mapInArrow(keep, "key long, row long, met long").select("row", "key", "met"))
+    return kept.union(leaves.where(F.col("met") > TILE).select("row", "key", "met"))
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     whole = parts[0]
     for part in parts[1:]:
@@ -233,7 +281,7 @@ def mark_near_copies(documents: DataFrame, id_column: str = "doc_id", text_colum
              .withColumn("parent", F.lit(1 << 62)))
     tiles = F.ceil(F.col("met") / TILE).cast("int")
     leaves = cut(_leaves(sets, first, small, levels, picks).dropDuplicates(["row", "key"]).select("row", "key", "met"))
-    leaves = _without_spare(leaves).select(
+    leaves = _comparable(sets, cut(_without_spare(leaves)), least).select(
         "row", F.struct("key", tiles.alias("tiles")).alias("leaf"))
     meeting = cut(leaves.groupBy("row").agg(F.collect_list("leaf").alias("leaves"))
                   .join(classes.select("row", "copies"), "row"))

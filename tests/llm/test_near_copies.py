@@ -4,7 +4,8 @@ import random
 from collections import defaultdict
 from itertools import combinations, permutations
 
-from bondlens.llm.near_copies import _without_spare, drop_near_copies, mark_near_copies, shingles
+from bondlens.llm.near_copies import (_comparable, _without_spare, drop_near_copies, mark_near_copies, profile,
+                                    shingles)
 from tests.llm.rows import documents, odd_texts
 
 
@@ -110,3 +111,19 @@ def test_whole_table(spark, root):
     table = spark.read.parquet(f"{root}/sf0.01/documents.parquet")
     rows = [(r.doc_id, r.text) for r in table.select("doc_id", "text").collect()]
     assert run(spark, rows) == sorted(expected(rows))
+
+
+def test_texts_with_only_a_passage_in_common_are_not_sent_for_comparison(spark):
+    rng = random.Random(8)
+    word = [f"w{n}" for n in range(3000)]
+    passage, base = rng.choices(word, k=40), rng.choices(word, k=300)
+    texts = [" ".join(passage + rng.choices(word, k=300)) for _ in range(20)]
+    texts += [changed(base, rng, n) for n in range(6)] + ["one word", "one word more"]
+    sets = [shingles(text) for text in texts]
+    table = spark.createDataFrame([(n, len(own), bytearray(profile(own))) for n, own in enumerate(sets)],
+                                  "row long, size int, profile binary")
+    leaves = spark.createDataFrame([(n, 7, len(sets)) for n in range(len(sets))], "row long, key long, met long")
+    similar = {n for a, b in combinations(range(len(sets)), 2) for n in (a, b)
+               if len(set(sets[a]) & set(sets[b])) >= 0.8 * len(set(sets[a]) | set(sets[b]))}
+    kept = {r.row for r in _comparable(table, leaves, 0.8).collect()}
+    assert len(similar) >= 2 and similar <= kept <= set(range(20, len(sets)))
