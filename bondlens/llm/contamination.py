@@ -107,14 +107,16 @@ def passage_search(benchmark: DataFrame, window: int = 13, block_chars: int = 2_
         blocks = shared.value
         only = index(blocks[0]) if len(blocks) == 1 else None
         for texts in batches:
-            split = [words_of(text) for text in texts]
-            covered = [bytearray(len(words)) for words in split]
-            items = [set() for _ in split]
+            covered = [None] * len(texts)
+            items = [set() for _ in covered]
             for block in blocks:
                 own = only or index(block)
-                for found in zip(split, covered, items):
-                    own.search(*found)
-            yield pd.DataFrame({"n_words": [len(words) for words in split],
+                for n, text in enumerate(texts):
+                    # Words take many times the room of their text, so only one text's are held at a time.
+                    words = words_of(text)
+                    covered[n] = covered[n] or bytearray(len(words))
+                    own.search(words, covered[n], items[n])
+            yield pd.DataFrame({"n_words": [len(flags) for flags in covered],
                                 "n_hit": [sum(flags) for flags in covered],
                                 "items": [sorted(found) for found in items]})
 

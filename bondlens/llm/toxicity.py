@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -122,9 +123,10 @@ def beginning_counts(documents: DataFrame, letters: int) -> DataFrame:
         known, own = set(), {}
 
         def rows():
-            found = [(word, None, 0) for word in known]
-            found += [(word, kind, n) for kind, words in own.items() for word, n in words.items()]
-            return pd.DataFrame(found, columns=["word", "kind", "n"]).astype({"kind": "Int32"})
+            found = chain(((word, None, 0) for word in known),
+                          ((word, kind, n) for kind, words in own.items() for word, n in words.items()))
+            while part := list(islice(found, 20_000)):
+                yield pd.DataFrame(part, columns=["word", "kind", "n"]).astype({"kind": "Int32"})
 
         for batch in batches:
             for text, kind in zip(batch["text"], batch["_kind"]):
@@ -133,9 +135,9 @@ def beginning_counts(documents: DataFrame, letters: int) -> DataFrame:
                 if kind >= 0:
                     own.setdefault(int(kind), Counter()).update(words)
             if len(known) > 500_000:
-                yield rows()
+                yield from rows()
                 known, own = set(), {}
-        yield rows()
+        yield from rows()
 
     kind = F.coalesce(2 * F.col("_part") + F.when(F.col("_toxic") > 0, 1).otherwise(0), F.lit(-1))
     words = (documents.select("text", kind.alias("_kind")).mapInPandas(count, "word string, kind int, n long")
