@@ -118,10 +118,12 @@ class SessionInspection:
             accepted.where(F.col("__time") < ts_lit(watermark)).write.mode("overwrite").parquet(
                 f"{self._path('late')}/batch={batch_id}")
             accepted = accepted.where(F.col("__time") >= ts_lit(watermark))
-        accepted = accepted.checkpoint()
         accepted.withColumn("day", utc_date(F.col("__time"))).withColumn("batch", F.lit(batch_id)) \
             .write.mode("overwrite").partitionBy("day", "batch").option(
                 "partitionOverwriteMode", "dynamic").parquet(self._path("landing"))
+        # Read back from there, so that packets are stored only once.
+        times = accepted.select(*SESSION_KEY, "__time", F.lit(batch_id).alias("batch"))
+        accepted = spark.read.schema(times.schema).parquet(self._path("landing")).where(F.col("batch") == batch_id)
 
         new_latest = from_micros(accepted.agg(F.unix_micros(F.max("__time"))).first()[0])
         if new_latest is not None and (latest is None or new_latest > latest):
