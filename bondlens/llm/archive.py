@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bondlens.llm.tables import broadcast_if_small, cut
-from bondlens.llm.tokens import encoder
+from bondlens.llm.tokens import SharedEncoder
 
 SCALE_BITS = 20
 LOWEST = np.uint64(1 << 31)
@@ -106,6 +106,7 @@ def write_archive(documents: DataFrame, path: str, tokenizer: str, end_id: int =
                             F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
     kind = rows.schema["doc_id"].dataType
     end = np.array([end_id], "<u4").tobytes()
+    shared = documents.sparkSession.sparkContext.broadcast(SharedEncoder(tokenizer))
     block = pa.struct([("first_token", pa.int64()), ("lengths", pa.list_(pa.int64())),
                        ("crc32", pa.int64()), ("data", pa.binary())])
 
@@ -130,7 +131,7 @@ def write_archive(documents: DataFrame, path: str, tokenizer: str, end_id: int =
             names=["file", "segment", "n_tokens", "doc_ids", "ids", "shares", "blocks"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, known = TaskContext.get().partitionId(), encoder(tokenizer).encode
+        task, known = TaskContext.get().partitionId(), shared.value.encoder.encode
         number = first = size = 0
         ids, tokens = [], []
         for batch in batches:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from bondlens.llm.tables import broadcast_if_small, cut, stored
-from bondlens.llm.tokens import encoder
+from bondlens.llm.tokens import SharedEncoder
 
 PIECE_SCHEMA = "piece int, start long, length long, tokens binary, task int, nth long"
 PLACE = StructType([StructField("sequence_id", LongType()), StructField("offset", LongType())])
@@ -38,9 +38,10 @@ def tokenised_pieces(documents: DataFrame, tokenizer: str, length: int, end_id:
     id_type = rows.schema[0].dataType.simpleString()
     end = np.array([end_id], "<u4").tobytes()
     size = 4 * length
+    shared = documents.sparkSession.sparkContext.broadcast(SharedEncoder(tokenizer))
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task = encoder(tokenizer).encode, TaskContext.get().partitionId()
+        encode, task = shared.value.encoder.encode, TaskContext.get().partitionId()
         seen = np.zeros(length + 1, np.int64)
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import json
 import struct
-from functools import lru_cache
+import weakref
+from functools import cached_property
 
 import regex
 from tokenizers import Tokenizer
@@ -41,7 +42,8 @@ class WordIds(dict):
 
     def __init__(self, encoder: "TokenEncoder", before: str, most: int):
         super().__init__()
-        self.encoder, self.before, self.most = encoder, before, most
+        # A weak reference, so that the words are freed together with their encoder.
+        self.encoder, self.before, self.most = weakref.proxy(encoder), before, most
         # What the split leaves of the text before a word.
         self.gap = "".join(encoder.find(before + "a"))[:-1].translate(encoder.letters)
 
@@ -135,7 +137,16 @@ class TokenEncoder:
         return self.pieces("\n").join(lines)
 
 
-@lru_cache(maxsize=1)
-def encoder(path: str) -> TokenEncoder:
-    """One encoder for each Python worker, kept from task to task."""
-    return TokenEncoder(path)
+class SharedEncoder:
+    """An encoder to broadcast to Spark's tasks; each Python worker makes its own at the first use.
+
+    The worker keeps it, with all remembered words, from task to task, and frees it as soon as
+    it gets a task that doesn't use the broadcast.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    @cached_property
+    def encoder(self) -> TokenEncoder:
+        return TokenEncoder(self.path)

@@ -119,28 +119,31 @@ def beginning_counts(documents: DataFrame, letters: int) -> DataFrame:
     A text counts once for each of its words, so that one which repeats itself weighs no more.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, own = set(), {}
 
         def rows():
             found = chain(((word, None, 0) for word in known),
                           ((word, kind, n) for kind, words in own.items() for word, n in words.items()))
             while part := list(islice(found, 20_000)):
-                yield pd.DataFrame(part, columns=["word", "kind", "n"]).astype({"kind": "Int32"})
-
-        for batch in batches:
-            for text, kind in zip(batch["text"], batch["_kind"]):
-                words = set(expressions(text, letters))
-                known.update(words)
-                if kind >= 0:
-                    own.setdefault(int(kind), Counter()).update(words)
-            if len(known) > 500_000:
-                yield from rows()
-                known, own = set(), {}
+                words, kinds, counts = zip(*part)
+                yield pa.record_batch([pa.array(words, pa.string()), pa.array(kinds, pa.int32()),
+                                       pa.array(counts, pa.int64())], names=["word", "kind", "n"])
+
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                for text, kind in zip(*(c.to_pylist() for c in whole.slice(at, 1000).columns)):
+                    words = set(expressions(text, letters))
+                    known.update(words)
+                    if kind >= 0:
+                        own.setdefault(kind, Counter()).update(words)
+                if len(known) > 200_000:
+                    yield from rows()
+                    known, own = set(), {}
         yield from rows()
 
     kind = F.coalesce(2 * F.col("_part") + F.when(F.col("_toxic") > 0, 1).otherwise(0), F.lit(-1))
-    words = (documents.select("text", kind.alias("_kind")).mapInPandas(count, "word string, kind int, n long")
+    words = (documents.select("text", kind.alias("_kind")).mapInArrow(count, "word string, kind int, n long")
              .groupBy("word").agg(*[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"seen{k}")
                                     for k in range(2 * PARTS)]))
     beginnings = F.explode(F.transform(F.sequence(F.lit(0), F.length("word")), lambda n: F.left("word", n)))

@@ -1,5 +1,6 @@
 """Token ids against the tokenizers library, packing and the token archive as round trips."""
 
+import gc
 import os
 import random
 import zlib
@@ -73,6 +74,17 @@ def test_packing_fills_sequences(spark, odd):
     assert used <= 1.03 * packed.agg(F.sum("length")).first()[0] / 2048 + 1
 
 
+def test_workers_free_the_encoder_when_packing_is_done(spark):
+    pack_documents(documents(spark, odd_texts(["one", "two", "three"])), BYTES).collect()
+
+    def encoders(batches):
+        for batch in batches:
+            yield batch.assign(id=sum(type(held).__name__ == "TokenEncoder" for held in gc.get_objects()))
+
+    found = spark.range(0, 64, numPartitions=32).mapInPandas(encoders, "id long")
+    assert found.agg(F.sum("id")).first()[0] == 0
+
+
 def best_fit(counts):
     """Sequences that best fit needs when it places one piece at a time, longest first."""
     space = np.zeros(len(counts), np.int64)
