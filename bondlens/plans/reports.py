@@ -9,6 +9,9 @@ from bondlens.plans import inspection
 from bondlens.session import work_path
 from bondlens.sources.tables import read_table
 
+# Packets whose wires one task compares: ten wires a packet, so some 50 MB.
+PACKETS_PER_PART = 20_000
+
 
 def _verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return inspection.inspect_pieces_query(spark, base_dir)
@@ -115,8 +118,10 @@ def duplicate_packet_report_query(spark: SparkSession, base_dir: str) -> DataFra
 
 def wire_usage_report_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bonding wire used per day, machine and base model, beside what the templates call for."""
-    return usage.wire_usage(inspection.parse_wires_query(spark, base_dir),
-                            inspection.active_templates_query(spark, base_dir))
+    packets = read_table(spark, base_dir, "bond_packets")
+    parts = packets.count() // PACKETS_PER_PART + 1
+    return usage.wire_usage(telemetry.packets_to_wires(packets.repartition(parts)),
+                            inspection.active_templates_query(spark, base_dir), parts)
 
 
 def machine_drift_warnings_query(spark: SparkSession, base_dir: str) -> DataFrame:

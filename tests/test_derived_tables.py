@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bondlens.operators.drift import machine_drift_warnings
 from bondlens.operators.episodes import failure_episodes
 from bondlens.operators.proposals import propose_templates
-from bondlens.operators.usage import wire_usage
+from bondlens.operators.usage import distinct_wires, wire_usage
 from bondlens.operators.weekly import repair_stats
 from bondlens.sinks.tables import write_ordered
 
@@ -108,3 +108,10 @@ def test_wire_usage_counts_a_packet_sent_again_once(spark):
     plan = spark.createDataFrame([("A", 1, 11.0), ("A", 2, 12.0)], "std_mc_id string, std_line_no int, std_wire_len double")
     found = {tuple(r) for r in wire_usage(spark.createDataFrame(wires, schema), plan).collect()}
     assert found == {(at(2).date(), "M", "A", 3, 1, 15.0, 11.0), (at(2).date(), None, "B", 1, 1, None, None)}
+
+
+def test_distinct_wires_are_found_in_as_many_parts_as_asked_for(spark):
+    wires = spark.range(600).selectExpr("id % 200 AS line_no", "timestamp_seconds(id) AS dt")
+    found = distinct_wires(wires, parts=13)
+    assert found.rdd.getNumPartitions() == 13
+    assert sorted((r.line_no, r.dt.timestamp()) for r in found.collect()) == [(n, n) for n in range(200)]
