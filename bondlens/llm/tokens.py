@@ -12,7 +12,8 @@ from __future__ import annotations
 import json
 import struct
 import weakref
-from functools import cached_property
+from functools import cached_property, lru_cache
+from string import punctuation
 
 import regex
 from tokenizers import Tokenizer
@@ -29,8 +30,13 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
 
 
+@lru_cache(256)
+def _packer(count: int):
+    return struct.Struct(f"<{count}I").pack
+
+
 def pack(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return _packer(len(ids))(*ids)
 
 
 class _Irregular(Exception):
@@ -38,30 +44,41 @@ class _Irregular(Exception):
 
 
 class WordIds(dict):
-    """Ids of a word after ``before`` (a space or nothing), as little-endian 32-bit bytes."""
+    """Ids of a word after ``before`` (a space or nothing), as little-endian 32-bit bytes.
+
+    At most ``most`` words are remembered. Those not met for long are forgotten first: half of
+    them fill up while the half before is kept, and words met again move on to the new half.
+    """
 
     def __init__(self, encoder: "TokenEncoder", before: str, most: int):
         super().__init__()
         # A weak reference, so that the words are freed together with their encoder.
-        self.encoder, self.before, self.most = weakref.proxy(encoder), before, most
+        self.encoder, self.before, self.half = weakref.proxy(encoder), before, max(most // 2, 1)
+        self.older: dict[str, bytes] = {}
         # What the split leaves of the text before a word.
         self.gap = "".join(encoder.find(before + "a"))[:-1].translate(encoder.letters)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._new(word)
+        if len(self) >= self.half:
+            self.older = dict(self)
             self.clear()
-        if word.isalpha():
-            ids = self.encoder.letters_only(self.gap, word)
-        elif not word or word[0].isspace() or word[-1].isspace():
-            raise _Irregular
-        elif word[-1] in ".," and word[:-1].isalpha():
-            # Letters and punctuation are split from each other in any case.
-            ids = self[word[:-1]] + self.encoder.pieces(word[-1])
-        else:
-            ids = self.encoder.pieces(self.before + word)
         self[word] = ids
         return ids
 
+    def _new(self, word: str) -> bytes:
+        if word.isalpha():
+            return self.encoder.letters_only(self.gap, word)
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise _Irregular
+        letters = word.rstrip(punctuation)
+        if letters.isalpha():
+            # Letters and the punctuation after them are split from each other in any case.
+            return self[letters] + self.encoder.pieces(word[len(letters):])
+        return self.encoder.pieces(self.before + word)
+
 
 class TokenEncoder:
     """Encodes texts without special tokens, as ``Tokenizer.encode`` does."""
@@ -103,7 +120,7 @@ class TokenEncoder:
         tokenize, letters = self.model.tokenize, self.letters
         ids = pack([token.id for piece in self.find(text)
                     for token in tokenize(piece.encode().decode("latin-1").translate(letters))])
-        if len(whole) == 1 and len(self.marks) < 1000:
+        if len(whole) < 4 and len(self.marks) < 1000:
             self.marks[whole] = ids
         return ids
 

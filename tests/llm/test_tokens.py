@@ -33,6 +33,17 @@ def test_ids_equal_the_library_s(path):
             theirs.encode(" " + text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_words_in_use_stay_remembered(path):
+    encoder, made = TokenEncoder(path, remembered_words=20), []
+    letters_only = encoder.letters_only
+    encoder.letters_only = lambda gap, word: made.append(word) or letters_only(gap, word)
+    for n in range(500):
+        encoder.encode(f"first common {chr(97 + n % 26)}{chr(97 + n // 26)} common, (common) common***")
+    assert made.count("common") == 1
+    assert len(encoder.words) + len(encoder.words.older) <= 20
+
+
 def ids_by_document(rows, path, end):
     theirs = Tokenizer.from_file(path)
     return [(i, theirs.encode(t or "", add_special_tokens=False).ids + [end]) for i, t in rows]
