@@ -119,7 +119,7 @@ class SessionInspection:
                 f"{self._path('late')}/batch={batch_id}")
             accepted = accepted.where(F.col("__time") >= ts_lit(watermark))
         accepted.withColumn("day", utc_date(F.col("__time"))).withColumn("batch", F.lit(batch_id)) \
-            .write.mode("overwrite").partitionBy("day", "batch").option(
+            .write.mode("overwrite").partitionBy("day", "batch").option("compression", "zstd").option(
                 "partitionOverwriteMode", "dynamic").parquet(self._path("landing"))
         # Read back from there, so that packets are stored only once.
         times = accepted.select(*SESSION_KEY, "__time", F.lit(batch_id).alias("batch"))

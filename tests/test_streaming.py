@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from bondlens.plans import inspection, streams
@@ -10,6 +11,7 @@ from bondlens.plans.inspection_sql import PARSE_WIRES_SQL
 from bondlens.schemas import BOND_PACKETS
 from bondlens.sources.tables import read_table
 from bondlens.plans.streams_sql import STREAM_PIECES_SQL
+from bondlens.streaming.inspection import SessionInspection
 from bondlens.streaming.pieces import PieceLog, piece_stretches, stream_pieces
 from bondlens.streaming.sources import packet_stream
 from bondlens.streaming.wires import stream_wires, write_files
@@ -141,3 +143,12 @@ def test_sessions_spanning_batches_match_one_batch(spark, sf01, tmp_path):
     a = sorted(map(tuple, many.select(*cols).collect()), key=str)
     b = sorted(map(tuple, one.select(*cols).collect()), key=str)
     assert a == b and len(a) > 0
+
+
+def test_stored_packets_are_compressed_closely(spark, tmp_path):
+    packets = [("M1", "A", dt.datetime(2026, 3, 1, 12, n), "2026-03-01", "WB", 1, n, *["1,0,0,0,0"] * 10)
+               for n in range(5)]
+    SessionInspection(None, str(tmp_path), None)(spark.createDataFrame(packets, BOND_PACKETS), 0)
+    files = list((tmp_path / "landing").rglob("*.parquet"))
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 5
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
